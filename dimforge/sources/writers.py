@@ -178,3 +178,29 @@ def table_file_stats(spark: SparkSession, path: str, table_name: str) -> DataFra
     return files.agg(F.count("*").alias("num_files"),
                      F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("total_bytes")
                      ).select(F.lit(table_name).alias("table_name"), "num_files", "total_bytes")
+
+
+def compare_layouts(spark: SparkSession, df: DataFrame, candidates: dict, root: str,
+                    num_files: int | None = None) -> DataFrame:
+    """Write the same rows once per candidate sort order and report each layout's size.
+
+    ``candidates`` maps a label to a list of sort columns, or None for the rows as
+    they are (spread over the same number of files). One row per label: rows read
+    back, data files and their total bytes.
+    """
+    n = num_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    reports = []
+    for label, order in candidates.items():
+        path = f"{root.rstrip('/')}/{label}"
+        if order:
+            write_sorted(df, path, order, n)
+        else:
+            df.repartition(n).write.mode("overwrite").parquet(path)
+        stats = table_file_stats(spark, path, label).withColumnRenamed("table_name", "layout")
+        rows = spark.read.parquet(path).agg(F.count("*").cast("bigint").alias("rows")).withColumn(
+            "layout", F.lit(label))
+        reports.append(rows.join(stats, "layout").select("layout", "rows", "num_files", "total_bytes"))
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
