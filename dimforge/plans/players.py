@@ -22,6 +22,8 @@ from dimforge.sources import writers as w
 
 KEY = ["player_name", "season"]
 STATS = ["gp", "pts", "reb", "ast"]
+# Order that picks the surviving row among distinct rows of one player and season.
+SURVIVOR_ORDER = ["pts", "gp", "reb", "ast"]
 STATIC = ["height", "college", "country", "draft_year", "draft_round", "draft_number"]
 PLAYERS_COLUMNS = ["player_name", *STATIC, "season_stats", "scoring_class",
                    "years_since_last_season", "is_active", "current_season"]
@@ -31,7 +33,7 @@ SCD_COLUMNS = ["player_name", "scoring_class", "is_active", "start_season", "end
 
 def season_rows(raw: DataFrame) -> DataFrame:
     """One row per (player_name, season): the greatest distinct row, stats first."""
-    order = STATS + [c for c in raw.columns if c not in KEY and c not in STATS]
+    order = SURVIVOR_ORDER + [c for c in raw.columns if c not in KEY and c not in SURVIVOR_ORDER]
     return dedup_by_key(raw, KEY, order)
 
 
