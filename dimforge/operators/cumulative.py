@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimforge.functions.tiers import TIER_LABELS, tier
+from dimforge.functions.tiers import TIER_LABELS, exact_mean, exact_sum, tier, tier_of_mean
 from dimforge.operators._cols import empty_like, names
 
 
@@ -144,16 +144,17 @@ def first_last_ratio(snapshot: DataFrame, key, history: str, field: str,
 def period_items(items: DataFrame, key, period: str, item_fields: Sequence[str], order_field: str,
                  measure: str, name_col: str | None = None) -> DataFrame:
     """Items of one entity and period folded into one row: the items sorted by
-    ``order_field``, the mean ``measure`` (NULLs ignored) and the greatest name."""
+    ``order_field``, the exact sum and count of ``measure`` (NULLs ignored, so the mean's
+    tier is decided exactly) and the greatest name."""
     keys = names(key)
     ordered = [order_field] + [f for f in item_fields if f != order_field]
     aggs = [F.sort_array(F.collect_list(F.struct(*[F.col(f) for f in ordered]))).alias("_items"),
-            F.avg(measure).alias("_mean")]
+            exact_sum(measure).alias("_sum"), F.count(measure).alias("_n")]
     if name_col:
         aggs.append(F.max(name_col).alias(name_col))
     g = items.groupBy(*keys, period).agg(*aggs)
     reordered = F.transform("_items", lambda x: F.struct(*[x[f].alias(f) for f in item_fields]))
-    cols = [*keys, period, reordered.alias("items"), "_mean"] + ([name_col] if name_col else [])
+    cols = [*keys, period, reordered.alias("items"), "_sum", "_n"] + ([name_col] if name_col else [])
     return g.select(*cols)
 
 
@@ -168,7 +169,7 @@ def cumulate_items_backfill(per_period: DataFrame, key, period: str, end: int,
     the name is the greatest seen up to the snapshot.
     """
     keys = names(key)
-    fields = [F.col(period), F.col("items"), F.col("_mean")] + ([F.col(name_col)] if name_col else [])
+    fields = [F.col(period), F.col("items"), F.col("_sum"), F.col("_n")] + ([F.col(name_col)] if name_col else [])
     per_key = per_period.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct(*fields))).alias("_all"),
         F.min(period).alias("_first"))
@@ -181,7 +182,7 @@ def cumulate_items_backfill(per_period: DataFrame, key, period: str, end: int,
     if name_col:
         out.append(F.array_max(F.transform("_upto", lambda x: x[name_col])).alias(name_col))
     out += [F.flatten(F.transform("_upto", lambda x: x["items"])).alias(items_col),
-            tier(latest["_mean"], cuts, labels).alias(tier_col),
+            tier_of_mean(latest["_sum"], latest["_n"], cuts, labels).alias(tier_col),
             (latest[period] == F.col(current_col)).alias(active_col),
             F.col(current_col).cast("int").alias(current_col)]
     return snaps.select(*out)
@@ -208,7 +209,7 @@ def cumulate_items_step(prev: DataFrame | None, per_period: DataFrame, key, peri
     if name_col:
         out.append(F.greatest(p_name, F.col(f"c.{name_col}")).alias(name_col))
     out += [F.concat(p_items, F.coalesce(F.col("c.items"), empty)).alias(items_col),
-            F.when(has_c, tier(F.col("c._mean"), cuts, labels)).otherwise(p_tier).alias(tier_col),
+            F.when(has_c, tier_of_mean(F.col("c._sum"), F.col("c._n"), cuts, labels)).otherwise(p_tier).alias(tier_col),
             has_c.alias(active_col),
             F.lit(period_value).cast("int").alias(current_col)]
     return j.select(*out)
@@ -223,10 +224,12 @@ def lifetime_profile(items: DataFrame, key, period: str, measure: str, item: str
     if name_col:
         aggs.append(F.max(name_col).alias(name_col))
     aggs += [F.count_distinct(item).alias("item_count"),
-             F.avg(measure).alias("mean"),
+             exact_sum(measure).alias("_sum"), F.count(measure).alias("_n"),
              F.bool_or(F.col(period) == F.lit(as_of)).alias("is_active")]
     g = items.groupBy(*keys).agg(*aggs)
-    return g.withColumn("tier", tier(F.col("mean"), cuts, labels))
+    return (g.withColumn("mean", exact_mean(F.col("_sum"), F.col("_n")))
+            .withColumn("tier", tier_of_mean(F.col("_sum"), F.col("_n"), cuts, labels))
+            .drop("_sum", "_n"))
 
 
 def assign_surrogate_keys(df: DataFrame, key: str, existing: DataFrame | None = None,
