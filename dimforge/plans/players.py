@@ -79,7 +79,7 @@ def load_players_cumulative(spark: SparkSession, rows: DataFrame, target: str,
     template = spark.read.parquet(staging).drop("season").limit(0)
 
     def step(prev, season):
-        cur = (w.read_partition(spark, staging, "season", season).drop("season")
+        cur = (w.read_partition(spark, staging, "season", season, template.schema).drop("season")
                if str(season) in staged else template)
         snap = cum.cumulate_step(prev, cur, "player_name", season, "season", STATIC, STATS, "pts",
                                  SCORING_CUTS, prefer="old", history="season_stats",
@@ -305,7 +305,7 @@ def player_missing_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Independent statements of the results, DuckDB dialect, raw tables as views.
 
-SEASON_ROWS_SQL = """
+_SEASON_ROWS_SQL = """
 WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY player_name, season ORDER BY
     pts DESC NULLS LAST, gp DESC NULLS LAST, reb DESC NULLS LAST, ast DESC NULLS LAST,
@@ -338,7 +338,7 @@ SELECT player_name, max(height) AS height, max(weight) AS weight, max(college) A
 FROM player_seasons GROUP BY player_name
 """
 
-PLAYER_SCORING_TIERS_SQL = SEASON_ROWS_SQL + """,
+PLAYER_SCORING_TIERS_SQL = _SEASON_ROWS_SQL + """,
 firsts AS (SELECT player_name, min(season) AS first_season FROM seasons GROUP BY 1),
 e AS (SELECT max(season) AS end_season FROM player_seasons),
 grid AS (SELECT f.player_name, CAST(s.season AS INTEGER) AS season
@@ -366,11 +366,11 @@ SELECT player_name, season, last_active_season,
 FROM la
 """
 
-PLAYER_HISTORY_UNNEST_SQL = SEASON_ROWS_SQL + """
+PLAYER_HISTORY_UNNEST_SQL = _SEASON_ROWS_SQL + """
 SELECT player_name, season, gp, pts, reb, ast FROM seasons
 """
 
-MOST_IMPROVED_PLAYERS_SQL = SEASON_ROWS_SQL + """,
+MOST_IMPROVED_PLAYERS_SQL = _SEASON_ROWS_SQL + """,
 fl AS (SELECT player_name, min(season) AS first_season, max(season) AS latest_season
        FROM seasons GROUP BY 1)
 SELECT fl.player_name, fl.first_season, fl.latest_season, f.pts AS first_pts, l.pts AS latest_pts,
@@ -379,7 +379,7 @@ FROM fl JOIN seasons f ON f.player_name = fl.player_name AND f.season = fl.first
         JOIN seasons l ON l.player_name = fl.player_name AND l.season = fl.latest_season
 """
 
-PLAYER_TIER_CHANGES_SQL = SEASON_ROWS_SQL + """,
+PLAYER_TIER_CHANGES_SQL = _SEASON_ROWS_SQL + """,
 t AS (SELECT player_name, season, """ + _TIER_SQL.format(m="pts") + """ AS scoring_class, height,
         row_number() OVER (PARTITION BY player_name ORDER BY season) AS rn FROM seasons),
 l AS (SELECT *, lag(scoring_class) OVER (PARTITION BY player_name ORDER BY season) AS previous_scoring_class,
@@ -393,7 +393,7 @@ SELECT player_name, season, scoring_class, previous_scoring_class,
 FROM l
 """
 
-PLAYER_STREAKS_SQL = SEASON_ROWS_SQL + """,
+PLAYER_STREAKS_SQL = _SEASON_ROWS_SQL + """,
 t AS (SELECT player_name, season, """ + _TIER_SQL.format(m="pts") + """ AS scoring_class FROM seasons),
 f AS (SELECT *, CASE WHEN lag(scoring_class) OVER (PARTITION BY player_name ORDER BY season) = scoring_class
                      OR lag(scoring_class) OVER (PARTITION BY player_name ORDER BY season) IS NULL
@@ -404,7 +404,7 @@ SELECT player_name, season, scoring_class,
 FROM f
 """
 
-PLAYERS_SCD_BACKFILL_SQL = (SEASON_ROWS_SQL + """,
+PLAYERS_SCD_BACKFILL_SQL = (_SEASON_ROWS_SQL + """,
 t AS (SELECT player_name, season, """ + _TIER_SQL.format(m="pts") + """ AS scoring_class FROM seasons),
 f AS (SELECT *, CASE WHEN lag(scoring_class) OVER (PARTITION BY player_name ORDER BY season) = scoring_class
                      THEN 0 ELSE 1 END AS flag FROM t),
@@ -452,7 +452,7 @@ SELECT g.player_name, g.season,
 FROM grid g
 """
 
-PLAYERS_SNAPSHOT_COMPARE_SQL = (SEASON_ROWS_SQL + """,
+PLAYERS_SNAPSHOT_COMPARE_SQL = (_SEASON_ROWS_SQL + """,
 firsts AS (SELECT player_name, min(season) AS first_season FROM seasons GROUP BY 1),
 e AS (SELECT max(season) AS end_season FROM player_seasons),
 snap AS (
@@ -500,7 +500,7 @@ SELECT 'web_events', strftime(day, '%Y-%m-%d') FROM days
 WHERE day NOT IN (SELECT CAST(event_time AS DATE) FROM web_events WHERE event_time IS NOT NULL)
 """
 
-_PLAYERS_SNAPSHOTS_SQL = SEASON_ROWS_SQL + """,
+_PLAYERS_SNAPSHOTS_SQL = _SEASON_ROWS_SQL + """,
 firsts AS (SELECT player_name, min(season) AS first_season FROM seasons GROUP BY 1),
 e AS (SELECT max(season) AS end_season FROM player_seasons),
 grid AS (SELECT f.player_name, f.first_season, CAST(s.season AS INTEGER) AS current_season
@@ -532,7 +532,7 @@ PLAYERS_CUMULATIVE_LOAD_SQL = _PLAYERS_SNAPSHOTS_SQL + """,
 st AS (SELECT r.* FROM seasons r JOIN firsts f ON f.player_name = r.player_name AND f.first_season = r.season)
 """ + _PLAYERS_SELECT_SQL + " JOIN st ON st.player_name = s.player_name"
 
-_DENSE_TIERS_SQL = SEASON_ROWS_SQL + """,
+_DENSE_TIERS_SQL = _SEASON_ROWS_SQL + """,
 firsts AS (SELECT player_name, min(season) AS first_season FROM seasons GROUP BY 1),
 e AS (SELECT max(season) AS end_season FROM player_seasons),
 grid AS (SELECT f.player_name, CAST(s.season AS INTEGER) AS season
@@ -559,7 +559,7 @@ FROM runs GROUP BY player_name, run, scoring_class, is_active
 PLAYERS_SCD_SNAPSHOT_SQL = _DENSE_TIERS_SQL.replace("{lag}", "0")
 PLAYERS_SCD_INCREMENTAL_SQL = _DENSE_TIERS_SQL.replace("{lag}", "0")
 
-PLAYER_SEASONS_UPSERT_SQL = SEASON_ROWS_SQL + """,
+PLAYER_SEASONS_UPSERT_SQL = _SEASON_ROWS_SQL + """,
 e AS (SELECT max(season) AS end_season FROM player_seasons),
 base AS (SELECT player_name, season, gp, pts, reb, ast FROM seasons)
 SELECT player_name, season, gp, CASE WHEN season = (SELECT end_season FROM e) THEN pts + 1 ELSE pts END AS pts,

@@ -236,7 +236,7 @@ def _staged_days(spark: SparkSession, daily: DataFrame, day_col: str = "event_da
 
     def read(day: _dt.date) -> DataFrame:
         if w.partition_value(day) in present:
-            return w.read_partition(spark, path, day_col, day).drop(day_col)
+            return w.read_partition(spark, path, day_col, day, template.schema).drop(day_col)
         return template
     return read
 

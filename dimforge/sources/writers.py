@@ -13,6 +13,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def partition_value(value) -> str:
@@ -63,7 +64,7 @@ def overwrite_period(df: DataFrame, root: str, period_col: str, value) -> None:
 
     Rows of other periods in ``df`` are ignored; an empty result clears the period.
     """
-    rows = df.where(F.col(period_col) == F.lit(value)).drop(period_col).hint("rebalance")
+    rows = df.where(F.col(period_col) == F.lit(value)).drop(period_col)
     rows.write.mode("overwrite").parquet(partition_path(root, period_col, value))
 
 
@@ -73,10 +74,14 @@ def read_written(spark: SparkSession, root: str, columns: Sequence[str] | None =
     return df.select(*columns) if columns else df
 
 
-def read_partition(spark: SparkSession, root: str, period_col: str, value) -> DataFrame:
-    """One partition of a written table, with its period column restored."""
-    df = spark.read.parquet(partition_path(root, period_col, value))
-    return df.withColumn(period_col, F.lit(value))
+def read_partition(spark: SparkSession, root: str, period_col: str, value,
+                   schema: StructType | None = None) -> DataFrame:
+    """One partition of a written table, with its period column restored.
+
+    With ``schema`` (the data columns) the files' schema is not inferred again.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(partition_path(root, period_col, value)).withColumn(period_col, F.lit(value))
 
 
 def written_periods(spark: SparkSession, root: str, period_col: str) -> set[str]:
@@ -111,13 +116,15 @@ def run_period_steps(spark: SparkSession, root: str, period_col: str, periods: S
     start = 0
     while start < len(periods) and partition_value(periods[start]) in done:
         start += 1
+    schema = None
     for i in range(start, len(periods)):
         period = periods[i]
         prev = None
         if i > 0 and (chain is None or chain(periods[i - 1], period)):
-            prev = read_partition(spark, root, period_col, periods[i - 1])
-        snapshot = step(prev, period)
-        overwrite_period(snapshot.withColumn(period_col, F.lit(period)), root, period_col, period)
+            prev = read_partition(spark, root, period_col, periods[i - 1], schema)
+        snapshot = step(prev, period).withColumn(period_col, F.lit(period))
+        overwrite_period(snapshot, root, period_col, period)
+        schema = snapshot.drop(period_col).schema
 
 
 def upsert_partitions(spark: SparkSession, target: str, updates: DataFrame, key: Sequence[str],
