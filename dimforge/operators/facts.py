@@ -65,11 +65,11 @@ def datelist_step(prev: DataFrame | None, active: DataFrame, key, day: _dt.date,
                   dates_col: str = "dates_active", snapshot_col: str = "snapshot_date") -> DataFrame:
     """Date-list snapshot of ``day``: append ``day`` for keys active that day, carry the rest.
 
-    ``active`` holds the distinct keys active on ``day``.
+    ``active`` holds the keys active on ``day``, each once (as ``active_days`` stages them).
     """
     keys = names(key)
     d = F.lit(day).cast("date")
-    c = active.select(*keys).distinct().withColumn("_c", F.lit(True))
+    c = active.select(*keys).withColumn("_c", F.lit(True))
     today = F.when(F.col("_c").isNotNull(), F.array(d)).otherwise(F.array().cast("array<date>"))
     if prev is None:
         return c.select(*keys, today.alias(dates_col), d.alias(snapshot_col))
@@ -88,10 +88,13 @@ def datelist_snapshot(active_days: DataFrame, key, day_col: str, as_of: _dt.date
 
 def map_datelist_step(prev: DataFrame | None, active: DataFrame, key, map_key: str,
                       day: _dt.date, map_col: str, snapshot_col: str = "snapshot_date") -> DataFrame:
-    """Date lists per (key, map_key) kept as one map per key, advanced by one day."""
+    """Date lists per (key, map_key) kept as one map per key, advanced by one day.
+
+    ``active`` holds the (key, map_key) pairs active on ``day``, each once.
+    """
     keys = names(key)
     d = F.lit(day).cast("date")
-    today = (active.select(*keys, map_key).where(F.col(map_key).isNotNull()).distinct()
+    today = (active.select(*keys, map_key).where(F.col(map_key).isNotNull())
              .groupBy(*keys).agg(F.map_from_entries(F.sort_array(F.collect_list(
                  F.struct(F.col(map_key), F.array(d))))).alias("_today")))
     if prev is None:

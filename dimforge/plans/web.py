@@ -304,6 +304,19 @@ def user_devices_datelist_int(spark: SparkSession, data_dir: str) -> DataFrame:
     return fa.datelist_to_bits(snap, "dates_active", d1).select("user_id", "browser_type", "datelist_int")
 
 
+def user_devices_bitmask_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, a map from browser type to that browser's 32-day bitmask at D1, read
+    from the per-browser date-list map of the D1 snapshot."""
+    ev = events(spark, data_dir)
+    _, d1 = event_day_bounds(ev)
+    act = browser_active_days(ev, devices(spark, data_dir))
+    lists = fa.datelist_snapshot(act, ["user_id", "browser_type"], "event_date", d1)
+    per_user = lists.groupBy("user_id").agg(F.map_from_entries(F.sort_array(F.collect_list(
+        F.struct("browser_type", "dates_active")))).alias("device_activity_datelist"))
+    return fa.map_datelist_bits(per_user, "device_activity_datelist", d1, "device_datelist_int").select(
+        "user_id", "device_datelist_int")
+
+
 def user_activity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and weekly activity counts and flags from the 32-day bitmask."""
     return fa.activity_flags(_user_bits(spark, data_dir), "datelist_int").select(
@@ -659,6 +672,14 @@ SELECT user_id, browser_type,
 FROM a GROUP BY user_id, browser_type
 """
 
+USER_DEVICES_BITMASK_MAP_SQL = _BROWSER_ACTIVE_SQL + """,
+per AS (SELECT user_id, browser_type,
+               CAST(sum(CASE WHEN (SELECT d1 FROM e) - d BETWEEN 0 AND 31
+                        THEN CAST(1 AS BIGINT) << (31 - ((SELECT d1 FROM e) - d)) ELSE 0 END) AS BIGINT) AS bits
+        FROM a GROUP BY 1, 2)
+SELECT user_id, map_from_entries(list((browser_type, bits))) AS device_datelist_int FROM per GROUP BY user_id
+"""
+
 USER_DEVICES_CUMULATED_LOAD_SQL = _BROWSER_ACTIVE_SQL + """,
 per AS (SELECT user_id, browser_type, list(d ORDER BY d) AS dates FROM a GROUP BY 1, 2)
 SELECT user_id, (SELECT d1 FROM e) AS snapshot_date, map_from_entries(list((browser_type, dates))) AS device_activity_datelist

@@ -211,3 +211,22 @@ def compare_layouts(spark: SparkSession, df: DataFrame, candidates: dict, root:
     for r in reports[1:]:
         out = out.unionByName(r)
     return out
+
+
+def write_partitioned(df: DataFrame, path: str, col: str, grain: str | None = None,
+                      mode: str = "overwrite") -> None:
+    """Partition a table by a column, or by the year or month of a date column.
+
+    The derived partition column is named ``<col>_<grain>``.
+    """
+    part = col
+    if grain == "year":
+        part = f"{col}_year"
+        df = df.withColumn(part, F.year(col))
+    elif grain == "month":
+        part = f"{col}_month"
+        df = df.withColumn(part, F.trunc(F.col(col).cast("date"), "month"))
+    writer = _rebalanced(df, [part]).write.mode(mode).partitionBy(part)
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)

@@ -62,7 +62,7 @@ def test_first_three_days_sum_counts_missing_slots_as_zero(spark):
 
 def test_datelist_step_carries_and_appends(spark):
     d1, d2 = dt.date(2023, 1, 1), dt.date(2023, 1, 2)
-    s1 = fa.datelist_step(None, spark.createDataFrame([(1,), (1,)], "user_id long"), "user_id", d1)
+    s1 = fa.datelist_step(None, spark.createDataFrame([(1,)], "user_id long"), "user_id", d1)
     s1 = spark.createDataFrame(s1.collect(), s1.schema)
     s2 = {r["user_id"]: r["dates_active"] for r in
           fa.datelist_step(s1, spark.createDataFrame([(2,)], "user_id long"), "user_id", d2).collect()}

@@ -146,3 +146,13 @@ def test_star_join_shuffles_no_fact(spark, data_root):
     df = matches.match_star_join(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan and plan.count("BroadcastHashJoin") == 2
+
+
+def test_write_partitioned_by_year_replaces_only_loaded_years(spark):
+    import datetime as dt
+    root = os.path.join(_scratch(), "orders")
+    df = spark.createDataFrame([(1, dt.date(2020, 5, 1)), (2, dt.date(2021, 6, 1))], "id int, d date")
+    w.write_partitioned(df, root, "d", "year")
+    w.write_partitioned(spark.createDataFrame([(3, dt.date(2021, 1, 2))], "id int, d date"), root, "d", "year")
+    got = sorted((r["id"], r["d_year"]) for r in spark.read.parquet(root).collect())
+    assert got == [(1, 2020), (3, 2021)]
