@@ -594,7 +594,7 @@ FROM web_events WHERE user_id IS NOT NULL GROUP BY user_id, device_id
 
 DEVICES_PER_USER_SQL = """
 WITH g AS (SELECT user_id, device_id, count(*) AS n FROM web_events WHERE user_id IS NOT NULL GROUP BY 1, 2)
-SELECT user_id, max(n) AS max_device_hits, sum(n) AS total_hits,
+SELECT user_id, max(n) AS max_device_hits, CAST(sum(n) AS BIGINT) AS total_hits,
        coalesce(list(DISTINCT device_id ORDER BY device_id) FILTER (WHERE device_id IS NOT NULL), []) AS devices
 FROM g GROUP BY user_id
 """

@@ -74,7 +74,7 @@ def test_scd2_runs(spark):
     assert _runs(gap) == [("A", 1, 3)]
 
 
-def test_reference_case_for_scd_backfill(spark):
+def test_scd_backfill_merges_a_run_and_splits_on_change(spark):
     df = spark.createDataFrame([("A", 2001, "Good"), ("A", 2002, "Good"), ("A", 2003, "Bad"), ("B", 2003, "Bad")],
                                "player_name string, current_season bigint, scoring_class string")
     got = scd.scd2_backfill(df, "player_name", "current_season", ["scoring_class"], "start_date", "end_date")
