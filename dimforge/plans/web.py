@@ -677,12 +677,12 @@ per AS (SELECT user_id, browser_type,
                CAST(sum(CASE WHEN (SELECT d1 FROM e) - d BETWEEN 0 AND 31
                         THEN CAST(1 AS BIGINT) << (31 - ((SELECT d1 FROM e) - d)) ELSE 0 END) AS BIGINT) AS bits
         FROM a GROUP BY 1, 2)
-SELECT user_id, map_from_entries(list((browser_type, bits))) AS device_datelist_int FROM per GROUP BY user_id
+SELECT user_id, map_from_entries(list((browser_type, bits) ORDER BY browser_type)) AS device_datelist_int FROM per GROUP BY user_id
 """
 
 USER_DEVICES_CUMULATED_LOAD_SQL = _BROWSER_ACTIVE_SQL + """,
 per AS (SELECT user_id, browser_type, list(d ORDER BY d) AS dates FROM a GROUP BY 1, 2)
-SELECT user_id, (SELECT d1 FROM e) AS snapshot_date, map_from_entries(list((browser_type, dates))) AS device_activity_datelist
+SELECT user_id, (SELECT d1 FROM e) AS snapshot_date, map_from_entries(list((browser_type, dates) ORDER BY browser_type)) AS device_activity_datelist
 FROM per GROUP BY user_id
 """
 

@@ -156,3 +156,18 @@ def test_write_partitioned_by_year_replaces_only_loaded_years(spark):
     w.write_partitioned(spark.createDataFrame([(3, dt.date(2021, 1, 2))], "id int, d date"), root, "d", "year")
     got = sorted((r["id"], r["d_year"]) for r in spark.read.parquet(root).collect())
     assert got == [(1, 2020), (3, 2021)]
+
+
+def test_match_ids_share_one_bucket_across_the_three_tables(spark, data_root):
+    import re
+    names = matches.write_match_buckets(spark, os.path.join(data_root, "sf0.001"))
+    seen = {}
+    for t, name in names.items():
+        df = spark.table(name).select("match_id", F.input_file_name().alias("f")).distinct()
+        for r in df.collect():
+            bucket = int(re.search(r"_(\d{5})(\.c\d+)?\.[a-z]*\.?parquet$", r["f"]).group(1))
+            assert 0 <= bucket < matches.BUCKETS
+            seen.setdefault(r["match_id"], set()).add(bucket)
+        assert spark.table(name).count() == spark.read.parquet(
+            os.path.join(data_root, "sf0.001", f"{t}.parquet")).count()
+    assert seen and all(len(b) == 1 for b in seen.values())
