@@ -10,12 +10,15 @@ because they are fixed-size tables that do not grow with the facts.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimforge.operators import enrich as en
 from dimforge.plans._common import table
-from dimforge.session import new_table_name, new_table_path
+from dimforge.session import new_table_path
 from dimforge.sources import writers as w
 
 BUCKETS = 16
@@ -25,19 +28,24 @@ STAR_COLUMNS = ["match_id", "player_gamertag", "player_total_kills", "player_tot
                 "medal_count"]
 
 
-def write_match_buckets(spark: SparkSession, data_dir: str) -> dict[str, str]:
+def write_match_buckets(spark: SparkSession, data_dir: str, rewrite: bool = True) -> dict[str, str]:
     """Write the three facts bucketed by match_id into 16 buckets; matches are also
-    partitioned by the date of completion_date. Returns the catalog table names."""
-    names = {}
+    partitioned by the date of completion_date. Returns the catalog table names.
+
+    Names are derived from the source folder; with ``rewrite=False`` tables already in
+    the session catalog are reused instead of written again.
+    """
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    names = {t: f"{t}_bucketed_{tag}" for t in FACTS}
+    if not rewrite and all(spark.catalog.tableExists(n) for n in names.values()):
+        return names
     for t in FACTS:
         df = table(spark, data_dir, t)
         part = []
         if t == "matches":
             df = df.withColumn("completion_day", F.to_date("completion_date"))
             part = ["completion_day"]
-        name = new_table_name(f"{t}_bucketed")
-        w.write_bucketed(df, name, new_table_path(spark, f"{t}_bucketed"), "match_id", BUCKETS, part)
-        names[t] = name
+        w.write_bucketed(df, names[t], new_table_path(spark, f"{t}_bucketed"), "match_id", BUCKETS, part)
     return names
 
 
@@ -64,7 +72,7 @@ def bucketed_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 def match_bucketed_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player match lines joined to their matches through the co-bucketed tables."""
-    names = write_match_buckets(spark, data_dir)
+    names = write_match_buckets(spark, data_dir, rewrite=False)
     return bucketed_join(spark.table(names["match_details"]), spark.table(names["matches"]),
                          "match_id").select(*BUCKET_JOIN_COLUMNS)
 
@@ -85,7 +93,7 @@ def star_join(details: DataFrame, matches: DataFrame, awards: DataFrame, medals:
 
 
 def _star(spark: SparkSession, data_dir: str) -> DataFrame:
-    names = write_match_buckets(spark, data_dir)
+    names = write_match_buckets(spark, data_dir, rewrite=False)
     return star_join(spark.table(names["match_details"]), spark.table(names["matches"]),
                      spark.table(names["medals_matches_players"]), table(spark, data_dir, "medals"),
                      table(spark, data_dir, "maps"))

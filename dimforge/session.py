@@ -35,8 +35,3 @@ def shared_dir(spark: SparkSession) -> str:
 def new_table_path(spark: SparkSession, name: str) -> str:
     """A new, unused location for a table written by one run of a job."""
     return f"{shared_dir(spark)}/tables/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def new_table_name(name: str) -> str:
-    """A catalog table name unique to one run of a job."""
-    return f"{name}_{uuid.uuid4().hex[:12]}"
