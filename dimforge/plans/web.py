@@ -242,10 +242,17 @@ def _staged_days(spark: SparkSession, daily: DataFrame, day_col: str = "event_da
 
 
 def load_daily_snapshots(spark: SparkSession, daily: DataFrame, target: str, periods, step,
-                         period_col: str = "snapshot_date", chain=None) -> None:
-    """Stage the per-day input and run one snapshot step per day into ``target``."""
+                         period_col: str = "snapshot_date", chain=None, resume: bool = True,
+                         before=None) -> None:
+    """Stage the per-day input and run one snapshot step per day into ``target``.
+
+    By default days already written are skipped (resume). To replay days after late
+    data, pass ``resume=False`` with the days from the first invalidated one through D1
+    and ``before`` the day preceding it.
+    """
     read = _staged_days(spark, daily)
-    w.run_period_steps(spark, target, period_col, periods, lambda prev, d: step(prev, read(d), d), chain)
+    w.run_period_steps(spark, target, period_col, periods, lambda prev, d: step(prev, read(d), d), chain,
+                       resume, before)
 
 
 def users_cumulated_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -503,7 +510,7 @@ def load_host_activity_reduced(spark: SparkSession, ev: DataFrame, target: str,
              .agg(F.count("*").alias("hits"), F.count_distinct("user_id").alias("visitors")))
     read = _staged_days(spark, daily)
     staging = new_table_path(spark, "host_activity_staging")
-    done_months: set[str] = set()
+    done_months = w.written_periods(spark, target, "month_start")
     for d in periods:
         month = d.replace(day=1)
         state = (w.read_partition(spark, target, "month_start", month)

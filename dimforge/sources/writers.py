@@ -102,28 +102,40 @@ def written_periods(spark: SparkSession, root: str, period_col: str) -> set[str]
 
 def run_period_steps(spark: SparkSession, root: str, period_col: str, periods: Sequence,
                      step: Callable[[DataFrame | None, object], DataFrame],
-                     chain: Callable[[object, object], bool] | None = None) -> None:
+                     chain: Callable[[object, object], bool] | None = None,
+                     resume: bool = True, before=None) -> None:
     """Build one snapshot per period from the previous snapshot and write each as a partition.
 
     ``step(prev, period)`` returns the snapshot of ``period``; ``prev`` is the stored
     snapshot of the previous period, or None for the first period (or where ``chain``
     says the two periods are not linked, e.g. across a month boundary). Each snapshot is
-    read back from storage, so lineage never grows across steps. After a stop the run
-    resumes at the first period that has no partition yet.
+    read back from storage, so lineage never grows across steps.
+
+    With ``resume`` (the default) periods already written are skipped, so after a stop
+    the run continues at the first period without a partition. With ``resume=False``
+    every given period is rebuilt and replaced, which reruns one period or replays a
+    range after late data; ``before`` names the stored period that precedes the first.
     """
     periods = list(periods)
     done = written_periods(spark, root, period_col)
     start = 0
-    while start < len(periods) and partition_value(periods[start]) in done:
-        start += 1
-    schema = None
+    if resume:
+        while start < len(periods) and partition_value(periods[start]) in done:
+            start += 1
+    # when continuing from stored snapshots the table gives the schema, which an empty one cannot
+    schema = (spark.read.parquet(root).drop(period_col).schema
+              if done and (start > 0 or before is not None) else None)
+    available = set(done)
     for i in range(start, len(periods)):
         period = periods[i]
+        prior = periods[i - 1] if i > 0 else before
+        linked = prior is not None and (chain is None or chain(prior, period))
         prev = None
-        if i > 0 and (chain is None or chain(periods[i - 1], period)):
-            prev = read_partition(spark, root, period_col, periods[i - 1], schema)
+        if linked and partition_value(prior) in available:
+            prev = read_partition(spark, root, period_col, prior, schema)
         snapshot = step(prev, period).withColumn(period_col, F.lit(period))
         overwrite_period(snapshot, root, period_col, period)
+        available.add(partition_value(period))
         schema = snapshot.drop(period_col).schema
 
 

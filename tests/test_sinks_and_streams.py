@@ -171,3 +171,32 @@ def test_match_ids_share_one_bucket_across_the_three_tables(spark, data_root):
         assert spark.table(name).count() == spark.read.parquet(
             os.path.join(data_root, "sf0.001", f"{t}.parquet")).count()
     assert seen and all(len(b) == 1 for b in seen.values())
+
+
+def test_host_reduced_rerun_of_one_day_keeps_other_slots(spark, data_root):
+    import datetime as dt
+    d = os.path.join(data_root, "sf0.001")
+    ev = web.events(spark, d)
+    target = os.path.join(_scratch(), "reduced")
+    days = [dt.date(2023, 3, 1) + dt.timedelta(days=i) for i in range(4)]
+    web.load_host_activity_reduced(spark, ev, target, days)
+    first = sorted(map(tuple, spark.read.parquet(target).select("host", "hit_array", "unique_visitors").collect()))
+    web.load_host_activity_reduced(spark, ev, target, [days[1]])
+    again = sorted(map(tuple, spark.read.parquet(target).select("host", "hit_array", "unique_visitors").collect()))
+    assert first == again and all(len(r[1]) == 4 for r in first)
+
+
+def test_rerun_of_one_period_replaces_only_it(spark):
+    root = os.path.join(_scratch(), "snap")
+
+    def step(prev, p):
+        base = spark.createDataFrame([(1, 0)], "k int, total int") if prev is None else prev.drop("p")
+        return base.withColumn("total", F.col("total") + F.lit(p))
+
+    w.run_period_steps(spark, root, "p", [1, 2, 3, 4], step)
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{root}/p=*/*.parquet")}
+    w.run_period_steps(spark, root, "p", [3], step, resume=False, before=2)
+    after = {f: os.path.getmtime(f) for f in glob.glob(f"{root}/p=*/*.parquet")}
+    assert all(after[f] == t for f, t in before.items() if "/p=3/" not in f)
+    totals = {r["p"]: r["total"] for r in spark.read.parquet(root).collect()}
+    assert totals == {1: 1, 2: 3, 3: 6, 4: 10}
