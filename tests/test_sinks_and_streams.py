@@ -200,3 +200,25 @@ def test_rerun_of_one_period_replaces_only_it(spark):
     assert all(after[f] == t for f, t in before.items() if "/p=3/" not in f)
     totals = {r["p"]: r["total"] for r in spark.read.parquet(root).collect()}
     assert totals == {1: 1, 2: 3, 3: 6, 4: 10}
+
+
+def test_file_stats_equal_a_listing_of_storage(spark, data_root):
+    path = os.path.join(_scratch(), "ingested")
+    raw = web.events(spark, os.path.join(data_root, "sf0.001"))
+    web.ingest_web_events(raw, path, os.path.join(_scratch(), "q"))
+    got = w.table_file_stats(spark, path, "t").first()
+    files = [os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")]
+    assert got["num_files"] == len(files) > 0
+    assert got["total_bytes"] == sum(os.path.getsize(f) for f in files)
+
+
+def test_layout_comparison_reports_each_layout(spark, data_root):
+    df = web.layout_input(spark, os.path.join(data_root, "sf0.001"))
+    root = os.path.join(_scratch(), "layouts")
+    report = {r["layout"]: r for r in w.compare_layouts(
+        spark, df, {"unsorted": None, "sorted": web.SORTED_ORDER}, root, 4).collect()}
+    n = df.count()
+    for label, r in report.items():
+        files = glob.glob(os.path.join(root, label, "*.parquet"))
+        assert r["rows"] == n and r["num_files"] == len(files)
+        assert r["total_bytes"] == sum(os.path.getsize(f) for f in files)
