@@ -222,3 +222,34 @@ def test_layout_comparison_reports_each_layout(spark, data_root):
         files = glob.glob(os.path.join(root, label, "*.parquet"))
         assert r["rows"] == n and r["num_files"] == len(files)
         assert r["total_bytes"] == sum(os.path.getsize(f) for f in files)
+
+
+def test_replay_from_first_late_day_equals_a_full_load(spark, data_root):
+    import datetime as dt
+
+    from dimforge.operators import facts as fa
+    d = os.path.join(data_root, "sf0.001")
+    late_days = sorted(r["event_date"] for r in web.late_events_replay(spark, d).collect())
+    first_late = late_days[0]
+    days = [first_late - dt.timedelta(days=3) + dt.timedelta(days=i) for i in range(10)]
+    ev = web.events(spark, d)
+    stamped = ev.select("*", F.col("_metadata.row_index").alias("_i"))
+    cutoff = stamped.where(F.to_date("event_time") == F.lit(first_late)).agg(F.max("_i")).first()[0]
+    arrived = stamped.where(F.col("_i") <= cutoff).drop("_i")
+
+    def step(prev, today, day):
+        return fa.datelist_step(prev, today, "user_id", day)
+
+    partial = os.path.join(_scratch(), "partial")
+    web.load_daily_snapshots(spark, web.active_days(arrived, "user_id"), partial, days, step)
+    full = os.path.join(_scratch(), "full")
+    web.load_daily_snapshots(spark, web.active_days(ev, "user_id"), full, days, step)
+    cols = ["user_id", "snapshot_date", "dates_active"]
+    before_replay = spark.read.parquet(partial).select(*cols).collect()
+    assert sorted(map(str, before_replay)) != sorted(map(str, spark.read.parquet(full).select(*cols).collect()))
+    start = days.index(first_late)
+    web.load_daily_snapshots(spark, web.active_days(ev, "user_id"), partial, days[start:], step,
+                             resume=False, before=days[start - 1])
+    a = spark.read.parquet(partial).select(*cols)
+    b = spark.read.parquet(full).select(*cols)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
