@@ -145,9 +145,11 @@ def top_maps_by_medal(spark: SparkSession, data_dir: str, medal: str = "Killing
     """Maps on which the named medal (every medal id with that name) is won most."""
     ids = table(spark, data_dir, "medals").where(F.col("name") == F.lit(medal)).select("medal_id")
     awards = table(spark, data_dir, "medals_matches_players").join(F.broadcast(ids), "medal_id", "left_semi")
-    on_map = awards.join(table(spark, data_dir, "matches").select("match_id", "mapid"), "match_id")
+    # summed per match before meeting matches, so a match contributes one row however many awards
+    per_match = awards.groupBy("match_id").agg(F.sum("count").alias("_n"))
+    on_map = per_match.join(table(spark, data_dir, "matches").select("match_id", "mapid"), "match_id")
     per = (on_map.where(F.col("mapid").isNotNull()).groupBy("mapid")
-           .agg(F.sum("count").cast("bigint").alias("medal_count")))
+           .agg(F.sum("_n").cast("bigint").alias("medal_count")))
     top = en.top_k(per, "medal_count", "mapid", k)
     return top.join(F.broadcast(_map_names(spark, data_dir)), "mapid", "left").select(
         "rank", "mapid", "map_name", "medal_count")

@@ -186,7 +186,9 @@ def web_additivity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether browser type is additive for daily user counts, with the overcount."""
     ev = events(spark, data_dir).where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
     dev = en.distinct_dimension(devices(spark, data_dir), ["device_id", "browser_type"])
-    tagged = ev.select("user_id", "device_id", _day().alias("event_date")).join(dev, "device_id", "left")
+    # distinct (user, device, day) first: a crawler's many rows become one per day before the join
+    pairs = ev.select("user_id", "device_id", _day().alias("event_date")).distinct()
+    tagged = pairs.join(dev, "device_id", "left")
     return gr.additivity_check(tagged, "event_date", "user_id", "browser_type")
 
 
