@@ -245,16 +245,24 @@ def _staged_days(spark: SparkSession, daily: DataFrame, day_col: str = "event_da
 
 def load_daily_snapshots(spark: SparkSession, daily: DataFrame, target: str, periods, step,
                          period_col: str = "snapshot_date", chain=None, resume: bool = True,
-                         before=None) -> None:
+                         before=None, key: str | None = None) -> None:
     """Stage the per-day input and run one snapshot step per day into ``target``.
 
-    By default days already written are skipped (resume). To replay days after late
-    data, pass ``resume=False`` with the days from the first invalidated one through D1
-    and ``before`` the day preceding it.
+    With ``key`` the snapshots are stored bucketed by it, so each day's join with the
+    previous snapshot shuffles only that day's rows. By default days already written
+    are skipped (resume). To replay days after late data, pass ``resume=False`` with the
+    days from the first invalidated one through D1 and ``before`` the day preceding it.
     """
     read = _staged_days(spark, daily)
-    w.run_period_steps(spark, target, period_col, periods, lambda prev, d: step(prev, read(d), d), chain,
-                       resume, before)
+
+    def run(prev, d):
+        return step(prev, read(d), d)
+
+    if key:
+        w.run_bucketed_period_steps(spark, target, key, period_col, periods, run, chain=chain,
+                                    resume=resume, before=before)
+    else:
+        w.run_period_steps(spark, target, period_col, periods, run, chain, resume, before)
 
 
 def users_cumulated_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,7 +271,7 @@ def users_cumulated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     d0, d1 = event_day_bounds(ev)
     target = new_table_path(spark, "users_cumulated")
     load_daily_snapshots(spark, active_days(ev, "user_id"), target, days(d0, d1),
-                         lambda prev, today, d: fa.datelist_step(prev, today, "user_id", d))
+                         lambda prev, today, d: fa.datelist_step(prev, today, "user_id", d), key="user_id")
     return w.read_written(spark, target, ["user_id", "snapshot_date", "dates_active"])
 
 
@@ -275,7 +283,7 @@ def user_devices_cumulated_load(spark: SparkSession, data_dir: str) -> DataFrame
     load_daily_snapshots(
         spark, browser_active_days(ev, devices(spark, data_dir)), target, days(d0, d1),
         lambda prev, today, d: fa.map_datelist_step(prev, today, "user_id", "browser_type", d,
-                                                    "device_activity_datelist"))
+                                                    "device_activity_datelist"), key="user_id")
     return w.read_partition(spark, target, "snapshot_date", d1).select(
         "user_id", "snapshot_date", "device_activity_datelist")
 
@@ -287,7 +295,7 @@ def hosts_cumulated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_table_path(spark, "hosts_cumulated")
     load_daily_snapshots(spark, active_days(ev, "host"), target, days(d0, d1),
                          lambda prev, today, d: fa.datelist_step(prev, today, "host", d,
-                                                                 dates_col="host_activity_datelist"))
+                                                                 dates_col="host_activity_datelist"), key="host")
     return w.read_partition(spark, target, "snapshot_date", d1).select(
         "host", "snapshot_date", "host_activity_datelist")
 

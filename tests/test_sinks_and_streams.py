@@ -253,3 +253,28 @@ def test_replay_from_first_late_day_equals_a_full_load(spark, data_root):
     a = spark.read.parquet(partial).select(*cols)
     b = spark.read.parquet(full).select(*cols)
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_bucketed_steps_resume_rerun_and_skip_the_snapshot_shuffle(spark):
+    root = os.path.join(_scratch(), "bsnap")
+    plans = []
+
+    def step(prev, p):
+        today = spark.range(12).select(F.col("id").cast("int").alias("k"), F.lit(p).alias("add"))
+        if prev is None:
+            return today.select("k", F.col("add").alias("total"))
+        out = prev.drop("p").join(today, "k", "full").select(
+            "k", (F.coalesce("total", F.lit(0)) + F.coalesce("add", F.lit(0))).alias("total"))
+        plans.append(out._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    w.run_bucketed_period_steps(spark, root, "k", "p", [1, 2], step, buckets=4)
+    spark.sql(f"DROP TABLE {w.snapshot_table_name(root)}")  # the catalog entry goes, the files stay
+    w.run_bucketed_period_steps(spark, root, "k", "p", [1, 2, 3, 4], step, buckets=4)
+    w.run_bucketed_period_steps(spark, root, "k", "p", [3], step, buckets=4, resume=False, before=2)
+    totals = {(r["p"], r["total"]) for r in spark.read.parquet(root).where("k = 5").select("p", "total").collect()}
+    assert totals == {(1, 1), (2, 3), (3, 6), (4, 10)}
+    assert len(plans) == 4
+    for plan in plans:
+        scan = [line for line in plan.splitlines() if "Bucketed: true" in line]
+        assert scan and plan.count("Exchange") == 1
