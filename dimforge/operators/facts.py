@@ -174,18 +174,17 @@ def metric_array_upsert(state: DataFrame | None, counts: DataFrame, key, day: _d
     which starts fresh arrays). Keys are joined on key, month and metric together.
     """
     keys = names(key)
-    full_key = [*keys, "month_start", "metric_name"]
     m = F.lit(month_start(day)).cast("date")
-    c = counts.select(*keys, F.col(count_col).cast("float").alias("_n")).withColumns(
-        {"month_start": m, "metric_name": F.lit(metric_name)})
+    c = counts.select(*keys, F.col(count_col).cast("float").alias("_n"))
     if state is None:
         j = c.withColumn(array_col, F.lit(None).cast("array<float>"))
     else:
+        # the state is narrowed to this month and metric, so the key alone completes the match
         s = state.where((F.col("month_start") == m) & (F.col("metric_name") == F.lit(metric_name)))
-        j = s.select(*full_key, array_col).join(c, full_key, "full")
+        j = s.select(*keys, array_col).join(c, keys, "full")
     zero = F.lit(0.0).cast("float")
     arr = set_slot(F.col(array_col), day.day, F.coalesce(F.col("_n"), zero), zero)
-    return j.select(*full_key, arr.alias(array_col))
+    return j.select(*keys, m.alias("month_start"), F.lit(metric_name).alias("metric_name"), arr.alias(array_col))
 
 
 def reduced_arrays_step(state: DataFrame | None, day_values: DataFrame, key, day: _dt.date,

@@ -421,7 +421,7 @@ def load_monthly_user_site_hits(spark: SparkSession, ev: DataFrame, target: str,
     """Daily month-to-date snapshots, one partition per date_partition; a new month starts afresh."""
     load_daily_snapshots(spark, _user_day_hits(ev), target, periods,
                          lambda prev, today, d: fa.month_array_step(prev, today, "user_id", d),
-                         period_col="date_partition", chain=_same_month)
+                         period_col="date_partition", chain=_same_month, key="user_id")
 
 
 MONTHLY_HITS_COLUMNS = ["user_id", "month_start", "hit_array", "first_found_date", "date_partition"]
@@ -470,7 +470,7 @@ def load_array_metrics(spark: SparkSession, ev: DataFrame, target: str, periods)
     load_daily_snapshots(
         spark, _user_day_hits(ev), target, periods,
         lambda prev, today, d: fa.metric_array_upsert(prev, today, "user_id", d, METRIC, count_col="hits"),
-        period_col="load_date", chain=_same_month)
+        period_col="load_date", chain=_same_month, key="user_id")
 
 
 def array_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
