@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.operators._cols import names
@@ -73,8 +73,8 @@ def users_per_device(events: DataFrame, devices: DataFrame, user: str = "user_id
             .withColumn("user_count", F.size("users").cast("int")))
 
 
-def broadcast_enrich(fact: DataFrame, lookup: DataFrame, on: str, cols: Sequence[Column],
-                     ts: str | None = None, ds: str = "ds") -> DataFrame:
+def broadcast_enrich(fact: DataFrame, lookup: DataFrame, on: str, ts: str | None = None,
+                     ds: str = "ds") -> DataFrame:
     """Left-join a fixed-size lookup table by broadcast and derive a date-string column.
 
     Only for lookups whose size does not grow with the facts.

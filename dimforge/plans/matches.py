@@ -171,7 +171,7 @@ def match_layout_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 def matches_broadcast_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches with map names from the broadcast map table and a ds date string."""
     m = table(spark, data_dir, "matches")
-    out = en.broadcast_enrich(m, _map_names(spark, data_dir), "mapid", [], ts="completion_date")
+    out = en.broadcast_enrich(m, _map_names(spark, data_dir), "mapid", ts="completion_date")
     return out.select("match_id", "mapid", "map_name", "playlist_id", "is_team_game", "completion_date", "ds")
 
 

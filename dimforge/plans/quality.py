@@ -7,7 +7,6 @@ Each job returns a report; the checks themselves are the generic audits in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from dimforge.operators import quality as q

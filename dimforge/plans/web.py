@@ -9,7 +9,6 @@ each daily step reads only its own day.
 
 from __future__ import annotations
 
-import calendar
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
