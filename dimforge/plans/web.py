@@ -244,11 +244,12 @@ def _staged_days(spark: SparkSession, daily: DataFrame, day_col: str = "event_da
 
 def load_daily_snapshots(spark: SparkSession, daily: DataFrame, target: str, periods, step,
                          period_col: str = "snapshot_date", chain=None, resume: bool = True,
-                         before=None, key: str | None = None) -> None:
+                         before=None, key: str | None = None, buckets: int | None = None) -> None:
     """Stage the per-day input and run one snapshot step per day into ``target``.
 
-    With ``key`` the snapshots are stored bucketed by it, so each day's join with the
-    previous snapshot shuffles only that day's rows. By default days already written
+    With ``key`` the snapshots are stored bucketed by it (``buckets``, by default the
+    session's shuffle partition count), so each day's join with the previous snapshot
+    shuffles only that day's rows. By default days already written
     are skipped (resume). To replay days after late data, pass ``resume=False`` with the
     days from the first invalidated one through D1 and ``before`` the day preceding it.
     """
@@ -258,8 +259,8 @@ def load_daily_snapshots(spark: SparkSession, daily: DataFrame, target: str, per
         return step(prev, read(d), d)
 
     if key:
-        w.run_bucketed_period_steps(spark, target, key, period_col, periods, run, chain=chain,
-                                    resume=resume, before=before)
+        w.run_bucketed_period_steps(spark, target, key, period_col, periods, run, buckets=buckets,
+                                    chain=chain, resume=resume, before=before)
     else:
         w.run_period_steps(spark, target, period_col, periods, run, chain, resume, before)
 
