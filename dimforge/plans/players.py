@@ -72,8 +72,8 @@ def load_players_cumulative(spark: SparkSession, rows: DataFrame, target: str,
     rows and is written as its own partition; a rerun of a season replaces only it,
     and after a stop the load resumes at the first season not yet written. The reduced
     season rows are staged once, partitioned by season, so each step reads only its
-    own season, and snapshots are stored bucketed by player, so the previous snapshot
-    is joined without being shuffled.
+    own season. Once the load is large the snapshots are stored bucketed by player, so
+    the previous snapshot is joined without being shuffled.
     """
     w.overwrite_table(rows, staging, ["season"])
     staged = w.written_periods(spark, staging, "season")
@@ -88,7 +88,8 @@ def load_players_cumulative(spark: SparkSession, rows: DataFrame, target: str,
                                  current_col="current_season")
         return snap.select(*PLAYERS_COLUMNS)
 
-    w.run_bucketed_period_steps(spark, target, "player_name", "current_season", range(first, end + 1), step)
+    w.run_keyed_period_steps(spark, target, "player_name", "current_season", range(first, end + 1), step,
+                             w.stored_bytes(spark, staging))
 
 
 def players_cumulative_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -228,8 +228,9 @@ def browser_active_days(ev: DataFrame, dev: DataFrame) -> DataFrame:
     return matched.join(browsers, "device_id").select("user_id", "browser_type", "event_date").distinct()
 
 
-def _staged_days(spark: SparkSession, daily: DataFrame, day_col: str = "event_date"):
-    """Stage per-day rows partitioned by day; returns a reader of one day's rows."""
+def _staged_days(spark: SparkSession, daily: DataFrame, day_col: str = "event_date", with_path: bool = False):
+    """Stage per-day rows partitioned by day; returns a reader of one day's rows
+    (and, with ``with_path``, the staged table's location)."""
     path = new_table_path(spark, "daily_staged")
     w.overwrite_table(daily, path, [day_col])
     present = w.written_periods(spark, path, day_col)
@@ -239,28 +240,31 @@ def _staged_days(spark: SparkSession, daily: DataFrame, day_col: str = "event_da
         if w.partition_value(day) in present:
             return w.read_partition(spark, path, day_col, day, template.schema).drop(day_col)
         return template
-    return read
+    return (read, path) if with_path else read
 
 
 def load_daily_snapshots(spark: SparkSession, daily: DataFrame, target: str, periods, step,
                          period_col: str = "snapshot_date", chain=None, resume: bool = True,
-                         before=None, key: str | None = None, buckets: int | None = None) -> None:
+                         before=None, key: str | None = None, buckets: int | None = None,
+                         min_bucketed_bytes: int | None = None) -> None:
     """Stage the per-day input and run one snapshot step per day into ``target``.
 
-    With ``key`` the snapshots are stored bucketed by it (``buckets``, by default the
-    session's shuffle partition count), so each day's join with the previous snapshot
-    shuffles only that day's rows. By default days already written
-    are skipped (resume). To replay days after late data, pass ``resume=False`` with the
-    days from the first invalidated one through D1 and ``before`` the day preceding it.
+    With ``key``, once the staged input reaches ``min_bucketed_bytes`` (by default
+    ``writers.BUCKETED_SNAPSHOT_MIN_BYTES``) the snapshots are stored bucketed by the key
+    (``buckets``, by default the session's shuffle partition count), so each day's join
+    with the previous snapshot shuffles only that day's rows. By default days already
+    written are skipped (resume). To replay days after late data, pass ``resume=False``
+    with the days from the first invalidated one through D1 and ``before`` the day
+    preceding it.
     """
-    read = _staged_days(spark, daily)
+    read, staged = _staged_days(spark, daily, with_path=True)
 
     def run(prev, d):
         return step(prev, read(d), d)
 
     if key:
-        w.run_bucketed_period_steps(spark, target, key, period_col, periods, run, buckets=buckets,
-                                    chain=chain, resume=resume, before=before)
+        w.run_keyed_period_steps(spark, target, key, period_col, periods, run, w.stored_bytes(spark, staged),
+                                 min_bucketed_bytes, buckets, chain, resume, before)
     else:
         w.run_period_steps(spark, target, period_col, periods, run, chain, resume, before)
 

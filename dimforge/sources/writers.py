@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import re
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
@@ -218,6 +219,45 @@ def run_bucketed_period_steps(spark: SparkSession, root: str, key: str, period_c
         available.add(partition_value(period))
 
 
+# Below this much staged input the previous snapshot is small enough that shuffling it
+# costs less than maintaining a bucketed catalog table (one bucket set per period).
+BUCKETED_SNAPSHOT_MIN_BYTES = 1 << 30
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes of the Parquet data files under ``path``."""
+    return int(table_file_stats(spark, path, "t").first()["total_bytes"])
+
+
+def _stored_as_buckets(spark: SparkSession, root: str, period_col: str) -> bool | None:
+    """Whether stored snapshots under ``root`` carry bucket ids; None when nothing is stored."""
+    if not written_periods(spark, root, period_col):
+        return None
+    files = spark.read.parquet(root).inputFiles()
+    return all(re.search(r"_\d{5}(\.c\d{3})?\.[^/]*parquet$", f) for f in files)
+
+
+def run_keyed_period_steps(spark: SparkSession, root: str, key: str, period_col: str, periods: Sequence,
+                           step: Callable[[DataFrame | None, object], DataFrame], size_hint: int,
+                           min_bucketed_bytes: int | None = None, buckets: int | None = None,
+                           chain: Callable[[object, object], bool] | None = None, resume: bool = True,
+                           before=None) -> None:
+    """Period steps whose snapshots are stored bucketed by ``key`` once the data is large.
+
+    ``size_hint`` (bytes, e.g. the staged input) is compared with
+    ``BUCKETED_SNAPSHOT_MIN_BYTES``: large loads keep the snapshots bucketed so a step never
+    shuffles the previous snapshot; small ones use plain partitions. A table that already
+    exists keeps the storage it was started with.
+    """
+    threshold = BUCKETED_SNAPSHOT_MIN_BYTES if min_bucketed_bytes is None else min_bucketed_bytes
+    stored = _stored_as_buckets(spark, root, period_col)
+    bucketed = (size_hint >= threshold) if stored is None else stored
+    if bucketed:
+        run_bucketed_period_steps(spark, root, key, period_col, periods, step, buckets, chain, resume, before)
+    else:
+        run_period_steps(spark, root, period_col, periods, step, chain, resume, before)
+
+
 def upsert_partitions(spark: SparkSession, target: str, updates: DataFrame, key: Sequence[str],
                       period_col: str, staging: str) -> None:
     """Insert new keys and replace the rows of existing keys, rewriting only touched periods.

@@ -278,3 +278,21 @@ def test_bucketed_steps_resume_rerun_and_skip_the_snapshot_shuffle(spark):
     for plan in plans:
         scan = [line for line in plan.splitlines() if "Bucketed: true" in line]
         assert scan and plan.count("Exchange") == 1
+
+
+def test_keyed_steps_choose_storage_by_size_and_keep_it(spark):
+    def step(prev, p):
+        base = spark.createDataFrame([(1, 0)], "k int, total int") if prev is None else prev.drop("p")
+        return base.withColumn("total", F.col("total") + F.lit(p))
+
+    small = os.path.join(_scratch(), "small")
+    w.run_keyed_period_steps(spark, small, "k", "p", [1, 2], step, size_hint=10)
+    assert w._stored_as_buckets(spark, small, "p") is False
+    w.run_keyed_period_steps(spark, small, "k", "p", [1, 2, 3], step, size_hint=10, min_bucketed_bytes=0)
+    assert w._stored_as_buckets(spark, small, "p") is False
+    large = os.path.join(_scratch(), "large")
+    w.run_keyed_period_steps(spark, large, "k", "p", [1, 2, 3], step, size_hint=10, min_bucketed_bytes=0,
+                             buckets=2)
+    assert w._stored_as_buckets(spark, large, "p") is True
+    for root in (small, large):
+        assert {r["p"]: r["total"] for r in spark.read.parquet(root).collect()} == {1: 1, 2: 3, 3: 6}
