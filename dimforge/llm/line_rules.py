@@ -99,7 +99,8 @@ def judge_lines(docs: DataFrame, text_col: str = "text", least_words: int = 10,
 
 def clean_documents(docs: DataFrame) -> DataFrame:
     """Documents that pass, with their failed lines removed; ``n_chars`` follows, where there is one."""
-    judged = judge_lines(docs).where("_kept")
+    # a filter would be pushed below the counts and compute them again for each word
+    judged = judge_lines(docs).withColumn("_clean", F.explode(F.when(F.col("_kept"), F.array("_clean"))))
     new = {"text": F.col("_clean")} | ({"n_chars": F.when(F.col("_clean") != F.col("text"), F.char_length("_clean").cast("long"))
                                         .otherwise(F.col("n_chars"))} if "n_chars" in docs.columns else {})
     return judged.withColumns(new).select(*docs.columns)

@@ -68,10 +68,11 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
     docs.select("doc", "row", "text").mapInArrow(scan, fields).write.parquet(path)
     runs = spark.read.schema(fields).parquet(path)
     last = F.coalesce("doc", F.lit((1 << 63) - 1))
-    several = runs.groupBy("anchor").agg(F.min(last).alias("x"), F.max(last).alias("y")).where("x < y").select("anchor")
-    windows = runs.join(several, "anchor").select(last.alias("doc"), "row", "first", F.posexplode("windows").alias("step", "window"))
+    several = runs.groupBy("anchor").agg(F.min(last).alias("x"), F.max(last).alias("y")).where("x < y").select("anchor", "x")
+    windows = runs.join(several, "anchor").select(last.alias("doc"), "row", "x", "first", F.posexplode("windows").alias("step", "window"))
     owners = windows.groupBy("window").agg(F.min("doc").alias("owner"), F.max("doc").alias("other")).where("owner < other")
-    late = windows.join(owners.select("window", "owner"), "window").where("doc > owner")
+    # the first document of an anchor is there to be compared with, and keeps its windows
+    late = windows.where("doc > x").join(owners.select("window", "owner"), "window").where("doc > owner")
     return late.groupBy("row").agg(F.collect_list(F.col("first") + F.col("step")).alias("starts"))
 
 
@@ -84,7 +85,7 @@ def drop_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text_c
     lose nothing; their kept text is never NULL. Other columns pass through.
     """
     keyed = docs.withColumn("_row", F.xxhash64(id_col, text_col))
-    found = repeated_windows(keyed.select(F.col(id_col).cast("long").alias("doc"), F.col("_row").alias("row"), F.col(text_col).alias("text")).distinct(), size)
+    found = repeated_windows(keyed.select(F.col(id_col).cast("long").alias("doc"), F.col("_row").alias("row"), F.col(text_col).alias("text")), size)
     joined = keyed.join(found, keyed._row == found.row, "left").drop("row", "_row")
     out = docs.withColumns({"_n_words": F.lit(0).cast("long"), "_n_removed": F.lit(0).cast("long"), "_kept": F.lit("")})
     names = out.columns

@@ -25,6 +25,8 @@ from dimforge.session import new_table_path
 BITMAP = 2048
 #: Documents of one group that are compared in one task; larger groups are dealt out as pairs of blocks.
 BLOCK = 1000
+#: Sets of each group that all others are checked against before its trees are joined.
+HUBS = 3
 #: Shingles looked through for partners in one task.
 BUCKET_SHINGLES = 1_000_000
 
@@ -206,20 +208,37 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75, id_col: st
     one result row for each distinct pair of the two. A group of only NULL ids has NULL.
 
     Documents with equal sets count as one from the start. In each group of sets that share a
-    rare shingle, all are first checked against one of them; that joins most true groups with
-    as many checks as there are sets. Signature trees then look for links between what is left.
+    rare shingle, all are first checked against one of them, and then against another from
+    outside their component. That joins most true groups, however large, with a few checks for
+    each set. Signature trees then find every other pair that may link two components.
     """
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row"))
     sets, shared = _shared_shingles(docs.select("row", "text"), size, percent)
     named = sets.distinct().join(docs.select("row", "doc").distinct(), "row")
     # shingles with the same owners say the same: one of them is enough
-    owners = shared.groupBy("token").agg(F.bit_xor(F.xxhash64("id")).alias("who"), F.count("*").alias("size"), F.min("id").alias("hub"))
-    groups = _stored(shared.join(owners.groupBy("who", "size", "hub").agg(F.min("token").alias("token")), "token"), "groups")
+    owners = shared.groupBy("token").agg(F.bit_xor(F.xxhash64("id")).alias("who"), F.count("*").alias("size"))
+    groups = _stored(shared.join(owners.groupBy("who", "size").agg(F.min("token").alias("token")), "token").select(
+        "token", "id", "size"), "groups")
     # one text for each set that may have a partner
     chosen = groups.select("id").distinct().join(sets.where("id is not null").groupBy("id").agg(F.min("row").alias("row")), "id")
     texts = _stored(docs.select("row", "text").join(chosen, "row").dropDuplicates(["id"]).select("id", "text"), "texts")
-    first = _stored(_verified(groups.where("id <> hub").selectExpr("hub as a", "id as b").distinct(), texts, size, percent), "links")
-    parts = _stored(connected(first), "parts")
+    links, tried, rest = None, None, groups.withColumn("component", F.col("id"))
+    for turn in range(HUBS):
+        hubs = rest.groupBy("token").agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("hub"))
+        pairs = rest.join(hubs, "token").where("component <> hub.component").select(
+            F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
+        pairs = _stored(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "pairs")
+        if tried and pairs.isEmpty():
+            break
+        found = _stored(_verified(pairs, texts, size, percent), "links")
+        links, tried = (links.union(found), tried.union(pairs)) if links else (found, pairs)
+        parts = connected(links)
+        placed = groups.join(parts, groups.id == parts.node, "left").select(
+            "token", "size", "id", F.coalesce("component", "id").alias("component"))
+        split = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+        rest = _stored(placed.join(split.select("token"), "token"), "rest")
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    rest = rest.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,18 +246,12 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75, id_col: st
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([_bitmap(x).tobytes() for x in found], pa.binary()),
                                               pa.array(map(len, found), pa.int64())], names=["id", "bitmap", "n"])
 
-    placed = groups.join(parts, groups.id == parts.node, "left").select(
-        "token", "size", "id", F.coalesce("component", "id").alias("component"))
-    split = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    rest = placed.join(split.select("token"), "token")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    rest = rest.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     signed = texts.join(rest.select("id").distinct(), "id", "left_semi").mapInArrow(sign, "id long, bitmap binary, n long")
     dealt = rest.join(signed, "id").select("token", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                                            "block", "id", "component", "n", "bitmap")
     candidates = dealt.repartition("token", "low", "high").sortWithinPartitions("token", "low", "high").mapInPandas(
         _tree_join(percent), "a long, b long").distinct()
-    links = first.union(_verified(candidates.join(first, ["a", "b"], "left_anti"), texts, size, percent))
+    links = links.union(_verified(candidates.join(tried, ["a", "b"], "left_anti"), texts, size, percent))
     joined = named.join(connected(links), named.id == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
     least = joined.where("id is not null").groupBy("component").agg(F.min("doc").alias("least"))
     return joined.join(least, "component", "left").select(
