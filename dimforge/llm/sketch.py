@@ -37,5 +37,7 @@ def count_hashes(docs: DataFrame, hashes: Callable[[str | None], np.ndarray], te
         return zlib.compress(np.frombuffer(zlib.decompress(a), np.uint32) + np.frombuffer(zlib.decompress(b), np.uint32), 1)
 
     parts = docs.select(text_col).mapInArrow(count, "counts binary").rdd.map(lambda row: bytes(row[0]))
+    if not parts.getNumPartitions():
+        return np.zeros((ROWS, 1 << BITS), np.uint32)
     merged = zlib.decompress(parts.treeReduce(merge, depth=4))
     return np.frombuffer(merged, np.uint32).reshape(ROWS, -1)
