@@ -150,14 +150,17 @@ def scd2_close_and_insert(scd: DataFrame, dim: DataFrame, key, tracked: Sequence
     Unchanged keys keep their open row (unless ``only_changed=False``); keys missing
     from ``dim`` stay as they are; new keys open a row. An open row that started on
     ``as_of_date`` itself is replaced rather than closed, so rerunning a day replaces
-    that day's versions instead of adding zero-length ones.
+    that day's versions instead of adding zero-length ones. If the new values are those of
+    the version closed on that day, that version is opened again.
     """
     keys = names(key)
     d = F.lit(as_of_date).cast("date")
-    closed = scd.where(F.col(end_col).isNotNull()).select(*keys, *tracked, start_col, end_col)
+    closed = scd.where(F.col(end_col) != d).select(*keys, *tracked, start_col, end_col)
+    today = scd.where(F.col(end_col) == d).withColumn("_p", F.lit(True)).alias("p")
     open_rows = scd.where(F.col(end_col).isNull()).withColumn("_o", F.lit(True)).alias("o")
     c = dim.select(*keys, *tracked).withColumn("_c", F.lit(True)).alias("c")
-    j = open_rows.join(c, keys, "full")
+    j = open_rows.join(c, keys, "full").join(today, keys, "full")
+    has_p = F.col("_p").isNotNull()
     has_o, has_c = F.col("_o").isNotNull(), F.col("_c").isNotNull()
     equal = same([F.col(f"o.{t}") for t in tracked], [F.col(f"c.{t}") for t in tracked])
     if not only_changed:
@@ -176,7 +179,10 @@ def scd2_close_and_insert(scd: DataFrame, dim: DataFrame, key, tracked: Sequence
             .when(has_o & has_c & same_day, F.array(open_new))
             .when(has_o & has_c, F.array(close_old, open_new))
             .when(has_o, F.array(keep_open))
-            .otherwise(F.array(open_new)))
+            .when(has_c, F.array(open_new)).otherwise(F.array()))
+    back = has_p & has_c & same([F.col(f"p.{t}") for t in tracked], [F.col(f"c.{t}") for t in tracked]) & (~has_o | same_day)
+    rows = (F.when(back, F.array(version("p", F.col(f"p.{start_col}"), null_date)))
+            .when(has_p, F.concat(F.array(version("p", F.col(f"p.{start_col}"), d)), rows)).otherwise(rows))
     return closed.unionByName(j.select(*keys, F.inline(rows)))
 
 

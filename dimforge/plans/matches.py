@@ -10,8 +10,6 @@ because they are fixed-size tables that do not grow with the facts.
 
 from __future__ import annotations
 
-import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,10 +30,13 @@ def write_match_buckets(spark: SparkSession, data_dir: str, rewrite: bool = True
     """Write the three facts bucketed by match_id into 16 buckets; matches are also
     partitioned by the date of completion_date. Returns the catalog table names.
 
-    Names are derived from the source folder; with ``rewrite=False`` tables already in
-    the session catalog are reused instead of written again.
+    Names are derived from the source files, their sizes and times; with ``rewrite=False``
+    tables of the same files in the session catalog are reused instead of written again.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    files = [table(spark, data_dir, t).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+             for t in FACTS]
+    seen = files[0].union(files[1]).union(files[2]).distinct().agg(F.bit_xor(F.xxhash64("*"))).first()[0] or 0
+    tag = f"{seen & (1 << 64) - 1:016x}"
     names = {t: f"{t}_bucketed_{tag}" for t in FACTS}
     if not rewrite and all(spark.catalog.tableExists(n) for n in names.values()):
         return names

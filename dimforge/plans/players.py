@@ -65,15 +65,15 @@ def players_cumulative_backfill(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def load_players_cumulative(spark: SparkSession, rows: DataFrame, target: str,
-                            first: int, end: int, staging: str) -> None:
+                            first: int, end: int, staging: str, resume: bool = True, before: int | None = None) -> None:
     """Season-by-season load of the players table into ``target``.
 
     Each season's snapshot comes from the stored previous snapshot and that season's
-    rows and is written as its own partition; a rerun of a season replaces only it,
-    and after a stop the load resumes at the first season not yet written. The reduced
+    rows and is written as its own partition. After a stop the load resumes at the first
+    season not yet written; with ``resume=False`` and the season ``before`` the first one,
+    the given seasons are built again and replace only themselves. The reduced
     season rows are staged once, partitioned by season, so each step reads only its
-    own season. Once the load is large the snapshots are stored bucketed by player, so
-    the previous snapshot is joined without being shuffled.
+    own season.
     """
     w.overwrite_table(rows, staging, ["season"])
     staged = w.written_periods(spark, staging, "season")
@@ -88,8 +88,7 @@ def load_players_cumulative(spark: SparkSession, rows: DataFrame, target: str,
                                  current_col="current_season")
         return snap.select(*PLAYERS_COLUMNS)
 
-    w.run_keyed_period_steps(spark, target, "player_name", "current_season", range(first, end + 1), step,
-                             w.stored_bytes(spark, staging))
+    w.run_period_steps(spark, target, "current_season", range(first, end + 1), step, resume=resume, before=before)
 
 
 def players_cumulative_load(spark: SparkSession, data_dir: str) -> DataFrame:

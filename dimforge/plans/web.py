@@ -228,9 +228,8 @@ def browser_active_days(ev: DataFrame, dev: DataFrame) -> DataFrame:
     return matched.join(browsers, "device_id").select("user_id", "browser_type", "event_date").distinct()
 
 
-def _staged_days(spark: SparkSession, daily: DataFrame, day_col: str = "event_date", with_path: bool = False):
-    """Stage per-day rows partitioned by day; returns a reader of one day's rows
-    (and, with ``with_path``, the staged table's location)."""
+def _staged_days(spark: SparkSession, daily: DataFrame, day_col: str = "event_date"):
+    """Stage per-day rows partitioned by day; returns a reader of one day's rows."""
     path = new_table_path(spark, "daily_staged")
     w.overwrite_table(daily, path, [day_col])
     present = w.written_periods(spark, path, day_col)
@@ -240,33 +239,21 @@ def _staged_days(spark: SparkSession, daily: DataFrame, day_col: str = "event_da
         if w.partition_value(day) in present:
             return w.read_partition(spark, path, day_col, day, template.schema).drop(day_col)
         return template
-    return (read, path) if with_path else read
+    return read
 
 
 def load_daily_snapshots(spark: SparkSession, daily: DataFrame, target: str, periods, step,
                          period_col: str = "snapshot_date", chain=None, resume: bool = True,
-                         before=None, key: str | None = None, buckets: int | None = None,
-                         min_bucketed_bytes: int | None = None) -> None:
+                         before=None) -> None:
     """Stage the per-day input and run one snapshot step per day into ``target``.
 
-    With ``key``, once the staged input reaches ``min_bucketed_bytes`` (by default
-    ``writers.BUCKETED_SNAPSHOT_MIN_BYTES``) the snapshots are stored bucketed by the key
-    (``buckets``, by default the session's shuffle partition count), so each day's join
-    with the previous snapshot shuffles only that day's rows. By default days already
+    By default days already
     written are skipped (resume). To replay days after late data, pass ``resume=False``
     with the days from the first invalidated one through D1 and ``before`` the day
     preceding it.
     """
-    read, staged = _staged_days(spark, daily, with_path=True)
-
-    def run(prev, d):
-        return step(prev, read(d), d)
-
-    if key:
-        w.run_keyed_period_steps(spark, target, key, period_col, periods, run, w.stored_bytes(spark, staged),
-                                 min_bucketed_bytes, buckets, chain, resume, before)
-    else:
-        w.run_period_steps(spark, target, period_col, periods, run, chain, resume, before)
+    read = _staged_days(spark, daily)
+    w.run_period_steps(spark, target, period_col, periods, lambda prev, d: step(prev, read(d), d), chain, resume, before)
 
 
 def users_cumulated_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +262,7 @@ def users_cumulated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     d0, d1 = event_day_bounds(ev)
     target = new_table_path(spark, "users_cumulated")
     load_daily_snapshots(spark, active_days(ev, "user_id"), target, days(d0, d1),
-                         lambda prev, today, d: fa.datelist_step(prev, today, "user_id", d), key="user_id")
+                         lambda prev, today, d: fa.datelist_step(prev, today, "user_id", d))
     return w.read_written(spark, target, ["user_id", "snapshot_date", "dates_active"])
 
 
@@ -287,7 +274,7 @@ def user_devices_cumulated_load(spark: SparkSession, data_dir: str) -> DataFrame
     load_daily_snapshots(
         spark, browser_active_days(ev, devices(spark, data_dir)), target, days(d0, d1),
         lambda prev, today, d: fa.map_datelist_step(prev, today, "user_id", "browser_type", d,
-                                                    "device_activity_datelist"), key="user_id")
+                                                    "device_activity_datelist"))
     return w.read_partition(spark, target, "snapshot_date", d1).select(
         "user_id", "snapshot_date", "device_activity_datelist")
 
@@ -299,7 +286,7 @@ def hosts_cumulated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_table_path(spark, "hosts_cumulated")
     load_daily_snapshots(spark, active_days(ev, "host"), target, days(d0, d1),
                          lambda prev, today, d: fa.datelist_step(prev, today, "host", d,
-                                                                 dates_col="host_activity_datelist"), key="host")
+                                                                 dates_col="host_activity_datelist"))
     return w.read_partition(spark, target, "snapshot_date", d1).select(
         "host", "snapshot_date", "host_activity_datelist")
 
@@ -421,11 +408,12 @@ def monthly_hits_frame(ev: DataFrame, d1: _dt.date, idle_zero: bool) -> DataFram
                       "first_found_date", last.alias("date_partition"))
 
 
-def load_monthly_user_site_hits(spark: SparkSession, ev: DataFrame, target: str, periods) -> None:
+def load_monthly_user_site_hits(spark: SparkSession, ev: DataFrame, target: str, periods,
+                                resume: bool = True, before=None) -> None:
     """Daily month-to-date snapshots, one partition per date_partition; a new month starts afresh."""
     load_daily_snapshots(spark, _user_day_hits(ev), target, periods,
                          lambda prev, today, d: fa.month_array_step(prev, today, "user_id", d),
-                         period_col="date_partition", chain=_same_month, key="user_id")
+                         period_col="date_partition", chain=_same_month, resume=resume, before=before)
 
 
 MONTHLY_HITS_COLUMNS = ["user_id", "month_start", "hit_array", "first_found_date", "date_partition"]
@@ -465,7 +453,8 @@ METRIC = "site_hits"
 METRIC_COLUMNS = ["user_id", "month_start", "metric_name", "metric_array"]
 
 
-def load_array_metrics(spark: SparkSession, ev: DataFrame, target: str, periods) -> None:
+def load_array_metrics(spark: SparkSession, ev: DataFrame, target: str, periods,
+                       resume: bool = True, before=None) -> None:
     """Per day, upsert the day's slot into the month's metric arrays (0 on idle days).
 
     Each day's state is written as its own version (partition ``load_date``) built
@@ -474,7 +463,7 @@ def load_array_metrics(spark: SparkSession, ev: DataFrame, target: str, periods)
     load_daily_snapshots(
         spark, _user_day_hits(ev), target, periods,
         lambda prev, today, d: fa.metric_array_upsert(prev, today, "user_id", d, METRIC, count_col="hits"),
-        period_col="load_date", chain=_same_month, key="user_id")
+        period_col="load_date", chain=_same_month, resume=resume, before=before)
 
 
 def array_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

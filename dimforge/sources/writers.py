@@ -8,11 +8,10 @@ empty result leaves the period empty instead of keeping stale rows.
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
-import re
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -86,6 +85,14 @@ def read_partition(spark: SparkSession, root: str, period_col: str, value,
     return reader.parquet(partition_path(root, period_col, value)).withColumn(period_col, F.lit(value))
 
 
+def table_exists(spark: SparkSession, root: str) -> bool:
+    """Whether a written table can be read at ``root``."""
+    try:
+        return bool(spark.read.parquet(root).columns)
+    except AnalysisException:
+        return False
+
+
 def written_periods(spark: SparkSession, root: str, period_col: str) -> set[str]:
     """Partition values present under ``root``, as folder text; empty when none."""
     try:
@@ -117,6 +124,7 @@ def run_period_steps(spark: SparkSession, root: str, period_col: str, periods: S
     the run continues at the first period without a partition. With ``resume=False``
     every given period is rebuilt and replaced, which reruns one period or replays a
     range after late data; ``before`` names the stored period that precedes the first.
+    A missing snapshot of a preceding period is an error, so history is never begun anew.
     """
     periods = list(periods)
     done = written_periods(spark, root, period_col)
@@ -133,7 +141,9 @@ def run_period_steps(spark: SparkSession, root: str, period_col: str, periods: S
         prior = periods[i - 1] if i > 0 else before
         linked = prior is not None and (chain is None or chain(prior, period))
         prev = None
-        if linked and partition_value(prior) in available:
+        if linked:
+            if partition_value(prior) not in available:
+                raise ValueError(f"{root} has no snapshot of {period_col}={prior}, which {period} builds on")
             prev = read_partition(spark, root, period_col, prior, schema)
         snapshot = step(prev, period).withColumn(period_col, F.lit(period))
         overwrite_period(snapshot, root, period_col, period)
@@ -141,123 +151,11 @@ def run_period_steps(spark: SparkSession, root: str, period_col: str, periods: S
         schema = snapshot.drop(period_col).schema
 
 
-def snapshot_table_name(root: str) -> str:
-    """Catalog name of the bucketed snapshot table stored at ``root``."""
-    return "snapshots_" + hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
-
-
-def _register_bucketed(spark: SparkSession, table: str, root: str, key: str, period_col: str,
-                       buckets: int) -> bool:
-    """Make the stored snapshots at ``root`` known to the catalog; False when none exist yet."""
-    if spark.catalog.tableExists(table):
-        return True
-    if not written_periods(spark, root, period_col):
-        return False
-    schema = spark.read.parquet(root).schema
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY (`{period_col}`) "
-              f"CLUSTERED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{root}'")
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    return True
-
-
-def _replace_partition(spark: SparkSession, df: DataFrame, table: str) -> None:
-    """Overwrite the partitions present in ``df`` of a catalog table, and no others.
-
-    ``insertInto`` follows the session's partition overwrite mode rather than a writer
-    option, so the mode is set to dynamic for this one eager write and then restored.
-    """
-    conf = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(conf, None)
-    spark.conf.set(conf, "dynamic")
-    try:
-        df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-    finally:
-        if before is None:
-            spark.conf.unset(conf)
-        else:
-            spark.conf.set(conf, before)
-
-
-def run_bucketed_period_steps(spark: SparkSession, root: str, key: str, period_col: str, periods: Sequence,
-                              step: Callable[[DataFrame | None, object], DataFrame], buckets: int | None = None,
-                              chain: Callable[[object, object], bool] | None = None, resume: bool = True,
-                              before=None) -> None:
-    """``run_period_steps`` over snapshots stored as one table bucketed by ``key``.
-
-    Every period is a partition of a catalog table hash-bucketed on ``key``, so when a
-    step joins the previous snapshot with the period's rows on ``key`` the snapshot is
-    read bucket by bucket and only the period's (small) rows are shuffled. The step's
-    output arrives partitioned by the join key and is written back into the same
-    buckets. Reruns, resume and replay behave as in ``run_period_steps``; after a
-    restart the stored table is registered again from ``root``.
-    """
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = snapshot_table_name(root)
-    exists = _register_bucketed(spark, table, root, key, period_col, n)
-    periods = list(periods)
-    done = written_periods(spark, root, period_col)
-    start = 0
-    if resume:
-        while start < len(periods) and partition_value(periods[start]) in done:
-            start += 1
-    available = set(done)
-    for i in range(start, len(periods)):
-        period = periods[i]
-        prior = periods[i - 1] if i > 0 else before
-        linked = prior is not None and (chain is None or chain(prior, period))
-        prev = None
-        if exists and linked and partition_value(prior) in available:
-            prev = spark.table(table).where(F.col(period_col) == F.lit(prior))
-        snapshot = step(prev, period).withColumn(period_col, F.lit(period))
-        if exists:
-            _replace_partition(spark, snapshot, table)
-        else:
-            (snapshot.write.mode("overwrite").partitionBy(period_col).bucketBy(n, key).sortBy(key)
-             .option("path", root).saveAsTable(table))
-            exists = True
-        available.add(partition_value(period))
-
-
-# Below this much staged input the previous snapshot is small enough that shuffling it
-# costs less than maintaining a bucketed catalog table (one bucket set per period).
-BUCKETED_SNAPSHOT_MIN_BYTES = 1 << 30
-
-
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Total bytes of the Parquet data files under ``path``."""
     return int(table_file_stats(spark, path, "t").first()["total_bytes"])
 
 
-def _stored_as_buckets(spark: SparkSession, root: str, period_col: str) -> bool | None:
-    """Whether stored snapshots under ``root`` carry bucket ids; None when nothing is stored."""
-    if not written_periods(spark, root, period_col):
-        return None
-    files = spark.read.parquet(root).inputFiles()
-    return all(re.search(r"_\d{5}(\.c\d{3})?\.[^/]*parquet$", f) for f in files)
-
-
-def run_keyed_period_steps(spark: SparkSession, root: str, key: str, period_col: str, periods: Sequence,
-                           step: Callable[[DataFrame | None, object], DataFrame], size_hint: int,
-                           min_bucketed_bytes: int | None = None, buckets: int | None = None,
-                           chain: Callable[[object, object], bool] | None = None, resume: bool = True,
-                           before=None) -> None:
-    """Period steps whose snapshots are stored bucketed by ``key`` once the data is large.
-
-    ``size_hint`` (bytes, e.g. the staged input) is compared with
-    ``BUCKETED_SNAPSHOT_MIN_BYTES``: large loads keep the snapshots bucketed so a step never
-    shuffles the previous snapshot; small ones use plain partitions. A table that already
-    exists keeps the storage it was started with.
-    """
-    threshold = BUCKETED_SNAPSHOT_MIN_BYTES if min_bucketed_bytes is None else min_bucketed_bytes
-    stored = _stored_as_buckets(spark, root, period_col)
-    bucketed = (size_hint >= threshold) if stored is None else stored
-    if bucketed:
-        run_bucketed_period_steps(spark, root, key, period_col, periods, step, buckets, chain, resume, before)
-    else:
-        run_period_steps(spark, root, period_col, periods, step, chain, resume, before)
-
-
 def upsert_partitions(spark: SparkSession, target: str, updates: DataFrame, key: Sequence[str],
                       period_col: str, staging: str) -> None:
     """Insert new keys and replace the rows of existing keys, rewriting only touched periods.

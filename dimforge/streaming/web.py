@@ -55,6 +55,11 @@ def event_stream(spark: SparkSession, source: str, glob: str | None = None,
     return reader.parquet(source)
 
 
+def table_files(data_dir: str) -> str:
+    """The event table as a stream source: a pattern finds a single file as well as a folder of part files."""
+    return f"{data_dir}/web_events.parque[t]"
+
+
 def stream_ingest_web_events(spark: SparkSession, source: str, target: str, quarantine: str,
                              checkpoint: str, glob: str | None = None,
                              max_files_per_trigger: int | None = None) -> None:
@@ -72,9 +77,9 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
 def web_events_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the web events into a date-partitioned, validated, repeat-free table."""
     target = new_table_path(spark, "web_events_streamed")
-    stream_ingest_web_events(spark, data_dir, target,
+    stream_ingest_web_events(spark, table_files(data_dir), target,
                              new_table_path(spark, "web_events_stream_quarantine"),
-                             new_table_path(spark, "web_events_stream_checkpoint"), glob="web_events.parquet")
+                             new_table_path(spark, "web_events_stream_checkpoint"))
     return read_ingested(spark, target)
 
 
@@ -105,8 +110,7 @@ def host_daily_counts(spark: SparkSession, target: str) -> DataFrame:
 def host_daily_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-host daily hits and visitors maintained from the event stream."""
     target = new_table_path(spark, "host_daily_hits")
-    stream_host_daily_hits(spark, data_dir, target, new_table_path(spark, "host_daily_hits_checkpoint"),
-                           glob="web_events.parquet")
+    stream_host_daily_hits(spark, table_files(data_dir), target, new_table_path(spark, "host_daily_hits_checkpoint"))
     return host_daily_counts(spark, target)
 
 

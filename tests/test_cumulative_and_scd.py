@@ -74,12 +74,26 @@ def test_scd2_runs(spark):
     assert _runs(gap) == [("A", 1, 3)]
 
 
-def test_scd_backfill_merges_a_run_and_splits_on_change(spark):
-    df = spark.createDataFrame([("A", 2001, "Good"), ("A", 2002, "Good"), ("A", 2003, "Bad"), ("B", 2003, "Bad")],
-                               "player_name string, current_season bigint, scoring_class string")
-    got = scd.scd2_backfill(df, "player_name", "current_season", ["scoring_class"], "start_date", "end_date")
-    assert sorted(map(tuple, got.collect())) == [("A", "Bad", 2003, 2003), ("A", "Good", 2001, 2002),
-                                                 ("B", "Bad", 2003, 2003)]
+def test_scd_backfill_tracks_two_columns_over_gaps_and_nulls(spark):
+    rows = [("ada", 5, None, 1), ("ada", 6, None, 1), ("ada", 9, None, 1), ("ada", 10, "x", 1), ("ada", 11, "x", 2),
+            ("bo", 6, "x", None), ("bo", 7, None, None), ("bo", 8, "x", None)]
+    df = spark.createDataFrame(rows, "who string, period int, mark string, level int")
+    got = scd.scd2_backfill(df, "who", "period", ["mark", "level"], "since", "until").collect()
+    assert {(r.who, r.mark, r.level, r.since, r.until) for r in got} == {
+        ("ada", None, 1, 5, 9), ("ada", "x", 1, 10, 10), ("ada", "x", 2, 11, 11),
+        ("bo", "x", None, 6, 6), ("bo", None, None, 7, 7), ("bo", "x", None, 8, 8)}
+
+
+def test_same_day_correction_reopens_the_earlier_version(spark):
+    day = lambda n: dt.date(2024, 5, n)
+    new = lambda v: spark.createDataFrame([("k", v), ("other", "same")], "k string, v string")
+    first = scd.scd2_open(new("A"), day(1))
+    changed = scd.scd2_close_and_insert(first, new("C"), "k", ["v"], day(2))
+    fixed = scd.scd2_close_and_insert(changed, new("A"), "k", ["v"], day(2))
+    later = scd.scd2_close_and_insert(changed, new("D"), "k", ["v"], day(3))
+    assert sorted(map(tuple, fixed.collect())) == [("k", "A", day(1), None), ("other", "same", day(1), None)]
+    assert sorted(r.v for r in later.collect() if r.k == "k") == ["A", "C", "D"]
+
 
 
 def test_scd2_increment_cases(spark):

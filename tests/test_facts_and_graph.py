@@ -48,16 +48,12 @@ def test_month_arrays_null_and_zero_idle_days(spark):
     assert nxt["hit_array"] == [1] and nxt["month_start"] == dt.date(2023, 2, 1)
 
 
-def test_first_three_days_sum_counts_missing_slots_as_zero(spark):
-    df = spark.createDataFrame([("2023-03-01", [0, 1, 3], "2023-03-01"), ("2023-03-01", [1, 2, 3], "2023-03-01"),
-                                ("2023-04-01", [], "2023-03-01"), ("2023-04-01", [5, 5, 5], "2023-02-28")],
-                               "month_start string, hit_array array<bigint>, date_partition string")
-    part = df.where(F.col("date_partition") == "2023-03-01")
-    got = {r[0]: tuple(r[1:]) for r in fa.sum_array_positions(part, "month_start", "hit_array", [1, 2, 3],
-                                                               null_as_zero=True).collect()}
-    assert got == {"2023-03-01": (1, 3, 6), "2023-04-01": (0, 0, 0)}
-    nulls = {r[0]: tuple(r[1:]) for r in fa.sum_array_positions(part, "month_start", "hit_array", [1, 2]).collect()}
-    assert nulls["2023-04-01"] == (None, None)
+def test_array_positions_sum_short_arrays_and_nulls(spark):
+    df = spark.createDataFrame([("n", [4, None, 9]), ("n", [6]), ("n", None), ("s", [None, None]), ("s", [None, 8, 1, 7])],
+                               "site string, counts array<bigint>")
+    sums = lambda **how: {r[0]: tuple(r[1:]) for r in fa.sum_array_positions(df, "site", "counts", [1, 2, 4], **how).collect()}
+    assert sums() == {"n": (10, None, None), "s": (None, 8, 7)}
+    assert sums(null_as_zero=True) == {"n": (10, 0, 0), "s": (0, 8, 7)}
 
 
 def test_datelist_step_carries_and_appends(spark):
@@ -79,17 +75,14 @@ def test_pair_edges_one_game(spark):
                    (3, 2, "plays_against"): (1, 7.0, None)}
 
 
-def test_vertex_survivor_and_string_map(spark):
-    teams = spark.createDataFrame([(1, "GSW", "Warriors", "San Francisco", "Chase Center", 1900),
-                                   (1, "GSW", "Bad Warriors", "San Francisco", "Chase Center", 1900)],
-                                  "team_id long, abbreviation string, nickname string, city string, arena string, yearfounded long")
-    props = {"abbreviation": F.col("abbreviation"), "nickname": F.col("nickname"), "city": F.col("city"),
-             "arena": F.col("arena"), "year_founded": F.col("yearfounded")}
-    v = gr.vertices_map(teams, "team_id", "team", props,
-                        ["nickname", "city", "abbreviation", "arena", "yearfounded"]).collect()
-    assert len(v) == 1 and v[0]["identifier"] == 1 and v[0]["type"] == "team"
-    assert v[0]["properties"] == {"abbreviation": "GSW", "nickname": "Warriors", "city": "San Francisco",
-                                  "arena": "Chase Center", "year_founded": "1900"}
+def test_vertices_map_keeps_the_preferred_row_of_each_key(spark):
+    harbours = spark.createDataFrame([(7, "Zell", None, 3), (7, "Bram", "north", 5), (7, "Bram", "east", 9), (8, None, None, None)],
+                                     "port long, name string, side string, piers int")
+    props = {"name": F.col("name"), "side": F.col("side"), "piers": F.col("piers")}
+    found = gr.vertices_map(harbours, "port", "harbour", props, ["name", "side", "piers"]).collect()
+    assert sorted(r["identifier"] for r in found) == [7, 8] and {r["type"] for r in found} == {"harbour"}
+    kept = next(r["properties"] for r in found if r["identifier"] == 7)
+    assert kept == {"name": "Zell", "side": None, "piers": "3"}
 
 
 def test_devices_per_user(spark):

@@ -6,9 +6,10 @@ import tempfile
 
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from dimforge.plans import matches, web
+from dimforge.plans import actors, matches, players, web
 from dimforge.sources import writers as w
 from dimforge.streaming import web as stream
 
@@ -255,44 +256,39 @@ def test_replay_from_first_late_day_equals_a_full_load(spark, data_root):
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
 
 
-def test_bucketed_steps_resume_rerun_and_skip_the_snapshot_shuffle(spark):
-    root = os.path.join(_scratch(), "bsnap")
-    plans = []
-
-    def step(prev, p):
-        today = spark.range(12).select(F.col("id").cast("int").alias("k"), F.lit(p).alias("add"))
-        if prev is None:
-            return today.select("k", F.col("add").alias("total"))
-        out = prev.drop("p").join(today, "k", "full").select(
-            "k", (F.coalesce("total", F.lit(0)) + F.coalesce("add", F.lit(0))).alias("total"))
-        plans.append(out._jdf.queryExecution().executedPlan().toString())
-        return out
-
-    w.run_bucketed_period_steps(spark, root, "k", "p", [1, 2], step, buckets=4)
-    spark.sql(f"DROP TABLE {w.snapshot_table_name(root)}")  # the catalog entry goes, the files stay
-    w.run_bucketed_period_steps(spark, root, "k", "p", [1, 2, 3, 4], step, buckets=4)
-    w.run_bucketed_period_steps(spark, root, "k", "p", [3], step, buckets=4, resume=False, before=2)
-    totals = {(r["p"], r["total"]) for r in spark.read.parquet(root).where("k = 5").select("p", "total").collect()}
-    assert totals == {(1, 1), (2, 3), (3, 6), (4, 10)}
-    assert len(plans) == 4
-    for plan in plans:
-        scan = [line for line in plan.splitlines() if "Bucketed: true" in line]
-        assert scan and plan.count("Exchange") == 1
-
-
-def test_keyed_steps_choose_storage_by_size_and_keep_it(spark):
-    def step(prev, p):
-        base = spark.createDataFrame([(1, 0)], "k int, total int") if prev is None else prev.drop("p")
-        return base.withColumn("total", F.col("total") + F.lit(p))
-
-    small = os.path.join(_scratch(), "small")
-    w.run_keyed_period_steps(spark, small, "k", "p", [1, 2], step, size_hint=10)
-    assert w._stored_as_buckets(spark, small, "p") is False
-    w.run_keyed_period_steps(spark, small, "k", "p", [1, 2, 3], step, size_hint=10, min_bucketed_bytes=0)
-    assert w._stored_as_buckets(spark, small, "p") is False
-    large = os.path.join(_scratch(), "large")
-    w.run_keyed_period_steps(spark, large, "k", "p", [1, 2, 3], step, size_hint=10, min_bucketed_bytes=0,
-                             buckets=2)
-    assert w._stored_as_buckets(spark, large, "p") is True
-    for root in (small, large):
-        assert {r["p"]: r["total"] for r in spark.read.parquet(root).collect()} == {1: 1, 2: 3, 3: 6}
+def test_missing_previous_snapshot_is_an_error(spark):
+    step = lambda prev, p: spark.range(1).withColumn("total", F.lit(p)) if prev is None else prev.drop("p")
+    root = os.path.join(_scratch(), "gap")
+    w.run_period_steps(spark, root, "p", [1, 2], step)
+    with pytest.raises(ValueError, match="no snapshot of p=4"):
+        w.run_period_steps(spark, root, "p", [5], step, resume=False, before=4)
+
+
+def test_rerun_of_one_season_changes_it_alone(spark, data_root):
+    raw, rows, end = players._load(spark, os.path.join(data_root, "sf0.001"))
+    target, staging = os.path.join(_scratch(), "players"), os.path.join(_scratch(), "staged")
+    players.load_players_cumulative(spark, rows, target, end - 3, end, staging)
+    read = lambda season: sorted(map(str, w.read_partition(spark, target, "current_season", season).collect()))
+    before = {season: read(season) for season in range(end - 3, end + 1)}
+    fixed = rows.withColumn("pts", F.when(F.col("season") == end - 1, F.lit(40.0).cast("float")).otherwise(F.col("pts")))
+    players.load_players_cumulative(spark, fixed, target, end - 1, end - 1, staging, resume=False, before=end - 2)
+    assert [season for season in before if read(season) != before[season]] == [end - 1]
+
+
+def test_stream_reads_a_table_of_part_files(spark, data_root):
+    folder = _scratch()
+    source = spark.read.parquet(os.path.join(data_root, "sf0.001", "web_events.parquet"))
+    source.repartition(3).write.parquet(os.path.join(folder, "web_events.parquet"))
+    parts, single = (stream.host_daily_hits_stream(spark, d) for d in (folder, os.path.join(data_root, "sf0.001")))
+    assert parts.count() > 0 and parts.exceptAll(single).count() == single.exceptAll(parts).count() == 0
+
+
+def test_surrogate_keys_last_over_runs(spark, data_root):
+    folder, mapping = _scratch(), os.path.join(_scratch(), "keys")
+    films = spark.read.parquet(os.path.join(data_root, "sf0.001", "actor_films.parquet"))
+    least = films.agg(F.min("actorid")).first()[0]
+    films.where(F.col("actorid") != least).write.parquet(os.path.join(folder, "actor_films.parquet"))
+    first = {r.actorid: r.actor_sk for r in actors.actor_surrogate_keys(spark, folder, mapping).collect()}
+    films.write.mode("append").parquet(os.path.join(folder, "actor_films.parquet"))
+    second = {r.actorid: r.actor_sk for r in actors.actor_surrogate_keys(spark, folder, mapping).collect()}
+    assert least in second and len(set(second.values())) == len(second) and first.items() <= second.items()
