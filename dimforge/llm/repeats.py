@@ -41,7 +41,7 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
     comes after all others.
     """
     spark = docs.sparkSession
-    counts = spark.sparkContext.broadcast(count_hashes(docs, lambda text: np.unique(window_anchors(split_words(text), size))))
+    counts = spark.sparkContext.broadcast(count_hashes(docs, lambda text: np.unique(window_anchors(split_words(text), size)), np.uint8))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

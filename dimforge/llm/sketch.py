@@ -9,35 +9,47 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Two rows of 2**22 counters: 32 MB, whatever the size of the corpus.
-ROWS, BITS = 2, 22
+#: Rows of counters; every hash is counted once in each.
+ROWS = 2
+#: Bytes of a row, whatever the size of the corpus: four times as many counters if they are small.
+ROW_BYTES = 1 << 24
 
 
-def _slots(hashes: np.ndarray, row: int) -> np.ndarray:
-    return (hashes >> np.uint64(64 - BITS * (row + 1))) & np.uint64((1 << BITS) - 1)
+def _slots(hashes: np.ndarray, row: int, counters: int) -> np.ndarray:
+    bits = counters.bit_length() - 1
+    return (hashes >> np.uint64(64 - bits * (row + 1))) & np.uint64(counters - 1)
+
+
+def _added(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The sum, or the greatest number that a counter holds."""
+    total = a + b
+    total[total < a] = np.iinfo(a.dtype).max
+    return total
 
 
 def estimate(counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """How often each hash was counted, or more; never less."""
-    return np.min([counts[row][_slots(hashes, row)] for row in range(ROWS)], axis=0)
+    """How often each hash was counted, or more; less only where a counter is full."""
+    return np.min([row[_slots(hashes, i, len(row))] for i, row in enumerate(counts)], axis=0)
+
 
+def count_hashes(docs: DataFrame, hashes: Callable[[str | None], np.ndarray], kind: type = np.uint32) -> np.ndarray:
+    """Counters of type ``kind`` over the distinct hashes that ``hashes`` gives for each ``text``."""
+    counters = ROW_BYTES // np.dtype(kind).itemsize
 
-def count_hashes(docs: DataFrame, hashes: Callable[[str | None], np.ndarray], text_col: str = "text") -> np.ndarray:
-    """Counters over the distinct hashes that ``hashes`` gives for each text."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((ROWS, 1 << BITS), np.uint32)
+        counts = np.zeros((ROWS, counters), kind)
         for batch in batches:
             for low in range(0, batch.num_rows, 200):
                 found = np.concatenate([np.zeros(0, np.uint64), *map(hashes, batch.column(0).slice(low, 200).to_pylist())])
                 for row in range(ROWS):
-                    np.add.at(counts[row], _slots(found, row), 1)
+                    slots, times = np.unique(_slots(found, row, counters), return_counts=True)
+                    counts[row][slots] = _added(counts[row][slots], np.minimum(times, np.iinfo(kind).max).astype(kind))
         yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(counts, 1)], pa.binary())], names=["counts"])
 
     def merge(a: bytes, b: bytes) -> bytes:
-        return zlib.compress(np.frombuffer(zlib.decompress(a), np.uint32) + np.frombuffer(zlib.decompress(b), np.uint32), 1)
+        return zlib.compress(_added(np.frombuffer(zlib.decompress(a), kind), np.frombuffer(zlib.decompress(b), kind)), 1)
 
-    parts = docs.select(text_col).mapInArrow(count, "counts binary").rdd.map(lambda row: bytes(row[0]))
+    parts = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda row: bytes(row[0]))
     if not parts.getNumPartitions():
-        return np.zeros((ROWS, 1 << BITS), np.uint32)
-    merged = zlib.decompress(parts.treeReduce(merge, depth=4))
-    return np.frombuffer(merged, np.uint32).reshape(ROWS, -1)
+        return np.zeros((ROWS, counters), kind)
+    return np.frombuffer(zlib.decompress(parts.treeReduce(merge, depth=4)), kind).reshape(ROWS, -1)
