@@ -10,6 +10,9 @@ because they are fixed-size tables that do not grow with the facts.
 
 from __future__ import annotations
 
+import datetime as _dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,8 +29,25 @@ STAR_COLUMNS = ["match_id", "player_gamertag", "player_total_kills", "player_tot
                 "medal_count"]
 
 
-def write_match_buckets(spark: SparkSession, data_dir: str, rewrite: bool = True) -> dict[str, str]:
-    """Write the three facts bucketed by match_id into 16 buckets; matches are also
+#: Joins of facts read buckets side by side: none is broadcast, and match_id alone may line up their rows.
+BUCKET_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings for the jobs that run inside the block, and put the old values back after it."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def write_match_buckets(spark: SparkSession, data_dir: str, rewrite: bool = True, buckets: int = BUCKETS) -> dict[str, str]:
+    """Write the three facts bucketed by match_id into ``buckets`` buckets; matches are also
     partitioned by the date of completion_date. Returns the catalog table names.
 
     Names are derived from the source files, their sizes and times; with ``rewrite=False``
@@ -37,7 +57,7 @@ def write_match_buckets(spark: SparkSession, data_dir: str, rewrite: bool = True
              for t in FACTS]
     seen = files[0].union(files[1]).union(files[2]).distinct().agg(F.bit_xor(F.xxhash64("*"))).first()[0] or 0
     tag = f"{seen & (1 << 64) - 1:016x}"
-    names = {t: f"{t}_bucketed_{tag}" for t in FACTS}
+    names = {t: f"{t}_bucketed_{buckets}_{tag}" for t in FACTS}
     if not rewrite and all(spark.catalog.tableExists(n) for n in names.values()):
         return names
     for t in FACTS:
@@ -46,7 +66,7 @@ def write_match_buckets(spark: SparkSession, data_dir: str, rewrite: bool = True
         if t == "matches":
             df = df.withColumn("completion_day", F.to_date("completion_date"))
             part = ["completion_day"]
-        w.write_bucketed(df, names[t], new_table_path(spark, f"{t}_bucketed"), "match_id", BUCKETS, part)
+        w.write_bucketed(df, names[t], new_table_path(spark, f"{t}_bucketed"), "match_id", buckets, part)
     return names
 
 
@@ -71,11 +91,16 @@ def bucketed_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.hint("merge").join(right, key)
 
 
-def match_bucketed_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Player match lines joined to their matches through the co-bucketed tables."""
-    names = write_match_buckets(spark, data_dir, rewrite=False)
-    return bucketed_join(spark.table(names["match_details"]), spark.table(names["matches"]),
-                         "match_id").select(*BUCKET_JOIN_COLUMNS)
+def match_bucketed_join(spark: SparkSession, data_dir: str, day: _dt.date | None = None, buckets: int = BUCKETS) -> DataFrame:
+    """Player match lines joined to their matches through the co-bucketed tables.
+
+    With ``day`` only matches completed on it are joined, which reads one partition of them.
+    """
+    names = write_match_buckets(spark, data_dir, rewrite=False, buckets=buckets)
+    done = spark.table(names["matches"])
+    if day is not None:
+        done = done.where(F.col("completion_day") == F.lit(day))
+    return bucketed_join(spark.table(names["match_details"]), done, "match_id").select(*BUCKET_JOIN_COLUMNS)
 
 
 def star_join(details: DataFrame, matches: DataFrame, awards: DataFrame, medals: DataFrame,
@@ -93,7 +118,7 @@ def star_join(details: DataFrame, matches: DataFrame, awards: DataFrame, medals:
                       for c in STAR_COLUMNS])
 
 
-def _star(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     names = write_match_buckets(spark, data_dir, rewrite=False)
     return star_join(spark.table(names["match_details"]), spark.table(names["matches"]),
                      spark.table(names["medals_matches_players"]), table(spark, data_dir, "medals"),
@@ -101,14 +126,15 @@ def _star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide fact row per match line and medal award, for match analytics.
+    """One wide, stored fact row per match line and medal award, for match analytics.
 
-    The join on (match_id, player_gamertag) is co-partitioned by match_id alone, which
-    Spark accepts only with ``spark.sql.requireAllClusterKeysForCoPartition`` off; the
-    job sets it so the awards are read bucket by bucket instead of shuffled.
+    Awards join on match and player, but lie bucketed by match alone. BUCKET_SETTINGS let
+    Spark read them bucket by bucket all the same, and hold only while the table is written.
     """
-    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
-    return _star(spark, data_dir)
+    path = new_table_path(spark, "match_star")
+    with session_settings(spark, BUCKET_SETTINGS):
+        star_rows(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def top_avg_kills(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -158,10 +184,9 @@ def top_maps_by_medal(spark: SparkSession, data_dir: str, medal: str = "Killing
 
 def match_layout_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored size of the star-joined match rows under different within-file sort orders."""
-    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
     candidates = {"unsorted": None, "by_playlist": ["playlist_id", "mapid"],
                   "by_map": ["mapid", "playlist_id"], "by_match": ["match_id"]}
-    report = w.compare_layouts(spark, _star(spark, data_dir), candidates, new_table_path(spark, "match_layouts"))
+    report = w.compare_layouts(spark, match_star_join(spark, data_dir), candidates, new_table_path(spark, "match_layouts"))
     order = F.create_map(*[x for i, label in enumerate(candidates) for x in (F.lit(label), F.lit(i))])
     # four rows, one per candidate
     best = Window.orderBy("total_bytes", order[F.col("layout")])

@@ -54,14 +54,24 @@ def validated_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid.distinct().withColumn("event_date", _day()), rejected
 
 
-def ingest_web_events(raw: DataFrame, target: str, quarantine: str) -> None:
-    """Validate, quarantine, drop repeats and write partitioned by event_date.
+def ingest_web_events(raw: DataFrame, target: str, quarantine: str, load: str = "first") -> None:
+    """Validate a load of events, drop repeats and add the rest to ``target``, partitioned by event_date.
 
-    Only the dates present in the input are replaced, so rerunning a date replaces
-    that date's partition alone.
+    Rows stored by earlier loads stay, so late rows join their date and a repeated load adds
+    nothing. Rejected rows are kept for each ``load``; a rerun replaces those of its own.
     """
+    spark = raw.sparkSession
     valid, rejected = validated_events(raw)
-    w.overwrite_table(rejected, quarantine)
+    w.overwrite_period(rejected.withColumn("load", F.lit(load)), quarantine, "load", load)
+    if w.table_exists(spark, target):
+        touched = [row[0] for row in valid.select("event_date").distinct().collect()]
+        if not touched:
+            return
+        stored = spark.read.parquet(target).where(F.col("event_date").isin(touched)).select(*INGESTED_COLUMNS)
+        # a partition cannot be replaced while it is read
+        staging = new_table_path(spark, "web_events_merged")
+        w.overwrite_table(stored.union(valid.select(*INGESTED_COLUMNS)).distinct(), staging, ["event_date"])
+        valid = spark.read.parquet(staging).select(*INGESTED_COLUMNS)
     w.overwrite_partitions(valid, target, ["event_date"])
 
 
@@ -440,11 +450,16 @@ def monthly_hits_day_sums(spark: SparkSession, data_dir: str) -> DataFrame:
                                   out=["hits_day_1", "hits_day_2", "hits_day_3"])
 
 
-def monthly_user_site_hits_first_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hits of the first three days per month from the date partition D1, missing slots as 0."""
+def monthly_user_site_hits_first_days(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
+    """Hits of the first three days per month from the date partition D1, missing slots as 0.
+
+    ``stored`` is a table that ``load_monthly_user_site_hits`` keeps; one partition of it is
+    read. Without it the arrays of D1 are computed from the events.
+    """
     ev = events(spark, data_dir)
     _, d1 = event_day_bounds(ev)
-    arrays = monthly_hits_frame(ev, d1, idle_zero=False).where(F.col("date_partition") == F.lit(d1))
+    arrays = (w.read_partition(spark, stored, "date_partition", d1) if stored else
+              monthly_hits_frame(ev, d1, idle_zero=False).where(F.col("date_partition") == F.lit(d1)))
     return fa.sum_array_positions(arrays, "month_start", "hit_array", [1, 2, 3], null_as_zero=True,
                                   out=["num_hits_first_day", "num_hits_second_day", "num_hits_third_day"])
 
@@ -484,11 +499,13 @@ def metric_arrays_frame(ev: DataFrame, d1: _dt.date) -> DataFrame:
         F.col("hit_array").cast("array<float>").alias("metric_array"))
 
 
-def array_length_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Histogram of metric-array lengths per month."""
-    ev = events(spark, data_dir)
-    _, d1 = event_day_bounds(ev)
-    return fa.array_length_audit(metric_arrays_frame(ev, d1), "month_start", "metric_array")
+def array_length_audit(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
+    """Histogram of metric-array lengths per month; a sound month has one length.
+
+    Audits the arrays in the table ``stored``, or those that a daily load of all events leaves.
+    """
+    arrays = spark.read.parquet(stored) if stored else array_metrics_upsert(spark, data_dir)
+    return fa.array_length_audit(arrays, "month_start", "metric_array")
 
 
 def array_metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,11 +192,12 @@ def write_sorted(df: DataFrame, path: str, by: Sequence[str], num_files: int | N
                  partition_by: Sequence[str] = ()) -> None:
     """Cluster rows by ``by`` and sort them inside each file so repeated values compress.
 
-    Range partitioning splits a hot leading value over several files instead of
-    putting it in one task, while each file stays ordered by ``by``.
+    Ranges end in a hash of the row, so rows that share all of ``by`` are split over
+    several files instead of filling one task, while each file stays ordered by ``by``.
     """
     n = num_files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid = df.repartitionByRange(n, *by).sortWithinPartitions(*by)
+    spread = F.xxhash64(*[name for name, kind in df.dtypes if "map<" not in kind])
+    laid = df.repartitionByRange(n, *by, spread).sortWithinPartitions(*by)
     writer = laid.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -217,14 +218,20 @@ def table_file_stats(spark: SparkSession, path: str, table_name: str) -> DataFra
 
 
 def compare_layouts(spark: SparkSession, df: DataFrame, candidates: dict, root: str,
-                    num_files: int | None = None) -> DataFrame:
+                    num_files: int | None = None, file_bytes: int = 128 << 20) -> DataFrame:
     """Write the same rows once per candidate sort order and report each layout's size.
 
+    The rows are computed once, into ``root``/input, and laid out from there. Each layout
+    has ``num_files`` files, or as many as hold about ``file_bytes`` each.
+
     ``candidates`` maps a label to a list of sort columns, or None for the rows as
     they are (spread over the same number of files). One row per label: rows read
     back, data files and their total bytes.
     """
-    n = num_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staged = f"{root.rstrip('/')}/input"
+    df.write.mode("overwrite").parquet(staged)
+    df = spark.read.schema(df.schema).parquet(staged)
+    n = num_files or -(-stored_bytes(spark, staged) // file_bytes) or 1
     reports = []
     for label, order in candidates.items():
         path = f"{root.rstrip('/')}/{label}"

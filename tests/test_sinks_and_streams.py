@@ -144,9 +144,27 @@ def test_bucketed_join_reads_buckets_without_exchange(spark, data_root):
 
 
 def test_star_join_shuffles_no_fact(spark, data_root):
-    df = matches.match_star_join(spark, os.path.join(data_root, "sf0.001"))
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    before = {key: spark.conf.get(key) for key in matches.BUCKET_SETTINGS}
+    with matches.session_settings(spark, matches.BUCKET_SETTINGS):
+        df = matches.star_rows(spark, os.path.join(data_root, "sf0.001"))
+        plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan and plan.count("BroadcastHashJoin") == 2
+    assert before == {key: spark.conf.get(key) for key in before}
+
+
+def test_bucketed_join_follows_its_source_and_day(spark, data_root):
+    folder = _scratch()
+    for name in matches.FACTS:
+        spark.read.parquet(os.path.join(data_root, "sf0.001", f"{name}.parquet")).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    first = matches.match_bucketed_join(spark, folder, buckets=4).count()
+    lines, done = (spark.read.parquet(os.path.join(folder, f"{n}.parquet")) for n in ("match_details", "matches"))
+    lines.limit(50).write.mode("append").parquet(os.path.join(folder, "match_details.parquet"))
+    lines = spark.read.parquet(os.path.join(folder, "match_details.parquet"))
+    joined = lines.join(done, "match_id").select(*matches.BUCKET_JOIN_COLUMNS)
+    got = matches.match_bucketed_join(spark, folder, buckets=4)
+    assert got.count() > first and got.exceptAll(joined).count() == joined.exceptAll(got).count() == 0
+    day = done.agg(F.max(F.to_date("completion_date"))).first()[0]
+    assert matches.match_bucketed_join(spark, folder, day, 4).count() == joined.where(F.to_date("completion_date") == F.lit(day)).count() > 0
 
 
 def test_write_partitioned_by_year_replaces_only_loaded_years(spark):
@@ -292,3 +310,33 @@ def test_surrogate_keys_last_over_runs(spark, data_root):
     films.write.mode("append").parquet(os.path.join(folder, "actor_films.parquet"))
     second = {r.actorid: r.actor_sk for r in actors.actor_surrogate_keys(spark, folder, mapping).collect()}
     assert least in second and len(set(second.values())) == len(second) and first.items() <= second.items()
+
+
+def test_a_late_batch_keeps_stored_and_rejected_rows(spark):
+    import datetime as dt
+    row = lambda url, day: (url, None, 1, 1, "a.example", dt.datetime(2023, 1, day, 12))
+    load = lambda rows: spark.createDataFrame(rows, web.WEB_EVENTS_SCHEMA)
+    target, quarantine = os.path.join(_scratch(), "t"), os.path.join(_scratch(), "q")
+    web.ingest_web_events(load([row("/1", 1), row("/2", 1), row("/3", 2), row(None, 1)]), target, quarantine, "monday")
+    late = load([row("/4", 1), row("/1", 1), row(None, 3)])
+    for _ in range(2):  # the second time is a rerun
+        web.ingest_web_events(late, target, quarantine, "tuesday")
+    assert sorted(r.url for r in spark.read.parquet(target).collect()) == ["/1", "/2", "/3", "/4"]
+    assert sorted(r.load for r in spark.read.parquet(quarantine).collect()) == ["monday", "tuesday"]
+
+
+def test_hot_sort_keys_are_split_over_files(spark):
+    root = os.path.join(_scratch(), "hot")
+    rows = spark.range(8000).selectExpr("id", "if(id < 6000, 'hot', string(id)) as k")
+    w.write_sorted(rows, root, ["k"], 8)
+    sizes = [pq.read_metadata(f).num_rows for f in glob.glob(f"{root}/*.parquet")]
+    assert sum(sizes) == 8000 and max(sizes) <= 2000
+
+
+def test_length_audit_finds_a_short_stored_array(spark, data_root):
+    import datetime as dt
+    path, month = os.path.join(_scratch(), "arrays"), dt.date(2023, 1, 1)
+    spark.createDataFrame([(1, month, [1.0] * 31), (2, month, [1.0] * 31), (3, month, [1.0] * 30)],
+                          "user_id long, month_start date, metric_array array<float>").write.parquet(path)
+    got = {(r.array_length, r.rows) for r in web.array_length_audit(spark, data_root, path).collect()}
+    assert got == {(31, 2), (30, 1)}
