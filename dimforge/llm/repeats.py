@@ -63,17 +63,32 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
 
     arrow = pa.schema([("anchor", pa.int64()), ("doc", pa.int64()), ("row", pa.int64()), ("first", pa.int32()),
                        ("windows", pa.list_(pa.int64()))])
-    path = new_table_path(spark, "windows")
     fields = "anchor long, doc long, row long, first int, windows array<long>"
-    docs.select("doc", "row", "text").mapInArrow(scan, fields).write.parquet(path)
-    runs = spark.read.schema(fields).parquet(path)
-    last = F.coalesce("doc", F.lit((1 << 63) - 1))
-    several = runs.groupBy("anchor").agg(F.min(last).alias("x"), F.max(last).alias("y")).where("x < y").select("anchor", "x")
-    windows = runs.join(several, "anchor").select(last.alias("doc"), "row", "x", "first", F.posexplode("windows").alias("step", "window"))
-    owners = windows.groupBy("window").agg(F.min("doc").alias("owner"), F.max("doc").alias("other")).where("owner < other")
-    # the first document of an anchor is there to be compared with, and keeps its windows
-    late = windows.where("doc > x").join(owners.select("window", "owner"), "window").where("doc > owner")
-    return late.groupBy("row").agg(F.collect_list(F.col("first") + F.col("step")).alias("starts"))
+    runs = _stored(docs.select("doc", "row", "text").mapInArrow(scan, fields), "windows").select(
+        "anchor", F.coalesce("doc", F.lit((1 << 63) - 1)).alias("doc"), "row", "first", "windows", F.xxhash64("windows").alias("run"))
+    # copies of a passage mostly have equal runs of windows, so each different run is looked at once
+    kinds = _stored(runs.groupBy("anchor", "run").agg(F.min("doc").alias("low"), F.max("doc").alias("high")), "runs")
+    shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("low").alias("x"), F.max("high").alias("y")).where("x < y")
+    placed = _stored(kinds.join(shared.select("anchor", "kinds"), "anchor").select("run", "low", "high", "kinds"), "shared")
+    # equal windows have equal anchors: where an anchor has one run, its first document owns every window of it
+    alike = placed.where("kinds = 1").select("run", F.col("low").alias("owner"), F.lit(None).cast("array<struct<step:int,owner:bigint>>").alias("steps"))
+    several = placed.where("kinds > 1").select("run", F.col("low").alias("doc"), "high")
+    unlike = _stored(runs.select("run", "doc", "windows").join(several, ["run", "doc"]), "unlike")
+    windows = unlike.select("run", F.col("doc").alias("low"), "high", F.posexplode("windows").alias("step", "window"))
+    owners = windows.groupBy("window").agg(F.min("low").alias("owner"), F.max("high").alias("other")).where("owner < other")
+    mixed = windows.join(owners.select("window", "owner"), "window").where("high > owner").groupBy("run").agg(
+        F.min("owner").alias("owner"), F.collect_set(F.struct("step", "owner")).alias("steps"))
+    late = runs.select("run", "doc", "row", "first", F.size("windows").alias("n")).join(alike.union(mixed), "run").where("doc > owner")
+    starts = F.when(F.col("steps").isNull(), F.sequence("first", F.col("first") + F.col("n") - 1)).otherwise(
+        F.transform(F.filter("steps", lambda s: s.owner < F.col("doc")), lambda s: F.col("first") + s.step))
+    # equal rows give equal arrays, which the set holds once
+    return late.select("row", starts.alias("starts")).groupBy("row").agg(F.flatten(F.collect_set("starts")).alias("starts"))
+
+
+def _stored(frame: DataFrame, name: str) -> DataFrame:
+    path = new_table_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def drop_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
