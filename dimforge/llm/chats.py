@@ -18,7 +18,7 @@ def prefix_hashes(turns: DataFrame) -> DataFrame:
     once; turns with the same number are ordered by role and text, and a NULL number comes first.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    turns = turns.select("conv_id", "turn", "role", "text").distinct().withColumn("n", F.row_number().over(order))
+    turns = turns.select("conv_id", "turn", "role", "text").repartition("conv_id").distinct().withColumn("n", F.row_number().over(order))
     parts = [F.xxhash64(F.lit(seed), "n", F.col("role").isNull(), "role", "text") for seed in (1, 2)]
     sofar = order.rowsBetween(Window.unboundedPreceding, 0)
     return turns.withColumns({"h1": F.bit_xor(parts[0]).over(sofar), "h2": F.bit_xor(parts[1]).over(sofar)})
