@@ -3,13 +3,17 @@
 A passage counts from ``size`` words on. Each window of that length is filed under one of its
 short word runs, its anchor: the run with the least hash, so equal windows have equal anchors
 and neighbouring windows mostly share one. A count-min sketch over all tasks overestimates
-how many documents have each anchor. Only windows whose anchor it gives twice or more are
-written out, to be grouped exactly; as the estimate is never too low, none is lost.
+how many documents have each anchor. Only stretches of windows whose anchor it gives twice or
+more are written out, to be grouped exactly; as the estimate is never too low, none is lost.
+
+A stretch is first compared as a whole, by one hash. All documents with the same stretch but
+the first lose it, so single windows matter only in the first one, and only where the anchor
+has other stretches too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm.sketch import count_hashes, estimate
-from dimforge.llm.words import split_words, window_hashes
+from dimforge.llm.words import mix, split_words, window_hashes
 from dimforge.session import new_table_path
 
 #: Words of an anchor.
@@ -34,55 +38,80 @@ def window_anchors(words: list[bytes], size: int) -> np.ndarray:
     return np.minimum(least[:len(least) - (runs - width)], least[runs - width:])
 
 
+def _stretches(anchors: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First window, number of windows and content hash of each stretch of equal anchors."""
+    first = np.r_[0, np.flatnonzero(anchors[1:] != anchors[:-1]) + 1]
+    n = np.diff(np.r_[first, len(anchors)])
+    step = np.arange(len(anchors)) - np.repeat(first, n)
+    return first, n, np.add.reduceat(mix(windows ^ step.astype(np.uint64)), first)
+
+
+def _marks(stretches: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """One hash for each stretch in its document."""
+    return stretches.view(np.uint64) ^ mix(docs.view(np.uint64))
+
+
 def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
-    """``doc``, ``row`` and ``starts``: windows whose words also start in a document with a lesser ``doc``.
+    """``row`` and ``found``: runs of windows (``first``, ``n``) that also start in a document with a lesser ``doc``.
 
     ``docs`` has ``doc``, ``row`` (a hash that tells rows apart) and ``text``. A NULL ``doc``
     comes after all others.
     """
-    spark = docs.sparkSession
-    counts = spark.sparkContext.broadcast(count_hashes(docs, lambda text: np.unique(window_anchors(split_words(text), size)), np.uint8))
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low in range(0, batch.num_rows, 200):
-                part, out = batch.slice(low, 200), []
-                for doc, row, text in zip(*(column.to_pylist() for column in part.columns)):
-                    words = split_words(text)
-                    anchors = window_anchors(words, size)
-                    if not len(anchors):
-                        continue
-                    cuts = np.r_[0, np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, len(anchors)]
-                    often = estimate(counts.value, anchors[cuts[:-1]]) > 1
-                    if often.any():
-                        windows = window_hashes(words, size, seed=1).view(np.int64)
-                        out += [(int(anchors[a].view(np.int64)), doc, row, int(a), windows[a:b])
-                                for a, b in zip(cuts[:-1][often], cuts[1:][often])]
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, field.type) for c, field in zip(zip(*out), arrow)], schema=arrow)
-
-    arrow = pa.schema([("anchor", pa.int64()), ("doc", pa.int64()), ("row", pa.int64()), ("first", pa.int32()),
-                       ("windows", pa.list_(pa.int64()))])
-    fields = "anchor long, doc long, row long, first int, windows array<long>"
-    runs = _stored(docs.select("doc", "row", "text").mapInArrow(scan, fields), "windows").select(
-        "anchor", F.coalesce("doc", F.lit((1 << 63) - 1)).alias("doc"), "row", "first", "windows", F.xxhash64("windows").alias("run"))
-    # copies of a passage mostly have equal runs of windows, so each different run is looked at once
-    kinds = _stored(runs.groupBy("anchor", "run").agg(F.min("doc").alias("low"), F.max("doc").alias("high")), "runs")
-    shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("low").alias("x"), F.max("high").alias("y")).where("x < y")
-    placed = _stored(kinds.join(shared.select("anchor", "kinds"), "anchor").select("run", "low", "high", "kinds"), "shared")
-    # equal windows have equal anchors: where an anchor has one run, its first document owns every window of it
-    alike = placed.where("kinds = 1").select("run", F.col("low").alias("owner"), F.lit(None).cast("array<struct<step:int,owner:bigint>>").alias("steps"))
-    several = placed.where("kinds > 1").select("run", F.col("low").alias("doc"), "high")
-    unlike = _stored(runs.select("run", "doc", "windows").join(several, ["run", "doc"]), "unlike")
-    windows = unlike.select("run", F.col("doc").alias("low"), "high", F.posexplode("windows").alias("step", "window"))
-    owners = windows.groupBy("window").agg(F.min("low").alias("owner"), F.max("high").alias("other")).where("owner < other")
-    mixed = windows.join(owners.select("window", "owner"), "window").where("high > owner").groupBy("run").agg(
-        F.min("owner").alias("owner"), F.collect_set(F.struct("step", "owner")).alias("steps"))
-    late = runs.select("run", "doc", "row", "first", F.size("windows").alias("n")).join(alike.union(mixed), "run").where("doc > owner")
-    starts = F.when(F.col("steps").isNull(), F.sequence("first", F.col("first") + F.col("n") - 1)).otherwise(
-        F.transform(F.filter("steps", lambda s: s.owner < F.col("doc")), lambda s: F.col("first") + s.step))
-    # equal rows give equal arrays, which the set holds once
-    return late.select("row", starts.alias("starts")).groupBy("row").agg(F.flatten(F.collect_set("starts")).alias("starts"))
+    context = docs.sparkSession.sparkContext
+    docs = docs.select(F.coalesce("doc", F.lit((1 << 63) - 1)).alias("doc"), "row", "text")
+
+    def anchors_of(part: pa.RecordBatch) -> np.ndarray:
+        return np.concatenate([np.unique(window_anchors(split_words(text), size)) for text in part.column(0).to_pylist()])
+
+    counts = context.broadcast(count_hashes(docs.select("text"), anchors_of, np.uint8))
+
+    def scan(schema: pa.Schema, rows_of: Callable[..., list[np.ndarray]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Applies ``rows_of`` to each text that has stretches with an anchor counted twice or more."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for low in range(0, batch.num_rows, 200):
+                    out = []
+                    for doc, row, text in zip(*(column.to_pylist() for column in batch.slice(low, 200).columns)):
+                        words = split_words(text)
+                        anchors = window_anchors(words, size)
+                        if len(anchors) and (estimate(counts.value, anchors) > 1).any():
+                            windows = window_hashes(words, size, seed=1)
+                            first, n, stretch = _stretches(anchors, windows)
+                            often = estimate(counts.value, anchors[first]) > 1
+                            columns = rows_of(doc, anchors, windows, first[often], n[often], stretch[often])
+                            out.append([*columns, np.full(len(columns[0]), doc), np.full(len(columns[0]), row)])
+                    if out:
+                        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(field.type.to_pandas_dtype(), copy=False))
+                                                          for c, field in zip(zip(*out), schema)], schema=schema)
+
+        return run
+
+    def stretches(doc: int, anchors: np.ndarray, windows: np.ndarray, first: np.ndarray, n: np.ndarray, stretch: np.ndarray) -> list[np.ndarray]:
+        return [anchors[first].view(np.int64), stretch.view(np.int64), first, n]
+
+    long, small = pa.int64(), pa.int32()
+    runs = _stored(docs.mapInArrow(scan(pa.schema([("anchor", long), ("stretch", long), ("first", small), ("n", small), ("doc", long), ("row", long)]), stretches),
+                                   "anchor long, stretch long, first int, n int, doc long, row long"), "runs")
+    kinds = _stored(runs.groupBy("anchor", "stretch").agg(F.min("doc").alias("low"), F.max("doc").alias("high")), "kinds")
+    later = runs.join(kinds.where("low < high"), ["anchor", "stretch"]).where("doc > low").select("row", "first", "n")
+
+    # the first documents of stretches that overlap others in part: their windows are compared one by one
+    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("low").alias("x"), F.max("low").alias("y")).where("kinds > 1 and x < y")
+    unlike = kinds.join(several.select("anchor"), "anchor", "left_semi").select("stretch", "low")
+    marked = context.broadcast(count_hashes(unlike, lambda part: _marks(*(c.to_numpy() for c in part.columns)), np.uint8))
+
+    def single(doc: int, anchors: np.ndarray, windows: np.ndarray, first: np.ndarray, n: np.ndarray, stretch: np.ndarray) -> list[np.ndarray]:
+        wanted = estimate(marked.value, _marks(stretch, np.full(len(stretch), doc))) > 0
+        first, n = first[wanted], n[wanted]
+        places = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return [windows[places].view(np.int64), places]
+
+    windows = _stored(docs.mapInArrow(scan(pa.schema([("window", long), ("first", small), ("doc", long), ("row", long)]), single),
+                                      "window long, first int, doc long, row long"), "windows")
+    owners = windows.groupBy("window").agg(F.min("doc").alias("owner"), F.max("doc").alias("last")).where("owner < last")
+    inside = windows.join(owners, "window").where("doc > owner").select("row", "first", F.lit(1).alias("n"))
+    # equal rows give equal entries, which the set holds once
+    return later.union(inside).groupBy("row").agg(F.collect_set(F.struct("first", "n")).alias("found"))
 
 
 def _stored(frame: DataFrame, name: str) -> DataFrame:
@@ -100,27 +129,27 @@ def drop_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text_c
     lose nothing; their kept text is never NULL. Other columns pass through.
     """
     keyed = docs.withColumn("_row", F.xxhash64(id_col, text_col))
-    found = repeated_windows(keyed.select(F.col(id_col).cast("long").alias("doc"), F.col("_row").alias("row"), F.col(text_col).alias("text")), size)
-    joined = keyed.join(found, keyed._row == found.row, "left").drop("row", "_row")
+    repeated = repeated_windows(keyed.select(F.col(id_col).cast("long").alias("doc"), F.col("_row").alias("row"), F.col(text_col).alias("text")), size)
+    joined = keyed.join(repeated, keyed._row == repeated.row, "left").drop("row", "_row")
     out = docs.withColumns({"_n_words": F.lit(0).cast("long"), "_n_removed": F.lit(0).cast("long"), "_kept": F.lit("")})
     names = out.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, kept = [], [], []
-            for text, starts in zip(batch.column(text_col).to_pylist(), batch.column("starts")):
+            for text, found in zip(batch.column(text_col).to_pylist(), batch.column("found")):
                 words = split_words(text)
                 counts.append(len(words))
-                if starts.is_valid:
+                if found.is_valid:
                     edges = np.zeros(len(words) + 1, np.int64)
-                    places = np.unique(starts.values.to_numpy())
-                    edges[places] += 1
-                    edges[places + size] -= 1
+                    first, n = (part.to_numpy() for part in found.values.flatten())
+                    np.add.at(edges, first, 1)
+                    np.add.at(edges, first + n - 1 + size, -1)
                     stay = np.cumsum(edges[:-1]) == 0
                     words = [words[i] for i in np.flatnonzero(stay)]
                 removed.append(counts[-1] - len(words))
                 kept.append(b" ".join(words).decode("utf-8", "surrogatepass"))
-            yield pa.RecordBatch.from_arrays([*batch.drop_columns("starts").columns, pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
+            yield pa.RecordBatch.from_arrays([*batch.drop_columns("found").columns, pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                                               pa.array(kept, pa.string())], names=names)
 
     return joined.mapInArrow(cut, out.schema)

@@ -132,7 +132,8 @@ def _stored(frame: DataFrame, name: str) -> DataFrame:
 def _shared_shingles(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """All sets as ``row``, ``id``, ``n``; and the rare shingles that several sets share, as ``token``, ``id``."""
     spark = docs.sparkSession
-    counts = spark.sparkContext.broadcast(count_hashes(docs, lambda text: shingles(text, size)))
+    counts = spark.sparkContext.broadcast(count_hashes(docs.select("text"), lambda part: np.concatenate(
+        [shingles(text, size) for text in part.column(0).to_pylist()])))
     words = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, words * (100 - percent) // 600 // BUCKET_SHINGLES + 1)
 

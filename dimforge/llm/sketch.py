@@ -32,15 +32,15 @@ def estimate(counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.min([row[_slots(hashes, i, len(row))] for i, row in enumerate(counts)], axis=0)
 
 
-def count_hashes(docs: DataFrame, hashes: Callable[[str | None], np.ndarray], kind: type = np.uint32) -> np.ndarray:
-    """Counters of type ``kind`` over the distinct hashes that ``hashes`` gives for each ``text``."""
+def count_hashes(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], kind: type = np.uint32) -> np.ndarray:
+    """Counters of type ``kind`` over the hashes that ``hashes`` gives for the rows, a few hundred at a time."""
     counters = ROW_BYTES // np.dtype(kind).itemsize
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((ROWS, counters), kind)
         for batch in batches:
             for low in range(0, batch.num_rows, 200):
-                found = np.concatenate([np.zeros(0, np.uint64), *map(hashes, batch.column(0).slice(low, 200).to_pylist())])
+                found = hashes(batch.slice(low, 200))
                 for row in range(ROWS):
                     slots, times = np.unique(_slots(found, row, counters), return_counts=True)
                     counts[row][slots] = _added(counts[row][slots], np.minimum(times, np.iinfo(kind).max).astype(kind))
@@ -49,7 +49,7 @@ def count_hashes(docs: DataFrame, hashes: Callable[[str | None], np.ndarray], ki
     def merge(a: bytes, b: bytes) -> bytes:
         return zlib.compress(_added(np.frombuffer(zlib.decompress(a), kind), np.frombuffer(zlib.decompress(b), kind)), 1)
 
-    parts = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda row: bytes(row[0]))
+    parts = rows.mapInArrow(count, "counts binary").rdd.map(lambda row: bytes(row[0]))
     if not parts.getNumPartitions():
         return np.zeros((ROWS, counters), kind)
     return np.frombuffer(zlib.decompress(parts.treeReduce(merge, depth=4)), kind).reshape(ROWS, -1)

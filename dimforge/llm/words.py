@@ -18,7 +18,7 @@ def split_words(text: str | None, lower: bool = False) -> list[bytes]:
     return (data.translate(_LOWER_ASCII) if lower else data).split()
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit word."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -28,7 +28,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
 @lru_cache(maxsize=8)
 def _powers(seed: int, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Codes of the 256 bytes, and 2**bits powers of an odd base and of its inverse modulo 2**64."""
-    codes = _mix(np.arange(1, 257, dtype=np.uint64) + np.uint64(seed << 32))
+    codes = mix(np.arange(1, 257, dtype=np.uint64) + np.uint64(seed << 32))
     base = int(codes[seed % 256]) | 5
     up, down = (np.multiply.accumulate(np.r_[np.uint64(1), np.full((1 << bits) - 1, b, np.uint64)])
                 for b in (base, pow(base, -1, 1 << 64)))
@@ -51,5 +51,5 @@ def window_hashes(words: list[bytes], size: int, seed: int = 0) -> np.ndarray:
         gaps = np.flatnonzero(text == 32)
         starts, ends = np.r_[0, gaps + 1], np.r_[gaps, len(text)]
         starts = starts[:len(starts) - size + 1]
-        parts.append(_mix((sums[ends[size - 1:]] - sums[starts]) * down[starts]))
+        parts.append(mix((sums[ends[size - 1:]] - sums[starts]) * down[starts]))
     return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
