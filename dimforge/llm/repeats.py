@@ -38,12 +38,10 @@ def window_anchors(words: list[bytes], size: int) -> np.ndarray:
     return np.minimum(least[:len(least) - (runs - width)], least[runs - width:])
 
 
-def _stretches(anchors: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window, number of windows and content hash of each stretch of equal anchors."""
-    first = np.r_[0, np.flatnonzero(anchors[1:] != anchors[:-1]) + 1]
-    n = np.diff(np.r_[first, len(anchors)])
-    step = np.arange(len(anchors)) - np.repeat(first, n)
-    return first, n, np.add.reduceat(mix(windows ^ step.astype(np.uint64)), first)
+def _stretch_hashes(windows: np.ndarray, first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """A hash of the windows of each stretch, in their order."""
+    step = np.arange(len(windows)) - np.repeat(first, n)
+    return np.add.reduceat(mix(windows ^ step.astype(np.uint64)), first)
 
 
 def _marks(stretches: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -74,10 +72,13 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
                     for doc, row, text in zip(*(column.to_pylist() for column in batch.slice(low, 200).columns)):
                         words = split_words(text)
                         anchors = window_anchors(words, size)
-                        if len(anchors) and (estimate(counts.value, anchors) > 1).any():
-                            windows = window_hashes(words, size, seed=1)
-                            first, n, stretch = _stretches(anchors, windows)
-                            often = estimate(counts.value, anchors[first]) > 1
+                        if not len(anchors):
+                            continue
+                        first = np.r_[0, np.flatnonzero(anchors[1:] != anchors[:-1]) + 1]
+                        often = estimate(counts.value, anchors[first]) > 1
+                        if often.any():
+                            windows, n = window_hashes(words, size, seed=1), np.diff(np.r_[first, len(anchors)])
+                            stretch = _stretch_hashes(windows, first, n)
                             columns = rows_of(doc, anchors, windows, first[often], n[often], stretch[often])
                             out.append([*columns, np.full(len(columns[0]), doc), np.full(len(columns[0]), row)])
                     if out:
@@ -98,7 +99,17 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
     # the first documents of stretches that overlap others in part: their windows are compared one by one
     several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("low").alias("x"), F.max("low").alias("y")).where("kinds > 1 and x < y")
     unlike = kinds.join(several.select("anchor"), "anchor", "left_semi").select("stretch", "low")
-    marked = context.broadcast(count_hashes(unlike, lambda part: _marks(*(c.to_numpy() for c in part.columns)), np.uint8))
+
+    def marks_of(part: pa.RecordBatch) -> np.ndarray:
+        stretch, low = (column.to_numpy() for column in part.columns)
+        return np.r_[_marks(stretch, low), mix(low.view(np.uint64))]
+
+    # rows are two numbers each, so one sketch for each core is enough
+    marked = context.broadcast(count_hashes(unlike.coalesce(context.defaultParallelism), marks_of, np.uint8))
+
+    def marked_docs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(estimate(marked.value, mix(batch.column(0).to_numpy().view(np.uint64))) > 0))
 
     def single(doc: int, anchors: np.ndarray, windows: np.ndarray, first: np.ndarray, n: np.ndarray, stretch: np.ndarray) -> list[np.ndarray]:
         wanted = estimate(marked.value, _marks(stretch, np.full(len(stretch), doc))) > 0
@@ -106,7 +117,8 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
         places = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
         return [windows[places].view(np.int64), places]
 
-    windows = _stored(docs.mapInArrow(scan(pa.schema([("window", long), ("first", small), ("doc", long), ("row", long)]), single),
+    split = scan(pa.schema([("window", long), ("first", small), ("doc", long), ("row", long)]), single)
+    windows = _stored(docs.mapInArrow(lambda batches: split(marked_docs(batches)),
                                       "window long, first int, doc long, row long"), "windows")
     owners = windows.groupBy("window").agg(F.min("doc").alias("owner"), F.max("doc").alias("last")).where("owner < last")
     inside = windows.join(owners, "window").where("doc > owner").select("row", "first", F.lit(1).alias("n"))

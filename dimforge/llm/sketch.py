@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 ROWS = 2
 #: Bytes of a row, whatever the size of the corpus: four times as many counters if they are small.
 ROW_BYTES = 1 << 24
+#: Rows hashed at once.
+STEP = 500
 
 
 def _slots(hashes: np.ndarray, row: int, counters: int) -> np.ndarray:
@@ -39,8 +41,8 @@ def count_hashes(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray]
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((ROWS, counters), kind)
         for batch in batches:
-            for low in range(0, batch.num_rows, 200):
-                found = hashes(batch.slice(low, 200))
+            for low in range(0, batch.num_rows, STEP):
+                found = hashes(batch.slice(low, STEP))
                 for row in range(ROWS):
                     slots, times = np.unique(_slots(found, row, counters), return_counts=True)
                     counts[row][slots] = _added(counts[row][slots], np.minimum(times, np.iinfo(kind).max).astype(kind))
