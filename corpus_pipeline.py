@@ -3,7 +3,7 @@
 Each stage takes the documents that the one before it kept, with the columns of the
 ``documents`` table, and its result is written as Parquet before the next begins. A lost
 executor therefore repeats a part of one stage at most. The last stage returns the packed
-pieces.
+pieces with their token ids.
 """
 
 from __future__ import annotations

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import math
 import os
-import zlib
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from dimforge.llm.tokens import encoder
 from dimforge.session import new_table_path
 
-PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE = "doc_id long, piece int, start long, length long, piece_id long"
 
 
 def lower_bound(lengths: np.ndarray, capacity: int) -> int:
@@ -71,11 +71,14 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """Encode each document, append ``end_id`` and cut it into pieces of at most ``capacity`` ids.
 
-    Returns PIECE and ``row_hash``, which tells apart rows that share a doc_id. NULL texts
-    count as empty, so each row gives one piece at least.
+    Returns PIECE, ``row_hash``, which tells apart rows that share a doc_id, and ``ids``, the
+    piece's ids as little-endian unsigned 32-bit integers. ``piece_id`` is unique, also among
+    the pieces of repeated rows. NULL texts count as empty, so each row gives one piece at least.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = encoder(tokenizer)
+        from pyspark import TaskContext
+
+        codec, numbers = encoder(tokenizer), count(TaskContext.get().partitionId() << 40)
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 part = batch.slice(low, 500)
@@ -83,14 +86,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
                 for name, row, data in zip(part.column(0).to_pylist(), part.column(2).to_pylist(),
                                            codec.encode(part.column(1).to_pylist())):
                     ids = np.append(np.frombuffer(data, codec.dtype).astype("<u4"), np.uint32(end_id))
-                    rows += [(name, i // capacity, i, len(x := ids[i:i + capacity]), zlib.crc32(x), row)
+                    rows += [(name, i // capacity, i, len(x := ids[i:i + capacity]), next(numbers), row, x.tobytes())
                              for i in range(0, len(ids), capacity)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
 
-    kinds = [pa.int64(), pa.int32(), *[pa.int64()] * 4]
-    names = [field.split()[0] for field in PIECE.split(", ")] + ["row_hash"]
+    kinds = [pa.int64(), pa.int32(), *[pa.int64()] * 4, pa.binary()]
+    names = [field.split()[0] for field in PIECE.split(", ")] + ["row_hash", "ids"]
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text"))
-    return rows.mapInArrow(cut, PIECE + ", row_hash long")
+    return rows.mapInArrow(cut, PIECE + ", row_hash long, ids binary")
 
 
 def _filler(columns: list[str], capacity: int, turn: int, last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
@@ -136,14 +139,21 @@ def pack(pieces: DataFrame, capacity: int, group_rows: int = 50_000, rounds: int
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
-    """Tokenise documents and pack their pieces; full pieces are sequences of their own."""
+    """Tokenise documents and pack their pieces; full pieces are sequences of their own.
+
+    Each piece has its token ids in ``ids``, as little-endian unsigned 32-bit integers: the
+    pieces of one ``sequence_id``, joined by ``offset``, are a training sequence.
+    """
     path = new_table_path(docs.sparkSession, "pieces")
-    token_pieces(docs, tokenizer, capacity, end_id).write.parquet(path)
+    token_pieces(docs, tokenizer, capacity, end_id).write.option("compression", "zstd").parquet(path)
     pieces = docs.sparkSession.read.parquet(path)
-    return pack(pieces, capacity).drop("row_hash")
+    # only lengths go through the packing rounds
+    packed = pack(pieces.drop("ids"), capacity).drop("row_hash")
+    return packed.join(pieces.select("piece_id", "ids"), "piece_id").drop("piece_id")
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Every document's pieces with their places in sequences of at most 4096 tokens."""
+    """Every document's pieces with their places in sequences of at most 4096 tokens, and a checksum of their ids."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer)
+    packed = pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

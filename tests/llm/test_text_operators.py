@@ -4,6 +4,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -177,6 +178,18 @@ def test_packing_is_whole_and_tight(spark):
     assert got.sequence_id.nunique() <= 1.02 * packing.lower_bound(got.length.to_numpy(), 1000)
 
 
+def test_packed_pieces_hold_their_tokens(docs):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain, want = Tokenizer.from_file(path), Counter()
+    for row in docs.collect():
+        ids = [*plain.encode(row.text or "", add_special_tokens=False).ids, 1]
+        want.update((row.doc_id, i, tuple(ids[i:i + 100])) for i in range(0, len(ids), 100))
+    got = packing.pack_documents(docs, path, capacity=100).collect()
+    assert Counter((r.doc_id, r.start, tuple(np.frombuffer(r.ids, "<u4").tolist())) for r in got) == want
+
+
 def test_block_list_at_fetch_time(spark):
     entries = spark.createDataFrame([("bad.example", "spam", "2024-01-05", "add"), ("bad.example", "spam", "2024-02-01", "remove"),
                                      ("x.bad.example", "adult", "2024-01-20", "add"), (None, "spam", "2024-01-01", "add")],
