@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone", "login", "account")
-#: Words that announce an account or identity number.
+#: Words that announce an account or identity number, in any case.
 CUES = ("account", "acct", "iban", "passport", "ssn", "social security", "customer id", "member id")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -30,8 +30,11 @@ _DIGITS = re.compile(r"[0-9]+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: User and password in front of a host.
 _LOGIN = re.compile(r"[^\s/@:?#]{1,256}:[^\s/@?#]{1,256}@[A-Za-z0-9.-]{1,256}")
-#: What may stand between a cue and its number, and the number with at least six digits.
-_ACCOUNT = re.compile(r"(?:\s?(?:number|no\.?|nr\.?|#))?\s?[:=#]?\s?((?=(?:[A-Z -]{0,4}[0-9]){6})[A-Z]{0,2}[0-9](?:[ -]?[A-Z0-9]){5,33})\b")
+#: What may stand between a cue and its number, and the number with at least six digits. Few
+#: letters may part them, but for the bank code after the country and check digits of an IBAN.
+_ACCOUNT = re.compile(r"(?:\s?(?:(?i:number|no\.?|nr\.?)|#))?\s?[:=#]?\s?"
+                      r"((?=(?:[A-Z]{2}[0-9]{2}[ -]?[A-Z]{4}(?:[A-Z -]{0,4}[0-9]){4}|(?:[A-Z -]{0,4}[0-9]){6}))"
+                      r"[A-Z]{0,2}[0-9](?:[ -]?[A-Z0-9]){5,33})\b")
 
 
 @lru_cache(maxsize=1)
@@ -40,8 +43,7 @@ def _anchors() -> ahocorasick.Automaton:
     for mark in ("@", "+", "://", *"0123456789"):
         found.add_word(mark, (mark[-1] if mark == "://" else "0" if mark.isdigit() else mark, len(mark)))
     for cue in CUES:
-        for form in {cue, cue.upper(), cue.capitalize()}:
-            found.add_word(form, ("cue", len(form)))
+        found.add_word(cue, ("cue", len(cue)))
     found.make_automaton()
     return found
 
@@ -67,7 +69,8 @@ def personal_spans(text: str | None) -> list[tuple[int, int, str]]:
     text = text or ""
     out: list[tuple[int, int, str]] = []
     free = dict.fromkeys(KINDS, 0)  # where the next span of a kind may begin
-    for last, (mark, size) in _anchors().iter(text):
+    # the dotted capital I is the only letter that becomes longer in lower case
+    for last, (mark, size) in _anchors().iter(text.replace("İ", "i").lower()):
         if mark == "0":
             if last >= free["card"]:
                 run = _CARD.match(text, last)

@@ -129,6 +129,17 @@ def test_personal_data():
     assert personal_data.personal_spans(None) == [] and personal_data.mask(None, []) is None
 
 
+@pytest.mark.parametrize("text", [
+    # numbers made up for the test
+    "Social Security Number: <123-45-6789>", "Customer ID <12345678>", "Member ID: <AB123456>", "MEMBER Id #<12345678>",
+    "İ Account Number: <12345678>", "Passport No. <123456789>", "ACCOUNT NO <12345678>", "IBAN <GB29 NWBK 6016 1331 9268 19>",
+    "Iban: <RO49 AAAA 1B31 0075 9384 0000>.", "iban <DE89 3704 0044 0532 0130 00> is", "Account Notes 12 of 345678", "Subaccount 12345678"])
+def test_account_cues_in_any_spelling(text):
+    plain = text.replace("<", "").replace(">", "")
+    found = [plain[a:b] for a, b, kind in personal_data.personal_spans(plain) if kind == "account"]
+    assert found == re.findall("<(.*)>", text)
+
+
 def test_shards_move_only_into_the_new_one(spark):
     rows = spark.range(5000).withColumnRenamed("id", "doc_id")
     placed = shard_tree.assign_shards(shard_tree.assign_shards(rows, shard_tree.shard_layout(10)), shard_tree.shard_layout(11), name="_new")
