@@ -18,6 +18,10 @@ NAVIGATION = ("(?i)\\s[|»›>•·]\\s.*\\s[|»›>•·](\\s|$)|^\\s*(home|men
               "share|log ?in|sign ?up|search|skip to content)\\s*[»›>.!]*\\s*$")
 #: A doubled mark three times in a line: shouting or decoration.
 MARKS = "([!?*#$%&])\\1(.*?([!?*#$%&])\\3){2}"
+#: Each phrase, separator or run of a mark, in a line in lower case.
+FURNITURE = "|".join([*BOILERPLATE, "\\s[|»›>•·](?=\\s|$)", "([!?*#$%&])\\1+"])
+#: Up to so many words, one finding fails a line; a longer one needs a finding for every ``WORDS_EACH`` words.
+PARAGRAPH, WORDS_EACH = 50, 20
 #: A short line without any of these is a heading or a fragment.
 PUNCTUATION = "[.!?…。！？;:,]"
 #: Words from which a line needs no punctuation.
@@ -27,13 +31,18 @@ _PLACE_BITS = 27
 
 
 def line_passes(line: Column) -> Column:
-    """Whether a line with words is text: punctuated or long, no decoration, navigation or boilerplate."""
+    """Whether a line with words is text: punctuated or long, no decoration, navigation or boilerplate.
+
+    A long line may be a whole paragraph or document, so it fails only if these run all through it.
+    """
     lower = F.lower(line)
     furniture = F.lit(False)
     for phrase in BOILERPLATE:
         furniture = furniture | F.contains(lower, F.lit(phrase))
-    text = F.rlike(line, F.lit(PUNCTUATION)) | (F.size(F.split(F.trim(line), SPACE)) >= LONG_LINE)
-    return text & ~F.rlike(line, F.lit(NAVIGATION)) & ~F.rlike(line, F.lit(MARKS)) & ~furniture
+    n_words = F.size(F.split(F.trim(line), SPACE))
+    text = F.rlike(line, F.lit(PUNCTUATION)) | (n_words >= LONG_LINE)
+    clean = ~F.rlike(line, F.lit(NAVIGATION)) & ~F.rlike(line, F.lit(MARKS)) & ~furniture
+    return text & (clean | ((n_words > PARAGRAPH) & (F.regexp_count(lower, F.lit(FURNITURE)) * WORDS_EACH < n_words)))
 
 
 def _repeated(docs: DataFrame, words: str, out: str, size: int = 5) -> DataFrame:

@@ -117,6 +117,15 @@ def test_line_rules(docs):
     assert [r.text for r in line_rules.clean_documents(page).collect()] == [text.replace("Home | News | About | Contact\n", "")]
 
 
+def test_one_finding_fails_no_long_line(spark):
+    prose = [f"word{i}" + "." * (i % 9 == 8) for i in range(300)]
+    put = lambda *found: " ".join(x for i in range(3) for x in [*prose[100 * i:100 * i + 100], *found[i:i + 1]])
+    good = [put("Privacy Policy"), put("javascript"), put("|", "|"), put("so!!", "why??", "wow!!"), "Short line, with an end.\n" + put("terms of use")]
+    poor = [" | ".join(prose), "!! ".join(prose), " ".join(f"{w} all rights reserved" for w in prose), " ".join(prose[:30]) + " privacy policy"]
+    pages = spark.createDataFrame(list(enumerate(good + poor)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_rules.clean_documents(pages).collect()} == dict(enumerate(good))
+
+
 def test_personal_data():
     # names, numbers and passwords here are made up for the test
     text = "Ask ann.b@mail.example.org, a@b or 10.0.0.255 (not 1.2.3.999); card 4111 1111 1111 1111, +49 (30) 1234-5678. " \
