@@ -8,6 +8,7 @@ also stands in some item, and marks on the states tell which item windows end he
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -174,10 +175,43 @@ def is_contaminated(percent: int = 5) -> F.Column:
     return (hit_words() > 0) & (hit_words() * 100 >= F.col("_n_words") * percent)
 
 
-def decontaminate(docs: DataFrame, items: DataFrame, window: int = 13, percent: int = 5) -> DataFrame:
-    """Documents without those that test items cover too far; clean ones are left as they are."""
-    found = find_passages(docs, items, window)
-    return found.where(~is_contaminated(percent)).select(*docs.columns)
+def without_spans(text: str, spans: list[list[int]]) -> str:
+    """The text without the words in ascending [start, end) spans, what stands between them, and spaces after them."""
+    raw = text.encode("utf-8", "surrogatepass")
+    places = [m.span() for m in re.finditer(rb"[^ ]+", raw.translate(_FOLD))]
+    parts, done = [], 0
+    for start, end in spans:
+        parts.append(raw[done:places[start][0]])
+        done = places[end - 1][1]
+        while raw[done:done + 1] == b" ":
+            done += 1
+    return b"".join([*parts, raw[done:]]).decode("utf-8", "surrogatepass")
+
+
+def cut_passages(found: DataFrame, least: int, text_col: str = "text") -> DataFrame:
+    """Cut the ``_spans`` of at least ``least`` words out of the texts; ``n_chars`` follows, where there is one."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            new = {c: batch.column(c).to_pylist() for c in (text_col, "n_chars") if c in batch.schema.names}
+            for i, spans in enumerate(batch.column("_spans").to_pylist()):
+                if long := [s for s in spans or [] if s[1] - s[0] >= least]:
+                    new[text_col][i] = without_spans(new[text_col][i], long)
+                    if "n_chars" in new:
+                        new["n_chars"][i] = len(new[text_col][i])
+            yield pa.RecordBatch.from_arrays([pa.array(new[c], batch.schema.field(c).type) if c in new else batch.column(c)
+                                              for c in batch.schema.names], names=batch.schema.names)
+
+    return found.mapInArrow(cut, found.schema)
+
+
+def decontaminate(docs: DataFrame, items: DataFrame, window: int = 13, percent: int = 5, least: int = 13) -> DataFrame:
+    """Documents without passages of test items.
+
+    Documents that items cover by ``percent`` per cent or more go whole. The others lose each
+    covered span of ``least`` words or more; shorter ones, from short items, stay.
+    """
+    found = find_passages(docs, items, window).where(~is_contaminated(percent))
+    return cut_passages(found, least).select(*docs.columns)
 
 
 def item_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,6 +104,17 @@ def test_item_spans_match_all_windows(spark, docs):
             assert {i for a, b in row._spans for i in range(a, b)} == hit and set(row._items) == names and row._n_words == len(dw)
 
 
+def test_long_passages_are_cut_from_clean_documents(spark):
+    item, short = " ".join(f"item{i}" for i in range(20)), "only four words here"
+    rest = " ".join(f"é{i}" for i in range(600))
+    texts = {1: f"{rest}\n{item.upper().replace(' ', ', ')}. {rest} {short} end {item}", 2: f"{rest} {short}", 3: f"{item} and a few words", 4: None}
+    pages = spark.createDataFrame([(i, t, len(t or "")) for i, t in texts.items()], "doc_id long, text string, n_chars long")
+    items = spark.createDataFrame([(1, item), (2, short)], "item_id long, text string")
+    got = {r.doc_id: (r.text, r.n_chars) for r in decontaminate.decontaminate(pages, items).collect()}
+    left = f"{rest}\n. {rest} {short} end "
+    assert got == {1: (left, len(left)), 2: (texts[2], len(texts[2])), 4: (None, 0)}
+
+
 def test_line_rules(docs):
     for row in line_rules.judge_lines(docs).collect():
         w = words(row.text)
