@@ -23,14 +23,13 @@ class ChunkEncoder:
 
     Texts repeat their words, so each chunk's ids are remembered as bytes and joined. Plain
     words go straight to the file's merge model; all other chunks through the whole tokenizer.
-    Strings of special tokens are ordinary text.
+    A special token's string in a text gives that token, as in the library's own call.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         #: Byte-level files keep white space, so a chunk inside a text starts with its space.
         self.keeps_space = len(self._ids([" "])[0]) > 0

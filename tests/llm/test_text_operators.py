@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from dimforge.llm import (chats, decontaminate, line_rules, packing, personal_data, repeats, shard_tree, signature_tree,
                           token_store, url_lists)
@@ -172,13 +173,13 @@ def test_shards_move_only_into_the_new_one(spark):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_chunks_encode_like_whole_texts(name):
     codec, rnd = ChunkEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name)), random.Random(5)
-    parts = ["a", "B", "é", "\n", " ", "  ", "'s", "|", "42", ".", "\x1c", "́", "the", "İ", "<|endoftext|>", "日本", "\x00"]
+    parts = ["a", "B", "é", "\n", " ", "  ", "'s", "|", "42", ".", "\x1c", "́", "the", "İ", "<|endoftext|>", "<|startoftext|>", "日本", "\x00"]
     texts = ["".join(rnd.choices(parts, k=rnd.randrange(12))) for _ in range(3000)]
-    assert codec.encode(texts) == codec._ids(texts)
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    assert codec.encode(texts) == [np.array(plain.encode(t, add_special_tokens=False).ids, codec.dtype).tobytes() for t in texts]
 
 
 def test_token_store_round_trip(spark, docs, tmp_path):
-    from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_store.write_tokens(docs, str(tmp_path / "ids"), path, end_id=2)
