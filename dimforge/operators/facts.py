@@ -238,3 +238,25 @@ def array_length_audit(df: DataFrame, group, array: str, length_col: str = "arra
     """Histogram of array lengths per group; a sound month shows one length."""
     return (df.groupBy(*names(group), F.size(array).cast("int").alias(length_col))
             .agg(F.count("*").alias(count_col)))
+
+
+#: What a user can be on a day, by activity on it, on the day before and earlier.
+GROWTH_STATES = ["new", "retained", "resurrected", "churned", "stale"]
+
+
+def growth_state_step(prev: DataFrame | None, today: DataFrame, key, state_col: str = "state") -> DataFrame:
+    """The state of every key seen so far on one day, from the state of the day before and the day's active keys.
+
+    New: first active today. Retained: active today and the day before. Resurrected: active
+    today and earlier, but not the day before. Churned: active the day before only. Stale:
+    active earlier only.
+    """
+    keys = names(key)
+    active = today.select(*keys).distinct()
+    if prev is None:
+        return active.withColumn(state_col, F.lit("new"))
+    before = prev.select(*keys, F.col(state_col).isin("new", "retained", "resurrected").alias("_before"))
+    now, was = F.col("_now").isNotNull(), F.col("_before")
+    state = (F.when(was.isNull(), "new").when(now & was, "retained").when(now, "resurrected")
+             .when(was, "churned").otherwise("stale"))
+    return before.join(active.withColumn("_now", F.lit(True)), keys, "full").select(*keys, state.alias(state_col))

@@ -1,6 +1,6 @@
 """Property-graph tables (vertices and edges with JSON or map properties) and additivity.
 
-Graph tables are built and stored, never traversed. Edges between members of the
+``separation`` walks a graph of shared groups without making its edges. Edges between members of the
 same group (players of one game) come from a self-join on the group key after the
 facts are reduced to one row per (group, member); the join output is exactly the
 pairs the result lists, and adaptive execution splits an oversized group's partition.
@@ -97,10 +97,42 @@ def additivity_check(df: DataFrame, window: str, entity: str, dimension: str) ->
             .select(window, "distinct_users", "summed_users", "overcount", "is_additive"))
 
 
-def rollup_additive(preagg: DataFrame, to_dims: Sequence[str], sums: Sequence[str]) -> DataFrame:
+def rollup_additive(preagg: DataFrame, to_dims: Sequence[str], sums: Sequence[str],
+                    counts: Mapping[str, str] | None = None) -> DataFrame:
     """Coarser totals from pre-aggregates: each measure summed to ``to_dims``.
 
-    Correct for additive measures; for distinct counts the sum is an upper bound that
-    is exact only where ``additivity_check`` holds.
+    Sums are right for additive measures. Distinct counts do not add up, so ``counts`` maps
+    the name of each to a column of stored sketches (``hll_sketch_agg``), which are merged and
+    estimated: an entity seen in several parts counts once.
     """
-    return preagg.groupBy(*names(to_dims)).agg(*[F.sum(s).cast("bigint").alias(s) for s in sums])
+    merged = [F.hll_sketch_estimate(F.hll_union_agg(sketch)).alias(name) for name, sketch in (counts or {}).items()]
+    return preagg.groupBy(*names(to_dims)).agg(*[F.sum(s).cast("bigint").alias(s) for s in sums], *merged)
+
+
+def separation(memberships: DataFrame, member: str, group: str, start, target: str, steps_col: str = "degrees") -> DataFrame:
+    """How many shared groups lead from ``start`` to each member at least; NULL where none do.
+
+    A breadth-first search over (member, group) rows that never makes pairs of members. Each
+    step reads the last stored frontier, finds the groups of its members and stores the new
+    members of those groups, under ``target``. Members met again can only come from the last
+    two frontiers, so earlier ones are not read.
+    """
+    spark = memberships.sparkSession
+    memberships.where(F.col(member).isNotNull() & F.col(group).isNotNull()).select(member, group).distinct().write.parquet(f"{target}/links")
+    links = spark.read.parquet(f"{target}/links")
+    schema = links.select(member).schema
+
+    def stored(rows: DataFrame, step: int) -> DataFrame:
+        path = f"{target}/steps/{steps_col}={step}"
+        rows.write.parquet(path)
+        return spark.read.schema(schema).parquet(path)
+
+    step = 0
+    last = frontier = stored(links.where(F.col(member) == F.lit(start)).select(member).distinct(), 0)
+    while not frontier.isEmpty():
+        step += 1
+        groups = links.join(frontier, member, "left_semi").select(group).distinct()
+        met = links.join(groups, group, "left_semi").select(member).distinct()
+        last, frontier = frontier, stored(met.join(frontier.union(last), member, "left_anti"), step)
+    reached = spark.read.schema(f"`{member}` {dict(links.dtypes)[member]}, `{steps_col}` int").parquet(f"{target}/steps")
+    return memberships.select(member).distinct().join(reached, member, "left")

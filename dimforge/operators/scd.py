@@ -10,6 +10,7 @@ value, or both side by side.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -274,3 +275,25 @@ def periodic_snapshot(changes: DataFrame, key, period: str, col: str, end: int,
     j = spine.join(per_period, [*keys, period], "left")
     w = Window.partitionBy(*keys).orderBy(period).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return j.select(*keys, period, F.last("_v", ignorenulls=True).over(w).alias(col), observed_col)
+
+
+def calendar_snapshot(changes: DataFrame, key, date_col: str, sums: Sequence[str], end: _dt.date, grain: str = "month",
+                      last_col: str = "last_date", seen_col: str = "seen") -> DataFrame:
+    """Running totals of each key as they stood at every day, month or year end (``grain``).
+
+    Periods run from the key's first to that of ``end``; ``period_end`` is the last calendar day
+    of each. Totals are carried through periods without rows, where ``seen_col`` is false.
+    ``last_col`` is the latest date so far. Rows are summed to one per key and period before
+    they are ordered, and the periods between them are filled in without a join.
+    """
+    keys, one = names(key), F.expr(f"interval 1 {grain}")
+    period = lambda c: F.date_trunc(grain, c).cast("date")
+    per_period = changes.where(F.col(date_col).isNotNull()).groupBy(*keys, period(F.col(date_col)).alias("_start")).agg(
+        *[F.sum(s).alias(s) for s in sums], F.max(date_col).alias(last_col))
+    ordered = Window.partitionBy(*keys).orderBy("_start")
+    to_date = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.coalesce((F.lead("_start").over(ordered) - one).cast("date"), period(F.lit(end)))
+    totals = per_period.select(*keys, *[F.sum(s).over(to_date).alias(s) for s in sums], last_col, "_start", until.alias("_until"))
+    filled = totals.withColumn("_period", F.explode(F.sequence("_start", "_until", one)))
+    return filled.select(*keys, F.date_sub((F.col("_period") + one).cast("date"), 1).alias("period_end"), *sums, last_col,
+                         (F.col("_period") == F.col("_start")).alias(seen_col))

@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimforge.operators import enrich as en
-from dimforge.plans._common import table
+from dimforge.operators import scd
+from dimforge.plans._common import max_of, table
 from dimforge.session import new_table_path
 from dimforge.sources import writers as w
+from dimforge.sources.readers import table_path
 
 BUCKETS = 16
 FACTS = ["matches", "match_details", "medals_matches_players"]
@@ -53,9 +55,9 @@ def write_match_buckets(spark: SparkSession, data_dir: str, rewrite: bool = True
     Names are derived from the source files, their sizes and times; with ``rewrite=False``
     tables of the same files in the session catalog are reused instead of written again.
     """
-    files = [table(spark, data_dir, t).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-             for t in FACTS]
-    seen = files[0].union(files[1]).union(files[2]).distinct().agg(F.bit_xor(F.xxhash64("*"))).first()[0] or 0
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(data_dir, t) for t in FACTS]).select("path", "length", "modificationTime"))  # contents are not read
+    seen = files.agg(F.bit_xor(F.xxhash64("*"))).first()[0] or 0
     tag = f"{seen & (1 << 64) - 1:016x}"
     names = {t: f"{t}_bucketed_{buckets}_{tag}" for t in FACTS}
     if not rewrite and all(spark.catalog.tableExists(n) for n in names.values()):
@@ -286,3 +288,68 @@ WITH l AS (SELECT player_gamertag, count(DISTINCT match_id) AS matches,
 m AS (SELECT player_gamertag, CAST(sum(count) AS BIGINT) AS medals FROM medals_matches_players GROUP BY 1)
 SELECT l.*, coalesce(m.medals, 0) AS medals FROM l LEFT JOIN m USING (player_gamertag)
 """
+
+
+# ---------------------------------------------------------------- match days and standings
+
+MATCH_DAY = "match_day date, player_gamertag string, matches long, wins long, kills long, deaths long, assists long"
+#: Spark filters the match lines by the day's match ids while it reads them, whatever the tables' sizes.
+ID_FILTER = {"spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+             "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
+
+
+def match_day_results(details: DataFrame, matches: DataFrame, day: _dt.date | None = None) -> DataFrame:
+    """Each player's results per completion day, from tables bucketed on match_id; with ``day`` only that day's."""
+    done = matches.where(F.col("completion_day").isNotNull() if day is None else F.col("completion_day") == F.lit(day))
+    total = lambda c: F.coalesce(F.sum(f"player_total_{c}"), F.lit(0)).alias(c)
+    return bucketed_join(details, done.select("match_id", "completion_day"), "match_id").groupBy(
+        F.col("completion_day").alias("match_day"), "player_gamertag").agg(
+        F.count("*").alias("matches"), F.count_if(F.col("did_win") == 1).alias("wins"), *map(total, ("kills", "deaths", "assists")))
+
+
+def player_match_days_load(spark: SparkSession, data_dir: str, day: _dt.date | None = None, target: str | None = None) -> DataFrame:
+    """Load each player's match results by completion day into a table partitioned by that day.
+
+    With ``day`` only that day's matches are read and only its partition of ``target`` (a new
+    table by default) is replaced, also by nothing where no match was completed.
+    """
+    names = write_match_buckets(spark, data_dir, rewrite=False)
+    target = target or new_table_path(spark, "player_match_days")
+    with session_settings(spark, BUCKET_SETTINGS | ID_FILTER):
+        results = match_day_results(spark.table(names["match_details"]), spark.table(names["matches"]), day)
+        if day is None:
+            w.overwrite_partitions(results, target, ["match_day"])
+        else:
+            w.overwrite_period(results, target, "match_day", day)
+    columns = [field.split()[0] for field in MATCH_DAY.split(", ")]
+    stored = spark.read.schema(MATCH_DAY).parquet(target)
+    return (stored if day is None else stored.where(F.col("match_day") == F.lit(day))).select(*columns)
+
+
+def player_period_end_standings(spark: SparkSession, data_dir: str, grain: str = "month") -> DataFrame:
+    """Each player's match record as it stood at every ``grain`` end (day, month or year), carried through idle ones."""
+    matches = table(spark, data_dir, "matches").where("completion_date is not null")
+    lines = table(spark, data_dir, "match_details").join(matches.select("match_id", "completion_date"), "match_id").select(
+        "player_gamertag", F.to_date("completion_date").alias("day"), F.lit(1).alias("matches_to_date"),
+        (F.col("did_win") == 1).cast("int").alias("wins_to_date"), F.col("player_total_kills").alias("kills_to_date"))
+    sums = ["matches_to_date", "wins_to_date", "kills_to_date"]
+    end = max_of(matches.select(F.to_date("completion_date").alias("day")), "day")
+    return scd.calendar_snapshot(lines.fillna(0, sums), "player_gamertag", "day", sums, end, grain, "last_match_date", "played")
+
+
+PLAYER_MATCH_DAYS_LOAD_SQL = """
+SELECT CAST(m.completion_date AS DATE) AS match_day, player_gamertag, count(*) AS matches, count(*) FILTER (did_win = 1) AS wins,
+       CAST(coalesce(sum(player_total_kills), 0) AS BIGINT) AS kills, CAST(coalesce(sum(player_total_deaths), 0) AS BIGINT) AS deaths,
+       CAST(coalesce(sum(player_total_assists), 0) AS BIGINT) AS assists
+FROM match_details JOIN matches m USING (match_id) WHERE m.completion_date IS NOT NULL GROUP BY 1, 2
+"""
+
+PLAYER_PERIOD_END_STANDINGS_SQL = """
+WITH l AS (SELECT player_gamertag, CAST(completion_date AS DATE) AS day, did_win, player_total_kills AS kills
+           FROM match_details JOIN matches USING (match_id) WHERE completion_date IS NOT NULL),
+g AS (SELECT player_gamertag, CAST(unnest(generate_series(date_trunc('month', min(day)),
+        (SELECT max(completion_date) FROM matches), INTERVAL 1 MONTH)) AS DATE) AS start FROM l GROUP BY 1)
+SELECT player_gamertag, last_day(start) AS period_end, count(*) AS matches_to_date, count(*) FILTER (did_win = 1) AS wins_to_date,
+       CAST(coalesce(sum(kills), 0) AS BIGINT) AS kills_to_date, max(day) AS last_match_date, max(day) >= start AS played
+FROM g JOIN l USING (player_gamertag) WHERE day <= last_day(start) GROUP BY player_gamertag, start
+"""

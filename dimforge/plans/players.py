@@ -19,6 +19,7 @@ from dimforge.operators.facts import dedup_by_key
 from dimforge.plans._common import max_of, table
 from dimforge.session import new_table_path
 from dimforge.sources import writers as w
+from dimforge.sources.readers import read_period
 
 KEY = ["player_name", "season"]
 STATS = ["gp", "pts", "reb", "ast"]
@@ -205,22 +206,25 @@ def players_scd_snapshot(spark: SparkSession, data_dir: str, as_of: int | None =
     return w.read_partition(spark, path, "current_season", as_of).select(*SCD_COLUMNS)
 
 
-def advance_players_scd(spark: SparkSession, rows: DataFrame, target: str, season: int, end: int) -> None:
-    """Write the history of ``season`` from the stored history of ``season - 1`` and the
-    dense snapshot of ``season``; a rerun replaces that partition only."""
-    prev = w.read_partition(spark, target, "current_season", season - 1)
-    cur = tier_snapshots(rows, end).where(F.col("season") == season)
+def advance_players_scd(snapshots: DataFrame, target: str, season: int) -> None:
+    """Write the history of ``season`` from the stored history of ``season - 1`` and that
+    season's partition of the stored snapshots; a rerun replaces that history partition only."""
+    prev = w.read_partition(snapshots.sparkSession, target, "current_season", season - 1)
+    cur = read_period(snapshots, "current_season", season)
     nxt = scd.scd2_increment(prev, cur, "player_name", ["scoring_class", "is_active"], season,
                              "start_season", "end_season", "current_season")
     w.overwrite_period(nxt.select(*SCD_COLUMNS), target, "current_season", season)
 
 
 def players_scd_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advance the stored tier/activity history from season END - 1 to END."""
-    _, rows, end = _load(spark, data_dir)
+    """Advance the stored tier/activity history from season END - 1 to END, reading only the stored snapshot of END."""
+    snapshots = players_cumulative_backfill(spark, data_dir)
+    end = max_of(snapshots, "current_season")
     target = new_table_path(spark, "players_scd")
-    w.overwrite_period(scd_snapshot_frame(rows, end, end - 1), target, "current_season", end - 1)
-    advance_players_scd(spark, rows, target, end, end)
+    before = scd.scd2_snapshot(snapshots.withColumnRenamed("current_season", "season"), "player_name", "season", ["scoring_class", "is_active"],
+                               end - 1, "start_season", "end_season", "current_season")
+    w.overwrite_period(before.select(*SCD_COLUMNS), target, "current_season", end - 1)
+    advance_players_scd(snapshots, target, end)
     return w.read_partition(spark, target, "current_season", end).select(*SCD_COLUMNS)
 
 
@@ -263,25 +267,6 @@ def player_periodic_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         "player_name", "season", F.col("weight").cast("int"), "observed")
 
 
-def player_seasons_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge a corrected batch of END-season rows into the stored season table.
-
-    The batch raises pts of every END row by 1 and adds each END row again under the
-    name suffixed ' (II)'. Only touched season partitions are rewritten; rerunning the
-    same batch changes nothing.
-    """
-    _, rows, end = _load(spark, data_dir)
-    cols = [*KEY, *STATS]
-    target = new_table_path(spark, "player_seasons_stored")
-    w.overwrite_table(rows.select(*cols), target, ["season"])
-    last = rows.where(F.col("season") == end).select(*cols)
-    batch = (last.withColumn("pts", F.col("pts") + F.lit(1.0).cast("float"))
-             .unionByName(last.withColumn("player_name", F.concat("player_name", F.lit(" (II)")))))
-    w.upsert_partitions(spark, target, batch, KEY, "season", new_table_path(spark, "upsert_staging"))
-    return w.read_written(spark, target, cols).select(
-        "player_name", F.col("season").cast("int"), *STATS)
-
-
 def player_seasons_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared-key audit of the raw sports tables."""
     keys = {"player_seasons": KEY, "games": ["game_id"],
@@ -559,12 +544,3 @@ FROM runs GROUP BY player_name, run, scoring_class, is_active
 
 PLAYERS_SCD_SNAPSHOT_SQL = _DENSE_TIERS_SQL.replace("{lag}", "0")
 PLAYERS_SCD_INCREMENTAL_SQL = _DENSE_TIERS_SQL.replace("{lag}", "0")
-
-PLAYER_SEASONS_UPSERT_SQL = _SEASON_ROWS_SQL + """,
-e AS (SELECT max(season) AS end_season FROM player_seasons),
-base AS (SELECT player_name, season, gp, pts, reb, ast FROM seasons)
-SELECT player_name, season, gp, CASE WHEN season = (SELECT end_season FROM e) THEN pts + 1 ELSE pts END AS pts,
-       reb, ast FROM base
-UNION ALL
-SELECT player_name || ' (II)', season, gp, pts, reb, ast FROM base WHERE season = (SELECT end_season FROM e)
-"""

@@ -6,6 +6,7 @@ lazy so that Catalyst pushes filters and column selections into the scan.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +29,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              infer: bool = False) -> DataFrame:
-    """CSV with a header row: declared types, inferred types, or all strings."""
-    reader = spark.read.option("header", "true")
+    """CSV with a header row: declared types, inferred types, or all strings.
+
+    An empty field is NULL and a quoted empty one is empty text; a doubled quote stands for
+    one, and quoted line breaks, backslashes and outer spaces stay.
+    """
+    empty = uuid.uuid4().hex  # Spark would read both kinds of empty field as NULL
+    reader = (spark.read.option("header", "true").option("multiLine", "true").option("lineSep", "\n").option("escape", '"')
+              .option("emptyValue", empty).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"))
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.select(*[F.when(F.col(f"`{c}`") == empty, "").otherwise(F.col(f"`{c}`")).alias(c) if kind == "string" else F.col(f"`{c}`")
+                       for c, kind in df.dtypes])
 
 
 def read_period(df: DataFrame, period_col: str, start, end=None) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dimforge.operators.facts import dedup_by_key
+
 
 def partition_value(value) -> str:
     """Text of a partition value as it appears in a folder name."""
@@ -161,9 +163,11 @@ def upsert_partitions(spark: SparkSession, target: str, updates: DataFrame, key:
     """Insert new keys and replace the rows of existing keys, rewriting only touched periods.
 
     The touched partitions are merged into a staging copy first and then swapped in,
-    because a partition cannot be overwritten while it is being read.
+    because a partition cannot be overwritten while it is being read. A key that is more than
+    once in ``updates`` takes its greatest row.
     """
     cols = updates.columns
+    updates = dedup_by_key(updates, key, drop_null_keys=False).select(*cols)
     touched = [r[0] for r in updates.select(period_col).distinct().collect()]
     current = spark.read.parquet(target).where(F.col(period_col).isin(touched)).select(*cols)
     kept = current.join(updates.select(*key), list(key), "left_anti")
@@ -204,6 +208,60 @@ def write_sorted(df: DataFrame, path: str, by: Sequence[str], num_files: int | N
     writer.parquet(path)
 
 
+def write_interleaved(df: DataFrame, path: str, by: Sequence[str], num_files: int, bits: int = 4) -> None:
+    """Store rows so that a lookup by any one of ``by`` can skip most files.
+
+    Each column's values are cut into 2**bits ranges of about equal rows, and the bits of the
+    range numbers are interleaved (a Z-order curve), so that each file covers a narrow range of
+    every column. A value that fills many rows takes a stretch of the curve that the other
+    columns divide further. Rows with equal keys are split over files by a hash.
+    """
+    cuts = [k / (1 << bits) for k in range(1, 1 << bits)]
+    order = [F.col(c).cast("date").cast("timestamp").cast("long") if kind == "date" else F.col(c) for c, kind in df.select(*by).dtypes]
+    found = df.agg(*[F.percentile_approx(c, cuts).alias(str(i)) for i, c in enumerate(order)]).first()
+    curve = F.lit(0).cast("long")
+    for i, value in enumerate(order):
+        place = sum([F.coalesce((value >= cut).cast("long"), F.lit(0)) for cut in found[i] or []], F.lit(0).cast("long"))
+        for bit in range(bits):
+            curve = curve.bitwiseOR(F.shiftleft(F.shiftright(place, bit).bitwiseAND(1), bit * len(by) + i))
+    spread = F.xxhash64(*[name for name, kind in df.dtypes if "map<" not in kind])
+    df.repartitionByRange(num_files, curve, spread).sortWithinPartitions(*by).write.mode("overwrite").parquet(path)
+
+
+def lookup_shares(spark: SparkSession, path: str, by: Sequence[str], layout: str) -> DataFrame:
+    """For each column of ``by``: the share of data files whose value range holds a looked-up value, averaged over its values."""
+    rows = spark.read.parquet(path)
+    bounds = [f(c).alias(f"{name}_{i}") for i, c in enumerate(by) for name, f in (("low", F.min), ("high", F.max))]
+    files = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("rows"), *bounds)
+    # one row for each file, as in the files' own footers
+    ranges = files.agg(F.sum("rows").alias("rows"), F.count("*").alias("num_files"), *[
+        F.collect_list(F.struct(F.col(f"low_{i}").alias("low"), F.col(f"high_{i}").alias("high"))).alias(f"ranges_{i}") for i in range(len(by))])
+    reports = []
+    for i, c in enumerate(by):
+        values = rows.where(F.col(c).isNotNull()).select(F.col(c).alias("value")).distinct()
+        read = F.size(F.filter(f"ranges_{i}", lambda r: (r.low <= F.col("value")) & (F.col("value") <= r.high)))
+        share = values.join(F.broadcast(ranges.select(f"ranges_{i}", "num_files"))).agg(
+            F.count("*").alias("distinct_values"), F.avg(read / F.col("num_files")).alias("read_share"))
+        reports.append(ranges.join(share).select(
+            F.lit(layout).alias("layout"), F.lit(c).alias("lookup_column"), F.coalesce("rows", F.lit(0)).alias("rows"),
+            "distinct_values", "num_files", "read_share"))
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write CSV files with a header row from which ``readers.read_csv`` gives back every value exactly.
+
+    NULL is an empty field and empty text a quoted one; a quote is doubled, and backslashes,
+    outer spaces and line breaks stand as they are. Times keep their microseconds.
+    """
+    (df.write.mode("overwrite").option("header", "true").option("escape", '"').option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").option("lineSep", "\n")
+     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
+
+
 def table_file_stats(spark: SparkSession, path: str, table_name: str) -> DataFrame:
     """Number and total bytes of the Parquet data files under ``path``.
 

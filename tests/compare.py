@@ -11,7 +11,7 @@ import os
 import duckdb
 
 TABLES = ["player_seasons", "player_links", "actor_films", "games", "game_details", "teams", "web_events",
-          "devices", "matches", "match_details", "medals_matches_players", "medals", "maps"]
+          "devices", "matches", "match_details", "medals_matches_players", "medals", "maps", "web_loads"]
 
 
 def data_root() -> str:
