@@ -13,15 +13,13 @@ SPACE = "[ \\x09-\\x0D]+"
 #: Phrases of page furniture, in lower case.
 BOILERPLATE = ("javascript", "cookie policy", "use of cookies", "uses cookies", "privacy policy", "terms of use",
                "terms of service", "all rights reserved", "subscribe to our newsletter", "lorem ipsum")
-#: Two or more menu separators, or a whole line that only leads elsewhere on a site.
-NAVIGATION = ("(?i)\\s[|»›>•·]\\s.*\\s[|»›>•·](\\s|$)|^\\s*(home|menu|next|previous|back|back to top|read more|click here|"
+#: A whole line that only leads elsewhere on a site.
+NAVIGATION = ("^\\s*(home|menu|next|previous|back|back to top|read more|click here|"
               "share|log ?in|sign ?up|search|skip to content)\\s*[»›>.!]*\\s*$")
-#: A doubled mark three times in a line: shouting or decoration.
-MARKS = "([!?*#$%&])\\1(.*?([!?*#$%&])\\3){2}"
-#: Each phrase, separator or run of a mark, in a line in lower case.
-FURNITURE = "|".join([*BOILERPLATE, "\\s[|»›>•·](?=\\s|$)", "([!?*#$%&])\\1+"])
-#: Up to so many words, one finding fails a line; a longer one needs a finding for every ``WORDS_EACH`` words.
-PARAGRAPH, WORDS_EACH = 50, 20
+#: Menu separators between words, of which two make a finding, and doubled marks (shouting, decoration), of which three do.
+SEPARATOR, DOUBLED = "\\s[|»›>•·](?=\\s|$)", "([!?*#$%&])\\1+"
+#: A line fails if it has a finding for every so many words, or for fewer.
+WORDS_EACH = 50
 #: A short line without any of these is a heading or a fragment.
 PUNCTUATION = "[.!?…。！？;:,]"
 #: Words from which a line needs no punctuation.
@@ -31,18 +29,16 @@ _PLACE_BITS = 27
 
 
 def line_passes(line: Column) -> Column:
-    """Whether a line with words is text: punctuated or long, no decoration, navigation or boilerplate.
+    """Whether a line with words is text: punctuated or long, and not full of decoration, navigation or boilerplate.
 
-    A long line may be a whole paragraph or document, so it fails only if these run all through it.
+    Findings are weighed against the line's words, so one phrase fails a short line, but not a
+    paragraph that mentions it.
     """
     lower = F.lower(line)
-    furniture = F.lit(False)
-    for phrase in BOILERPLATE:
-        furniture = furniture | F.contains(lower, F.lit(phrase))
+    count = lambda pattern: F.regexp_count(lower, F.lit(pattern))
+    findings = count("|".join(BOILERPLATE)) + count(NAVIGATION) + F.floor(count(SEPARATOR) / 2) + F.floor(count(DOUBLED) / 3)
     n_words = F.size(F.split(F.trim(line), SPACE))
-    text = F.rlike(line, F.lit(PUNCTUATION)) | (n_words >= LONG_LINE)
-    clean = ~F.rlike(line, F.lit(NAVIGATION)) & ~F.rlike(line, F.lit(MARKS)) & ~furniture
-    return text & (clean | ((n_words > PARAGRAPH) & (F.regexp_count(lower, F.lit(FURNITURE)) * WORDS_EACH < n_words)))
+    return (F.rlike(line, F.lit(PUNCTUATION)) | (n_words >= LONG_LINE)) & (findings * WORDS_EACH < n_words)
 
 
 def _repeated(docs: DataFrame, words: str, out: str, size: int = 5) -> DataFrame:
@@ -50,7 +46,7 @@ def _repeated(docs: DataFrame, words: str, out: str, size: int = 5) -> DataFrame
 
     Windows are compared by 64-bit hashes. Hashes cut to make room for a position find the
     repeats by one sort; if cutting joined two different windows, which the count of full
-    hashes tells, the full hashes are searched instead.
+    hashes tells, full hashes are sorted together with their positions instead.
     """
     mask = (1 << _PLACE_BITS) - 1
     docs = docs.withColumn("_w", F.transform(words, lambda w: F.xxhash64(w)))
@@ -67,12 +63,14 @@ def _repeated(docs: DataFrame, words: str, out: str, size: int = 5) -> DataFrame
     docs = docs.withColumns({"_s": F.sort_array("_h"), "_p": F.sort_array(F.transform(
         "_h", lambda h, i: h.bitwiseAND(F.lit(~mask)).bitwiseOR(i.cast("long"))))})
     docs = docs.withColumns({"_s": twins("_s", lambda x: x), "_p": twins("_p", lambda x: F.shiftright(x, _PLACE_BITS))})
-    docs = docs.withColumn("_p", F.when(F.size("_p") == F.size("_s"), F.sort_array(F.transform("_p", lambda p: p.bitwiseAND(F.lit(mask)))))
-                           .when(F.size("_p") > 0, F.filter(F.transform("_h", lambda h, i: F.when(F.array_contains("_s", h), i.cast("long"))),
-                                                            lambda p: p.isNotNull())))
+    docs = docs.withColumn("_q", F.when(F.size("_p") > F.size("_s"), F.sort_array(
+        F.transform("_h", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
+    places = F.when(F.col("_q").isNull(), F.transform("_p", lambda p: p.bitwiseAND(F.lit(mask)))).otherwise(
+        F.transform(twins("_q", lambda x: x.h), lambda x: x.i.cast("long")))
+    docs = docs.withColumn("_p", F.sort_array(places))
     covered = F.aggregate(F.transform("_p", lambda p, i: F.least(F.lit(size), F.coalesce(F.get("_p", i + 1) - p, F.lit(size)))),
                           F.lit(0).cast("long"), lambda n, x: n + x)
-    return docs.withColumn(out, F.coalesce(covered, F.lit(0).cast("long"))).drop("_w", "_h", "_s", "_p")
+    return docs.withColumn(out, F.coalesce(covered, F.lit(0).cast("long"))).drop("_w", "_h", "_s", "_p", "_q")
 
 
 def judge_lines(docs: DataFrame, text_col: str = "text", least_words: int = 10, most_repeated: int = 20,

@@ -1,10 +1,9 @@
 """Place documents in shards by weighted hash draws in a tree of regions, racks and shards.
 
-Each shard draws an exponential waiting time from the document's id, divided by its weight.
-A rack's draw is the least of its shards' draws, and a region's the least of its racks'. Such
-a least value is itself a draw with the summed weight, so following the least draw down from
-the root takes every branch in proportion to its weight. A changed weight alters only the
-draws of that shard and of the branches above it, so documents move only into or out of it.
+Each document goes down from the root: at every level, each branch draws an exponential
+waiting time from the document's id, divided by the branch's summed weight, and the least draw
+wins. So branches get documents in proportion to their weights, and a changed weight alters the
+draws of that shard and of the branches above it only: documents move into or out of these.
 """
 
 from __future__ import annotations
@@ -19,38 +18,54 @@ Tree = dict[str, dict[str, dict[int, float]]]
 
 
 def shard_layout(shards: int, per_rack: int = 4, racks: int = 2) -> Tree:
-    """``shards`` equal shards: ``per_rack`` in each rack, ``racks`` racks in each region."""
+    """``shards`` equal shards: ``per_rack`` in each rack, ``racks`` racks in each region.
+
+    Shards that do not fill a region have one each, so that a further shard takes documents
+    only into itself, as long as it does not complete a region.
+    """
     tree: Tree = {}
+    full = shards // (per_rack * racks) * per_rack * racks
     for shard in range(shards):
         rack = shard // per_rack
-        tree.setdefault(f"region{rack // racks}", {}).setdefault(f"rack{rack}", {})[shard] = 1.0
+        place = (f"region{rack // racks}", f"rack{rack}") if shard < full else (f"single{shard}", "rack")
+        tree.setdefault(place[0], {}).setdefault(place[1], {})[shard] = 1.0
     return tree
 
 
-def _draw(key: Column, shard: int, weight: float) -> Column:
-    """Exponential waiting time of one shard for one key; the same whatever else is in the tree."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(f"shard {shard}")), 11) + 0.5) / float(1 << 53)
-    return -F.log(uniform) / weight
+def _least_draw(key: Column, above: str, branches: dict[str, float] | dict[int, float]) -> Column:
+    """The branch of ``above`` with the least draw; a branch's draws are the same whatever else is in the tree."""
+    def draw(branch: str | int, weight: float) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(f"{above}/{branch}")), 11) + 0.5) / float(1 << 53)
+        return F.struct((-F.log(uniform) / weight).alias("draw"), F.lit(branch).alias("branch"))
+
+    draws = [draw(branch, weight) for branch, weight in branches.items()]
+    return (F.least(*draws) if len(draws) > 1 else draws[0])["branch"]
 
 
-def _first(nodes: list[Column]) -> Column:
-    """The node whose ``draw``, the first field, is least."""
-    return F.least(*nodes) if len(nodes) > 1 else nodes[0]
+def _below(chosen: Column, options: dict[str, Column]) -> Column:
+    """The option of the ``chosen`` branch; only that one is computed."""
+    case = F
+    for branch, option in options.items():
+        case = case.when(chosen == branch, option)
+    return case
 
 
 def assign_shards(docs: DataFrame, tree: Tree, key: str = "doc_id", name: str = "_place") -> DataFrame:
-    """Add ``name``: a struct of ``draw``, ``shard``, ``rack`` and ``region`` for each row.
+    """Add ``name``: a struct of ``region``, ``rack`` and ``shard`` for each row.
 
     Only the key decides, so repeated rows go together, and rows with a NULL key all go to one
-    shard. Weights must be positive. ``docs`` must not have a column called ``name``.
+    shard. Weights must be positive. A column already called ``name`` is replaced.
     """
-    regions = []
-    for region, racks in tree.items():
-        best = [_first([F.struct(_draw(F.col(key), shard, weight).alias("draw"), F.lit(shard).alias("shard"),
-                                 F.lit(rack).alias("rack"), F.lit(region).alias("region"))
-                        for shard, weight in shards.items()]) for rack, shards in racks.items()]
-        regions.append(_first(best))
-    return docs.withColumn(name, _first(regions))
+    key, place = F.col(f"`{key}`"), F.col(name)
+    weight = {region: {rack: sum(shards.values()) for rack, shards in racks.items()} for region, racks in tree.items()}
+    docs = docs.withColumn(name, F.struct(key.alias("key"), _least_draw(
+        key, "", {region: sum(racks.values()) for region, racks in weight.items()}).alias("region")))
+    docs = docs.withColumn(name, place.withField("rack", _below(place.region, {
+        region: _least_draw(place.key, region, racks) for region, racks in weight.items()})))
+    docs = docs.withColumn(name, place.withField("shard", _below(place.region, {
+        region: _below(place.rack, {rack: _least_draw(place.key, f"{region}/{rack}", shards) for rack, shards in racks.items()})
+        for region, racks in tree.items()})))
+    return docs.withColumn(name, place.dropFields("key"))
 
 
 def number_slots(rows: DataFrame, group: str, order: list[str], slot: str = "slot", part_rows: int = 20_000) -> DataFrame:

@@ -129,6 +129,13 @@ def test_line_rules(docs):
     assert [r.text for r in line_rules.clean_documents(page).collect()] == [text.replace("Home | News | About | Contact\n", "")]
 
 
+def test_repeats_are_found_when_cut_hashes_collide(docs, monkeypatch):
+    counts = lambda: {r[0]: r[1] for r in line_rules.judge_lines(docs.where("doc_id is not null")).select("doc_id", "_n_repeat_words").collect()}
+    want = counts()
+    monkeypatch.setattr(line_rules, "_PLACE_BITS", 60)  # leaves four bits of each hash
+    assert counts() == want and max(want.values()) > 0
+
+
 def test_one_finding_fails_no_long_line(spark):
     prose = [f"word{i}" + "." * (i % 9 == 8) for i in range(300)]
     put = lambda *found: " ".join(x for i in range(3) for x in [*prose[100 * i:100 * i + 100], *found[i:i + 1]])
@@ -166,6 +173,15 @@ def test_shards_move_only_into_the_new_one(spark):
     placed = shard_tree.assign_shards(shard_tree.assign_shards(rows, shard_tree.shard_layout(10)), shard_tree.shard_layout(11), name="_new")
     moved = placed.where("_new.shard <> _place.shard")
     assert {r[0] for r in moved.select("_new.shard").distinct().collect()} == {10} and 300 < moved.count() < 620
+    # a heavier rack draws documents into itself and its region, and moves none between other racks
+    tree = shard_tree.shard_layout(16)
+    tree["region1"]["rack2"] = dict.fromkeys(range(8, 12), 2.0)
+    grown = shard_tree.assign_shards(shard_tree.assign_shards(rows, shard_tree.shard_layout(16)), tree, name="_new")
+    moves = {(r.a, r.b) for r in grown.where("_new.rack <> _place.rack").selectExpr("_place.rack a", "_new.rack b").distinct().collect()}
+    assert moves and all("rack2" == b or (a, b) in {("rack0", "rack3"), ("rack1", "rack3")} for a, b in moves)
+    counts = {r[0]: r[1] for r in grown.groupBy("_new.rack").count().collect()}
+    assert 1.7 < counts["rack2"] / counts["rack3"] < 2.3
+    assert shard_tree.assign_shards(rows.where("doc_id < 0"), tree).collect() == []
     slots = shard_tree.number_slots(placed.select("doc_id", "_place.shard"), "shard", ["doc_id"], part_rows=400).toPandas()
     assert all(sorted(g.slot) == list(range(len(g))) for _, g in slots.groupby("shard"))
 
