@@ -11,13 +11,13 @@ from dimforge.session import new_table_path
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its least node) for every node of the links ``a``, ``b`` (long).
 
-    Alternates two steps until nothing changes: every node's greater neighbours, then its
-    lesser ones, are linked to the least node it knows. Each step is a few joins on nodes, and
-    the number of links never grows, so a hub or a long chain needs no special case.
+    Alternates two steps until every node has one link only, to a node that has none itself:
+    every node's greater neighbours, then its lesser ones, are linked to the least node it
+    knows. Each step is a few joins on nodes, and the number of links never grows, so a hub or
+    a long chain needs no special case.
     """
     spark = links.sparkSession
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    state = None
     while True:
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
@@ -30,8 +30,7 @@ def connected(links: DataFrame) -> DataFrame:
         path = new_table_path(spark, "stars")
         edges.write.parquet(path)
         edges = spark.read.parquet(path)
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if now == state:
+        ends = edges.selectExpr("u as node", "1 as up").union(edges.selectExpr("v", "0"))
+        if ends.groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("least")).where("ups > 1 or (ups = 1 and least = 0)").isEmpty():
             break
-        state = now
     return edges.selectExpr("u as node", "v as component").union(edges.selectExpr("v", "v").distinct())

@@ -21,12 +21,12 @@ from dimforge.llm.sketch import count_hashes, estimate
 from dimforge.llm.words import split_words, window_hashes
 from dimforge.session import new_table_path
 
-#: Bits of a document's token bitmap.
-BITMAP = 2048
+#: Least and most bits of a token bitmap; between them it has at least eight for each member of the largest set.
+BITMAP, MOST_BITS = 1 << 11, 1 << 16
 #: Documents of one group that are compared in one task; larger groups are dealt out as pairs of blocks.
 BLOCK = 1000
 #: Sets of each group that all others are checked against before its trees are joined.
-HUBS = 3
+HUBS = 2
 #: Shingles looked through for partners in one task.
 BUCKET_SHINGLES = 1_000_000
 
@@ -42,12 +42,24 @@ def overlaps(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
-def _bitmap(found: np.ndarray) -> np.ndarray:
-    bits = np.zeros(BITMAP, np.uint8)
-    bits[found % np.uint64(BITMAP)] = 1
+def _bitmap(found: np.ndarray, width: int = BITMAP) -> np.ndarray:
+    bits = np.zeros(width, np.uint8)
+    bits[found.astype(np.uint64) % np.uint64(width)] = 1
     return np.packbits(bits)
 
 
+def _marks(found: np.ndarray) -> np.ndarray:
+    """The first 16 bits of each hash of a sorted set: enough to bound what two sets share closely."""
+    return (found >> np.uint64(48)).astype(np.uint16)
+
+
+def _numbered(marks: np.ndarray) -> np.ndarray:
+    """Sorted marks, with equal ones told apart by their number, so that common elements count repeats."""
+    places = np.arange(len(marks))
+    first = np.maximum.accumulate(np.where(np.diff(marks.astype(np.int64), prepend=-1) > 0, places, 0))
+    return (marks.astype(np.int64) << 32) + places - first
+
+
 class SignatureTree:
     """Levels of nodes from single sets up to a root; each node joins two of the level below.
 
@@ -89,8 +101,8 @@ class SignatureTree:
         return 100 * most >= percent * np.maximum(np.maximum(low_a, low_b), low_a + low_b - most)
 
 
-def _padded(rows: pd.DataFrame, height: int) -> SignatureTree:
-    tree = SignatureTree(np.stack([np.frombuffer(x, np.uint8) for x in rows["bitmap"]]), rows["n"].to_numpy())
+def _padded(marks: list[np.ndarray], width: int, height: int) -> SignatureTree:
+    tree = SignatureTree(np.stack([_bitmap(x, width) for x in marks]), np.array(list(map(len, marks))))
     while len(tree.levels) < height:
         tree.levels.append(tree.levels[-1])
     return tree
@@ -115,10 +127,16 @@ def _tree_join(percent: int):
         if not len(left) or not len(right) or group["component"].nunique() == 1:
             return pd.DataFrame({"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)})
         height = max(len(left), len(right), 1).bit_length() + 1
-        i, j = _padded(left, height).pairs(_padded(right, height), percent)
-        a, b = left["id"].to_numpy()[i], right["id"].to_numpy()[j]
+        width = min(MOST_BITS, max(BITMAP, 1 << (8 * int(group["n"].max())).bit_length()))
+        mine, others = ([np.frombuffer(x, np.uint16) for x in side["marks"]] for side in (left, right))
+        i, j = _padded(mine, width, height).pairs(_padded(others, width, height), percent)
         new = left["component"].to_numpy()[i] != right["component"].to_numpy()[j]
-        return pd.DataFrame({"a": np.minimum(a, b)[new], "b": np.maximum(a, b)[new]}).drop_duplicates()
+        i, j = i[new], j[new]
+        # the marks bound the overlap closely, so hardly any pair leaves the task that is no link
+        mine, others = ({k: _numbered(side[k]) for k in set(at.tolist())} for side, at in ((mine, i), (others, j)))
+        near = np.array([overlaps(mine[x], others[y], percent) for x, y in zip(i.tolist(), j.tolist())], bool)
+        a, b = left["id"].to_numpy()[i[near]], right["id"].to_numpy()[j[near]]
+        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
 
     return join
 
@@ -244,12 +262,12 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75, id_col: st
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingles(text, size) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([_bitmap(x).tobytes() for x in found], pa.binary()),
-                                              pa.array(map(len, found), pa.int64())], names=["id", "bitmap", "n"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([_marks(x).tobytes() for x in found], pa.binary()),
+                                              pa.array(map(len, found), pa.int64())], names=["id", "marks", "n"])
 
-    signed = texts.join(rest.select("id").distinct(), "id", "left_semi").mapInArrow(sign, "id long, bitmap binary, n long")
+    signed = texts.join(rest.select("id").distinct(), "id", "left_semi").mapInArrow(sign, "id long, marks binary, n long")
     dealt = rest.join(signed, "id").select("token", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                                           "block", "id", "component", "n", "bitmap")
+                                           "block", "id", "component", "n", "marks")
     candidates = dealt.repartition("token", "low", "high").sortWithinPartitions("token", "low", "high").mapInPandas(
         _tree_join(percent), "a long, b long").distinct()
     links = links.union(_verified(candidates.join(tried, ["a", "b"], "left_anti"), texts, size, percent))

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from dimforge.llm import (chats, decontaminate, line_rules, packing, personal_data, repeats, shard_tree, signature_tree,
                           token_store, url_lists)
+from dimforge.llm.components import connected
 from dimforge.llm.tokens import ChunkEncoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -266,3 +267,14 @@ def test_empty_tables(spark, docs):
                    personal_data.mask_personal_data(none), decontaminate.decontaminate(none, none.select(F.col("doc_id").alias("item_id"), "text")),
                    packing.pack_documents(none, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))):
         assert result.count() == 0
+
+
+def test_components_match_a_plain_union(spark):
+    rnd = random.Random(2)
+    for links in ([(i, i + 1) for i in range(60)], [(rnd.randrange(90), rnd.randrange(90)) for _ in range(70)], [(3, 3)]):
+        least = {i: i for link in links for i in link}
+        for _ in least:
+            for a, b in links:
+                least[a] = least[b] = min(least[a], least[b])
+        got = {r.node: r.component for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
+        assert got == {i: c for i, c in least.items() if any(i in link and link[0] != link[1] for link in links)}
