@@ -11,8 +11,6 @@ because they are fixed-size tables that do not grow with the facts.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +18,7 @@ from pyspark.sql import functions as F
 from dimforge.operators import enrich as en
 from dimforge.operators import scd
 from dimforge.plans._common import max_of, table
-from dimforge.session import new_table_path
+from dimforge.session import new_table_path, session_settings
 from dimforge.sources import writers as w
 from dimforge.sources.readers import table_path
 
@@ -35,19 +33,6 @@ STAR_COLUMNS = ["match_id", "player_gamertag", "player_total_kills", "player_tot
 BUCKET_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply settings for the jobs that run inside the block, and put the old values back after it."""
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def write_match_buckets(spark: SparkSession, data_dir: str, rewrite: bool = True, buckets: int = BUCKETS) -> dict[str, str]:
     """Write the three facts bucketed by match_id into ``buckets`` buckets; matches are also
     partitioned by the date of completion_date. Returns the catalog table names.

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -41,3 +43,28 @@ def shared_dir(spark: SparkSession) -> str:
 def new_table_path(spark: SparkSession, name: str) -> str:
     """A new, unused location for a table written by one run of a job."""
     return f"{shared_dir(spark)}/tables/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings for the jobs that run inside the block, and put the old values back after it."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def store(frame: DataFrame, name: str) -> DataFrame:
+    """Write a frame to a new table and read it back, so that later steps do not compute it again.
+
+    The shuffle files of the write are deleted at its end, which long chains of steps need:
+    executors would keep those of every step until Spark collects its garbage.
+    """
+    path = new_table_path(frame.sparkSession, name)
+    with session_settings(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
