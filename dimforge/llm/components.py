@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimforge.session import new_table_path
+from dimforge.session import store
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -16,20 +16,15 @@ def connected(links: DataFrame) -> DataFrame:
     knows. Each step is a few joins on nodes, and the number of links never grows, so a hub or
     a long chain needs no special case.
     """
-    spark = links.sparkSession
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     while True:
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
         star = both.where("v > u").join(least, "u").selectExpr("v as u", "m as v").where("u <> v").distinct()
-        path = new_table_path(spark, "stars")
-        star.write.parquet(path)
-        star = spark.read.parquet(path)
+        star = store(star, "stars")
         least = star.groupBy("u").agg(F.min("v").alias("m"))
         edges = star.join(least, "u").selectExpr("v as u", "m as v").where("u <> v").union(least).distinct()
-        path = new_table_path(spark, "stars")
-        edges.write.parquet(path)
-        edges = spark.read.parquet(path)
+        edges = store(edges, "stars")
         ends = edges.selectExpr("u as node", "1 as up").union(edges.selectExpr("v", "0"))
         if ends.groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("least")).where("ups > 1 or (ups = 1 and least = 0)").isEmpty():
             break

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from dimforge.llm.components import connected
 from dimforge.llm.sketch import count_hashes, estimate
 from dimforge.llm.words import split_words, window_hashes
-from dimforge.session import new_table_path
+from dimforge.session import store
 
 #: Least and most bits of a token bitmap; between them it has at least eight for each member of the largest set.
 BITMAP, MOST_BITS = 1 << 11, 1 << 16
@@ -141,12 +141,6 @@ def _tree_join(percent: int):
     return join
 
 
-def _stored(frame: DataFrame, name: str) -> DataFrame:
-    path = new_table_path(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def _shared_shingles(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """All sets as ``row``, ``id``, ``n``; and the rare shingles that several sets share, as ``token``, ``id``."""
     spark = docs.sparkSession
@@ -188,7 +182,7 @@ def _shared_shingles(docs: DataFrame, size: int, percent: int) -> tuple[DataFram
 
     arrow = pa.schema([("row", pa.int64()), ("id", pa.int64()), ("n", pa.int64()), ("bucket", pa.int32()),
                        ("tokens", pa.binary()), ("owners", pa.binary())])
-    found = _stored(docs.select("row", "text").mapInArrow(
+    found = store(docs.select("row", "text").mapInArrow(
         scan, "row long, id long, n long, bucket int, tokens binary, owners binary"), "shingles")
 
     def shared(rows: pd.DataFrame) -> pd.DataFrame:
@@ -203,7 +197,7 @@ def _shared_shingles(docs: DataFrame, size: int, percent: int) -> tuple[DataFram
         return pd.DataFrame({"token": tokens[several], "id": owners[several]})
 
     pairs = found.where("bucket is not null").groupBy("bucket").applyInPandas(shared, "token long, id long")
-    return found.where("bucket is null").select("row", "id", "n"), _stored(pairs, "shared")
+    return found.where("bucket is null").select("row", "id", "n"), store(pairs, "shared")
 
 
 def _verified(links: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -236,26 +230,26 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75, id_col: st
     named = sets.distinct().join(docs.select("row", "doc").distinct(), "row")
     # shingles with the same owners say the same: one of them is enough
     owners = shared.groupBy("token").agg(F.bit_xor(F.xxhash64("id")).alias("who"), F.count("*").alias("size"))
-    groups = _stored(shared.join(owners.groupBy("who", "size").agg(F.min("token").alias("token")), "token").select(
+    groups = store(shared.join(owners.groupBy("who", "size").agg(F.min("token").alias("token")), "token").select(
         "token", "id", "size"), "groups")
     # one text for each set that may have a partner
     chosen = groups.select("id").distinct().join(sets.where("id is not null").groupBy("id").agg(F.min("row").alias("row")), "id")
-    texts = _stored(docs.select("row", "text").join(chosen, "row").dropDuplicates(["id"]).select("id", "text"), "texts")
+    texts = store(docs.select("row", "text").join(chosen, "row").dropDuplicates(["id"]).select("id", "text"), "texts")
     links, tried, rest = None, None, groups.withColumn("component", F.col("id"))
     for turn in range(HUBS):
         hubs = rest.groupBy("token").agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("hub"))
         pairs = rest.join(hubs, "token").where("component <> hub.component").select(
             F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-        pairs = _stored(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "pairs")
+        pairs = store(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "pairs")
         if tried and pairs.isEmpty():
             break
-        found = _stored(_verified(pairs, texts, size, percent), "links")
+        found = store(_verified(pairs, texts, size, percent), "links")
         links, tried = (links.union(found), tried.union(pairs)) if links else (found, pairs)
         parts = connected(links)
         placed = groups.join(parts, groups.id == parts.node, "left").select(
             "token", "size", "id", F.coalesce("component", "id").alias("component"))
         split = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-        rest = _stored(placed.join(split.select("token"), "token"), "rest")
+        rest = store(placed.join(split.select("token"), "token"), "rest")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     rest = rest.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
 
