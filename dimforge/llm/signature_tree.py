@@ -264,7 +264,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75, id_col: st
                                            "block", "id", "component", "n", "marks")
     candidates = dealt.repartition("token", "low", "high").sortWithinPartitions("token", "low", "high").mapInPandas(
         _tree_join(percent), "a long, b long").distinct()
-    links = links.union(_verified(candidates.join(tried, ["a", "b"], "left_anti"), texts, size, percent))
+    links = links.union(store(_verified(candidates.join(tried, ["a", "b"], "left_anti"), texts, size, percent), "links"))
     joined = named.join(connected(links), named.id == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
     least = joined.where("id is not null").groupBy("component").agg(F.min("doc").alias("least"))
     return joined.join(least, "component", "left").select(
