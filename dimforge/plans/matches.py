@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from dimforge.operators import enrich as en
 from dimforge.operators import scd
+from dimforge.operators.ratings import rate_period
 from dimforge.plans._common import max_of, table
+from dimforge.plans.web import load_daily_snapshots
 from dimforge.session import new_table_path, session_settings
 from dimforge.sources import writers as w
 from dimforge.sources.readers import table_path
@@ -338,3 +340,24 @@ SELECT player_gamertag, last_day(start) AS period_end, count(*) AS matches_to_da
        CAST(coalesce(sum(kills), 0) AS BIGINT) AS kills_to_date, max(day) AS last_match_date, max(day) >= start AS played
 FROM g JOIN l USING (player_gamertag) WHERE day <= last_day(start) GROUP BY player_gamertag, start
 """
+
+
+# ---------------------------------------------------------------- skill ratings
+
+def match_results(details: DataFrame, matches: DataFrame) -> DataFrame:
+    """Who won and who lost which match in the week that begins on ``event_date``, a Monday."""
+    done = matches.where("completion_date is not null").select("match_id", F.date_trunc("week", "completion_date").cast("date").alias("event_date"))
+    return details.where("did_win is not null").join(done, "match_id").select(
+        "event_date", "match_id", "player_gamertag", (F.col("did_win") == 1).alias("won"))
+
+
+def player_skill_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's skill rating after every week played, built from the stored ratings of the week before."""
+    results = match_results(table(spark, data_dir, "match_details"), table(spark, data_dir, "matches"))
+    target = new_table_path(spark, "skill_ratings")
+    weeks = [row[0] for row in results.select("event_date").distinct().orderBy("event_date").collect()]
+    load_daily_snapshots(spark, results, target, weeks, lambda prev, week, _: rate_period(prev, week, "player_gamertag", "match_id", "won"),
+                         period_col="week_start")
+    rated = "player_gamertag string, matches long, wins long, expected_wins double, rating double, week_start date"
+    stored = spark.read.schema(rated).parquet(target) if weeks else spark.createDataFrame([], rated)
+    return stored.where("matches > 0").select("player_gamertag", "week_start", "matches", "wins", "expected_wins", "rating")
