@@ -12,9 +12,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders of the tables that ``store`` wrote in this run, by the frames that read them.
+_stored: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables (the session's checkpoint folder)."""
@@ -67,4 +71,13 @@ def store(frame: DataFrame, name: str) -> DataFrame:
     path = new_table_path(frame.sparkSession, name)
     with session_settings(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _stored[stored] = path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Delete the table behind a frame that ``store`` returned, once all that reads it is stored itself."""
+    spark = stored.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(_stored.pop(stored))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from dimforge import session
 from dimforge.plans import actors, matches, players, web
 from dimforge.sources import writers as w
 from dimforge.streaming import web as stream
@@ -340,3 +341,13 @@ def test_length_audit_finds_a_short_stored_array(spark, data_root):
                           "user_id long, month_start date, metric_array array<float>").write.parquet(path)
     got = {(r.array_length, r.rows) for r in web.array_length_audit(spark, data_root, path).collect()}
     assert got == {(31, 2), (30, 1)}
+
+
+def test_discarded_tables_leave_what_was_built_from_them(spark):
+    first = session.store(spark.range(5), "numbers")
+    second = session.store(first.where("id > 2"), "numbers")
+    folder = first.inputFiles()[0].removeprefix("file://").rsplit("/", 1)[0]
+    session.discard(first)
+    assert not os.path.exists(folder) and second.count() == 2
+    with pytest.raises(KeyError):  # only tables that were stored in this run can go
+        session.discard(spark.range(1))
