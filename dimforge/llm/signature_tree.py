@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from dimforge.llm.components import connected
 from dimforge.llm.sketch import count_hashes, estimate
 from dimforge.llm.words import split_words, window_hashes
-from dimforge.session import store
+from dimforge.session import discard, store
 
 #: Least and most bits of a token bitmap; between them it has at least eight for each member of the largest set.
 BITMAP, MOST_BITS = 1 << 11, 1 << 16
@@ -197,7 +197,9 @@ def _shared_shingles(docs: DataFrame, size: int, percent: int) -> tuple[DataFram
         return pd.DataFrame({"token": tokens[several], "id": owners[several]})
 
     pairs = found.where("bucket is not null").groupBy("bucket").applyInPandas(shared, "token long, id long")
-    return found.where("bucket is null").select("row", "id", "n"), store(pairs, "shared")
+    result = store(found.where("bucket is null").select("row", "id", "n"), "sets"), store(pairs, "shared")
+    discard(found)
+    return result
 
 
 def _verified(links: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -232,6 +234,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75, id_col: st
     owners = shared.groupBy("token").agg(F.bit_xor(F.xxhash64("id")).alias("who"), F.count("*").alias("size"))
     groups = store(shared.join(owners.groupBy("who", "size").agg(F.min("token").alias("token")), "token").select(
         "token", "id", "size"), "groups")
+    discard(shared)
     # one text for each set that may have a partner
     chosen = groups.select("id").distinct().join(sets.where("id is not null").groupBy("id").agg(F.min("row").alias("row")), "id")
     texts = store(docs.select("row", "text").join(chosen, "row").dropDuplicates(["id"]).select("id", "text"), "texts")
@@ -265,6 +268,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75, id_col: st
     candidates = dealt.repartition("token", "low", "high").sortWithinPartitions("token", "low", "high").mapInPandas(
         _tree_join(percent), "a long, b long").distinct()
     links = links.union(store(_verified(candidates.join(tried, ["a", "b"], "left_anti"), texts, size, percent), "links"))
+    discard(texts)
     joined = named.join(connected(links), named.id == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
     least = joined.where("id is not null").groupBy("component").agg(F.min("doc").alias("least"))
     return joined.join(least, "component", "left").select(
