@@ -90,11 +90,10 @@ def event_files_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     for at, day in times:
         load = w.read_partition(spark, staged, "load_date", day, feed.schema).where(F.col("loaded_at") == F.lit(at))
         load.select(*feed.columns, F.to_date("event_time").alias("event_date")).hint("rebalance", "event_date").write.insertInto(name)
-    files = lambda alias: compaction.partition_files(spark, name, "event_date").groupBy("event_date").agg(F.count("*").alias(alias))
-    before = store(files("files_before"), "files_before")
+    files = lambda when: compaction.partition_files(spark, name, "event_date").groupBy(F.col("event_date").alias(f"day_{when}")).agg(
+        F.count("*").alias(f"files_{when}"))
+    before = store(files("before"), "files_before")
     compaction.merge_small_files(spark, name, "event_date", new_table_path(spark, "event_deliveries_merged"))
     days = spark.table(name).groupBy("event_date").agg(F.count("*").alias("rows"), F.count_distinct("loaded_at").alias("loads"))
-    after = files("files_after")
-    same = lambda a, b: a["event_date"].eqNullSafe(b["event_date"])
-    return days.join(before, same(days, before)).join(after, same(days, after)).select(
-        days["event_date"], "rows", "loads", "files_before", "files_after")
+    return days.join(before, F.expr("event_date <=> day_before")).join(files("after"), F.expr("event_date <=> day_after")).select(
+        "event_date", "rows", "loads", "files_before", "files_after")

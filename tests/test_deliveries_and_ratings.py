@@ -10,10 +10,11 @@ import pytest
 
 from dimforge.operators.funnels import exact_medians, funnel
 from dimforge.operators.ratings import rate_period
-from dimforge.plans.deliveries import audit_load
+from dimforge.plans.deliveries import audit_load, event_files_compact
 from dimforge.plans.traffic import compare_periods
 from dimforge.session import new_table_path
 from dimforge.sources import compaction
+from tests.compare import duck
 
 DAY = dt.date(2024, 3, 4)
 
@@ -97,3 +98,11 @@ def test_merging_keeps_every_row_and_settles(spark):
     assert merge() == {DAY} and set(files().values()) == {1}
     assert Counter(map(tuple, spark.table(name).collect())) == Counter(rows + rows[:3] + rows[:1])
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_deliveries_are_merged_to_one_file_a_day(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    got = {r.event_date: r for r in event_files_compact(spark, data_dir).collect()}
+    want = duck(data_dir).sql("SELECT CAST(event_time AS DATE), count(*), count(DISTINCT loaded_at) FROM web_loads GROUP BY 1").fetchall()
+    assert {day: (r.rows, r.loads) for day, r in got.items()} == {day: (rows, loads) for day, rows, loads in want}
+    assert all(r.files_before >= r.loads and r.files_after == 1 for r in got.values())
