@@ -554,37 +554,38 @@ def host_activity_reduced_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- late data
 
-def late_events_replay(spark: SparkSession, data_dir: str, chunk_rows: int = 1 << 20) -> DataFrame:
+def late_events_replay(spark: SparkSession, data_dir: str, chunk_rows: int | None = None) -> DataFrame:
     """Days whose daily snapshots late-arriving events invalidate.
 
     Arrival order is the file order (file path, then row position). A row is late
     when an event of a later calendar day arrived before it: the daily snapshot of its
-    day, and every snapshot after it, was built without it. The latest time seen
-    before each row is a prefix maximum computed in two passes (per chunk of rows,
-    then across chunks), so no single task scans the whole table.
+    day, and every snapshot after it, was built without it. That is so if it lies behind
+    the first arrival of all later days, so rows are compared with one place for each day
+    and never sorted. ``chunk_rows`` has no effect any more.
 
     One row per invalidated day: late_rows that arrived for it, the latest day
     already seen when the first of them arrived, and the snapshots to replay (that
     day through D1).
     """
     raw = spark.read.schema(WEB_EVENTS_SCHEMA).parquet(f"{data_dir.rstrip('/')}/web_events.parquet")
-    rows = raw.select(F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_idx"),
-                      "event_time").where(F.col("event_time").isNotNull())
-    rows = rows.withColumn("_chunk", F.floor(F.col("_idx") / F.lit(chunk_rows)))
-    chunks = rows.groupBy("_file", "_chunk").agg(F.max("event_time").alias("_m"))
-    # one row per chunk of input rows
-    before = chunks.select("_file", "_chunk", F.max("_m").over(
-        Window.orderBy("_file", "_chunk").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
-    within = F.max("event_time").over(
-        Window.partitionBy("_file", "_chunk").orderBy("_idx").rowsBetween(Window.unboundedPreceding, -1))
-    seen = rows.join(before, ["_file", "_chunk"]).withColumn("_seen", F.greatest(within, F.col("_before")))
-    late = seen.where(_day() < F.to_date("_seen")).select(_day().alias("event_date"), "_idx", "_file",
-                                                          F.to_date("_seen").alias("seen_through"))
+    rows = raw.where(F.col("event_time").isNotNull()).select(
+        _day().alias("event_date"), F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_idx"))
+
+    def firsts(df: DataFrame) -> DataFrame:
+        """Rows and first place of each day; places are compared per file first, as plain numbers."""
+        per_file = df.groupBy("event_date", "_file").agg(F.count("*").alias("_n"), F.min("_idx").alias("_idx"))
+        return per_file.groupBy("event_date").agg(F.sum("_n").alias("late_rows"), F.min(F.struct("_file", "_idx")).alias("_first"))
+
+    # these tables have one row per day
+    arrived = firsts(rows).select(F.col("event_date").alias("_day"), F.col("_first").alias("_at"))
+    later = Window.orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    passed = arrived.select(F.col("_day").alias("event_date"), F.min("_at").over(later).alias("_passed"))
+    late = firsts(rows.join(F.broadcast(passed), "event_date").where(F.struct("_file", "_idx") > F.col("_passed")))
+    seen = late.join(F.broadcast(arrived), F.col("_at") < F.col("_first")).groupBy("event_date", "late_rows").agg(
+        F.max("_day").alias("seen_through"))
     _, d1 = event_day_bounds(raw)
-    first = F.min(F.struct("_file", "_idx", "seen_through"))
-    out = late.groupBy("event_date").agg(F.count("*").alias("late_rows"), first.alias("_first"))
-    return out.select("event_date", "late_rows", F.col("_first.seen_through").alias("seen_through"),
-                      (F.datediff(F.lit(d1), F.col("event_date")) + 1).cast("int").alias("snapshots_to_replay"))
+    return seen.select("event_date", "late_rows", "seen_through",
+                       (F.datediff(F.lit(d1), F.col("event_date")) + 1).cast("int").alias("snapshots_to_replay"))
 
 
 # ---------------------------------------------------------------- independent statements

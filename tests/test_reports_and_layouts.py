@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dimforge.operators.graph import separation
 from dimforge.operators.scd import calendar_snapshot
-from dimforge.plans import actors, audience, layouts, matches, players
+from dimforge.plans import actors, audience, layouts, matches, players, web
 from dimforge.plans.web import events
 from dimforge.session import new_table_path
 from dimforge.sources import readers, writers
@@ -180,3 +180,19 @@ def test_a_stored_season_is_read_alone(spark, data_root, capsys):
     snapshots = players.players_cumulative_backfill(spark, f"{data_root}/sf0.001")
     readers.read_period(snapshots, "current_season", 2022).explain("formatted")
     assert "PartitionFilters: [isnotnull(current_season" in capsys.readouterr().out
+
+
+def test_late_rows_are_found_without_sorting(spark):
+    rnd, data_dir = random.Random(5), new_table_path(spark, "late")
+    times = [dt.datetime(2023, 1, min(28, max(1, i // 20 + rnd.choice((0, 0, 0, 1, -1, -4)))), rnd.randrange(24)) if i % 9 else None for i in range(400)]
+    spark.createDataFrame([("u", None, 1, 1, "h", t) for t in times], HITS).coalesce(1).write.option("maxRecordsPerFile", 150).parquet(
+        f"{data_dir}/web_events.parquet")
+    seen, want = None, {}
+    for day in (t.date() for t in times if t):
+        if seen and day < seen:
+            n, first = want.get(day, (0, seen))
+            want[day] = n + 1, first
+        seen = max(day, seen or day)
+    late = web.late_events_replay(spark, data_dir)
+    assert {r.event_date: (r.late_rows, r.seen_through) for r in late.collect()} == want and len(want) > 5
+    assert "_idx ASC" not in (plan := late._jdf.queryExecution().optimizedPlan().toString().replace("#", " ")) and " ASC" not in plan
