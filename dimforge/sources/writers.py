@@ -251,13 +251,14 @@ def lookup_shares(spark: SparkSession, path: str, by: Sequence[str], layout: str
     return out
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, file_rows: int = 500_000) -> None:
     """Write CSV files with a header row from which ``readers.read_csv`` gives back every value exactly.
 
     NULL is an empty field and empty text a quoted one; a quote is doubled, and backslashes,
-    outer spaces and line breaks stand as they are. Times keep their microseconds.
+    outer spaces and line breaks stand as they are. Times keep their microseconds. Files have
+    ``file_rows`` rows at most: one with line breaks in its values can only be read by one task.
     """
-    (df.write.mode("overwrite").option("header", "true").option("escape", '"').option("emptyValue", '""')
+    (df.write.mode("overwrite").option("header", "true").option("maxRecordsPerFile", file_rows).option("escape", '"').option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").option("lineSep", "\n")
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
 

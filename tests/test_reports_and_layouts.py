@@ -196,3 +196,10 @@ def test_late_rows_are_found_without_sorting(spark):
     late = web.late_events_replay(spark, data_dir)
     assert {r.event_date: (r.late_rows, r.seen_through) for r in late.collect()} == want and len(want) > 5
     assert "_idx ASC" not in (plan := late._jdf.queryExecution().optimizedPlan().toString().replace("#", " ")) and " ASC" not in plan
+
+
+def test_csv_files_stay_small(spark):
+    df, path = spark.range(25).coalesce(1), new_table_path(spark, "csv")
+    writers.write_csv(df, path, file_rows=10)
+    read = readers.read_csv(spark, path, df.schema)
+    assert len(read.inputFiles()) == 3 and sorted(r.id for r in read.collect()) == list(range(25))
