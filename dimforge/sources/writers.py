@@ -277,11 +277,12 @@ def table_file_stats(spark: SparkSession, path: str, table_name: str) -> DataFra
 
 
 def compare_layouts(spark: SparkSession, df: DataFrame, candidates: dict, root: str,
-                    num_files: int | None = None, file_bytes: int = 128 << 20) -> DataFrame:
+                    num_files: int | None = None, file_bytes: int = 128 << 20, file_rows: int = 1_000_000) -> DataFrame:
     """Write the same rows once per candidate sort order and report each layout's size.
 
     The rows are computed once, into ``root``/input, and laid out from there. Each layout
-    has ``num_files`` files, or as many as hold about ``file_bytes`` each.
+    has ``num_files`` files, or as many as hold about ``file_bytes`` and ``file_rows`` each
+    at most: stored rows can be far smaller than those that a task sorts.
 
     ``candidates`` maps a label to a list of sort columns, or None for the rows as
     they are (spread over the same number of files). One row per label: rows read
@@ -290,7 +291,7 @@ def compare_layouts(spark: SparkSession, df: DataFrame, candidates: dict, root:
     staged = f"{root.rstrip('/')}/input"
     df.write.mode("overwrite").parquet(staged)
     df = spark.read.schema(df.schema).parquet(staged)
-    n = num_files or -(-stored_bytes(spark, staged) // file_bytes) or 1
+    n = num_files or max(1, -(-stored_bytes(spark, staged) // file_bytes), -(-df.count() // file_rows))
     reports = []
     for label, order in candidates.items():
         path = f"{root.rstrip('/')}/{label}"

@@ -203,3 +203,9 @@ def test_csv_files_stay_small(spark):
     writers.write_csv(df, path, file_rows=10)
     read = readers.read_csv(spark, path, df.schema)
     assert len(read.inputFiles()) == 3 and sorted(r.id for r in read.collect()) == list(range(25))
+
+
+def test_layouts_have_more_files_for_more_rows(spark):
+    report = {r.layout: r for r in writers.compare_layouts(spark, spark.range(50), {"plain": None, "sorted": ["id"]},
+                                                           new_table_path(spark, "layouts"), file_rows=10).collect()}
+    assert report["sorted"].num_files == 5 and {r.rows for r in report.values()} == {50}
