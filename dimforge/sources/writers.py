@@ -285,7 +285,7 @@ def compare_layouts(spark: SparkSession, df: DataFrame, candidates: dict, root:
     at most: stored rows can be far smaller than those that a task sorts.
 
     ``candidates`` maps a label to a list of sort columns, or None for the rows as
-    they are (spread over the same number of files). One row per label: rows read
+    they are (in the same number of files, or fewer). One row per label: rows read
     back, data files and their total bytes.
     """
     staged = f"{root.rstrip('/')}/input"
@@ -298,7 +298,7 @@ def compare_layouts(spark: SparkSession, df: DataFrame, candidates: dict, root:
         if order:
             write_sorted(df, path, order, n)
         else:
-            df.repartition(n).write.mode("overwrite").parquet(path)
+            df.coalesce(n).write.mode("overwrite").parquet(path)
         stats = table_file_stats(spark, path, label).withColumnRenamed("table_name", "layout")
         rows = spark.read.parquet(path).agg(F.count("*").cast("bigint").alias("rows")).withColumn(
             "layout", F.lit(label))

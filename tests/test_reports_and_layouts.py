@@ -209,3 +209,9 @@ def test_layouts_have_more_files_for_more_rows(spark):
     report = {r.layout: r for r in writers.compare_layouts(spark, spark.range(50), {"plain": None, "sorted": ["id"]},
                                                            new_table_path(spark, "layouts"), file_rows=10).collect()}
     assert report["sorted"].num_files == 5 and {r.rows for r in report.values()} == {50}
+
+
+def test_an_unsorted_layout_keeps_the_order_of_rows(spark):
+    root = new_table_path(spark, "layouts")
+    writers.compare_layouts(spark, spark.range(1000).coalesce(1), {"plain": None}, root, 2).collect()
+    assert [r.id for r in spark.read.parquet(f"{root}/plain").coalesce(1).collect()] == list(range(1000))
