@@ -215,3 +215,17 @@ def test_an_unsorted_layout_keeps_the_order_of_rows(spark):
     root = new_table_path(spark, "layouts")
     writers.compare_layouts(spark, spark.range(1000).coalesce(1), {"plain": None}, root, 2).collect()
     assert [r.id for r in spark.read.parquet(f"{root}/plain").coalesce(1).collect()] == list(range(1000))
+
+
+def test_ratings_stay_off_the_driver(spark, data_root, monkeypatch):
+    plans = []
+
+    def rate(*args):
+        rated = real(*args)
+        plans.append(rated._jdf.queryExecution().executedPlan().toString())
+        return rated
+
+    real = matches.rate_period
+    monkeypatch.setattr(matches, "rate_period", rate)
+    matches.player_skill_ratings(spark, f"{data_root}/sf0.001")
+    assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans)
