@@ -15,7 +15,7 @@ from dimforge.operators import facts as fa
 from dimforge.operators.graph import rollup_additive
 from dimforge.plans._common import bounds, days, table
 from dimforge.plans.web import EVENT_COLUMNS, active_days, events, load_daily_snapshots
-from dimforge.session import new_table_path
+from dimforge.session import ID_FILTER, NO_BROADCAST, new_table_path, session_settings
 from dimforge.sources import writers as w
 
 # ---------------------------------------------------------------- growth accounting
@@ -88,6 +88,12 @@ def unique_visitors_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 ARRIVALS = "url string, referrer string, user_id long, device_id long, host string, event_time timestamp_ntz, event_date date, load_date date"
 
 
+def _met(rows: DataFrame, others: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``rows`` whose hash of ``columns`` some row of ``others`` has too; most others are left out as they are read."""
+    key = F.xxhash64(*columns).alias("_key")
+    return rows.select("*", key).join(others.select(key), "_key", "left_semi").drop("_key")
+
+
 def load_restated_activity(load: DataFrame, load_date: _dt.date, event_days: list[_dt.date], earlier: list[_dt.date],
                            arrivals: str, activity: str) -> None:
     """Take in one load of page hits, which may bring rows for ``event_days`` long past.
@@ -106,15 +112,19 @@ def load_restated_activity(load: DataFrame, load_date: _dt.date, event_days: lis
         return rows.where(F.col("event_date").isin(event_days))
 
     known = arrived([d for d in earlier if min(event_days) <= d < load_date])
-    new = load.where("event_time is not null").select(*EVENT_COLUMNS).distinct()
-    same = [new[c].eqNullSafe(known[c]) for c in EVENT_COLUMNS]
-    new = new.join(known, same, "left_anti").withColumn("event_date", F.to_date("event_time"))
-    w.overwrite_period(new.withColumn("load_date", F.lit(load_date)), arrivals, "load_date", load_date)
-    counted = arrived([load_date]).select("event_date", "user_id", F.lit(1).alias("hit")).unionAll(
-        known.select("event_date", "user_id", F.lit(0))).groupBy("event_date", "user_id").agg(F.sum("hit").alias("hits"), F.min("hit").alias("fresh"))
-    changed = counted.groupBy("event_date").agg(
-        F.sum("hits").alias("new_hits"), F.count_if(F.expr("user_id is not null and fresh = 1")).alias("new_users")).where("new_hits > 0")
-    w.overwrite_period(changed.withColumn("load_date", F.lit(load_date)), activity, "load_date", load_date)
+    load = load.where(F.to_date("event_time").isin(event_days)).select(*EVENT_COLUMNS)
+    # a few late rows are compared with the few stored ones that may equal them, not with all of their days
+    again, new = _met(known, load, EVENT_COLUMNS), load.distinct()
+    same = [new[c].eqNullSafe(again[c]) for c in EVENT_COLUMNS]
+    new = new.join(again, same, "left_anti").withColumn("event_date", F.to_date("event_time"))
+    with session_settings(spark, NO_BROADCAST | ID_FILTER):
+        w.overwrite_period(new.withColumn("load_date", F.lit(load_date)), arrivals, "load_date", load_date)
+        came, user = arrived([load_date]), ["event_date", "user_id"]
+        counted = came.select(*user, F.lit(1).alias("hit")).unionAll(_met(known.select(*user), came, user).select(*user, F.lit(0))).groupBy(
+            *user).agg(F.sum("hit").alias("hits"), F.min("hit").alias("fresh"))
+        changed = counted.groupBy("event_date").agg(
+            F.sum("hits").alias("new_hits"), F.count_if(F.expr("user_id is not null and fresh = 1")).alias("new_users")).where("new_hits > 0")
+        w.overwrite_period(changed.withColumn("load_date", F.lit(load_date)), activity, "load_date", load_date)
 
 
 def restated_activity(activity: DataFrame) -> DataFrame:

@@ -229,3 +229,10 @@ def test_ratings_stay_off_the_driver(spark, data_root, monkeypatch):
     monkeypatch.setattr(matches, "rate_period", rate)
     matches.player_skill_ratings(spark, f"{data_root}/sf0.001")
     assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans)
+
+
+def test_a_late_row_meets_only_its_like(spark):
+    stored = spark.range(1000).selectExpr("id", "if(id % 2 = 0, null, 'x') as name")
+    again = spark.createDataFrame([(4, None), (5, "x"), (6, "x"), (2000, "x")], "id long, name string")
+    assert sorted(r.id for r in audience._met(stored, again, ["id", "name"]).collect())[:2] == [4, 5]
+    assert audience._met(stored, again, ["id", "name"]).count() < 10
