@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm.tokens import encoder
-from dimforge.session import new_table_path
+from dimforge.session import SMALL_BATCHES, new_table_path, session_settings
 
 PIECE = "doc_id long, piece int, start long, length long, piece_id long"
 
@@ -145,7 +145,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
     pieces of one ``sequence_id``, joined by ``offset``, are a training sequence.
     """
     path = new_table_path(docs.sparkSession, "pieces")
-    token_pieces(docs, tokenizer, capacity, end_id).write.option("compression", "zstd").parquet(path)
+    with session_settings(docs.sparkSession, SMALL_BATCHES):
+        token_pieces(docs, tokenizer, capacity, end_id).write.option("compression", "zstd").parquet(path)
     pieces = docs.sparkSession.read.parquet(path)
     # only lengths go through the packing rounds
     packed = pack(pieces.drop("ids"), capacity).drop("row_hash")

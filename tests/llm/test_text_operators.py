@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,6 +16,7 @@ from dimforge.llm import (chats, decontaminate, line_rules, packing, personal_da
                           token_store, url_lists)
 from dimforge.llm.components import connected
 from dimforge.llm.tokens import ChunkEncoder
+from dimforge.session import store
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 SPACE = r"[^\x20\x09-\x0D]+"
@@ -278,3 +280,12 @@ def test_components_match_a_plain_union(spark):
                 least[a] = least[b] = min(least[a], least[b])
         got = {r.node: r.component for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
         assert got == {i: c for i, c in least.items() if any(i in link and link[0] != link[1] for link in links)}
+
+
+def test_long_texts_reach_python_a_few_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    texts = spark.range(40).selectExpr("repeat(cast(id % 10 as string), 1000000) as text").coalesce(1)
+    assert max(r["size"] for r in store(texts.mapInArrow(sizes, "size long"), "sizes").collect()) < 8_000_000
