@@ -29,8 +29,8 @@ def plain_separation(rows, start):
         cast[f].add(a)
     steps, frontier = {start: 0}, [start]
     while frontier:
-        frontier = [b for a in frontier for f in films[a] for b in cast[f] if steps.setdefault(b, steps[a] + 1) == steps[a] + 1 and b != a]
-        return {a: steps.get(a) for a in films}
+        frontier = {b for a in frontier for f in films[a] for b in cast[f] if steps.setdefault(b, steps[a] + 1) == steps[a] + 1}
+    return {a: steps.get(a) for a in films}
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
@@ -182,22 +182,6 @@ def test_a_stored_season_is_read_alone(spark, data_root, capsys):
     assert "PartitionFilters: [isnotnull(current_season" in capsys.readouterr().out
 
 
-def test_late_rows_are_found_without_sorting(spark):
-    rnd, data_dir = random.Random(5), new_table_path(spark, "late")
-    times = [dt.datetime(2023, 1, min(28, max(1, i // 20 + rnd.choice((0, 0, 0, 1, -1, -4)))), rnd.randrange(24)) if i % 9 else None for i in range(400)]
-    spark.createDataFrame([("u", None, 1, 1, "h", t) for t in times], HITS).coalesce(1).write.option("maxRecordsPerFile", 150).parquet(
-        f"{data_dir}/web_events.parquet")
-    seen, want = None, {}
-    for day in (t.date() for t in times if t):
-        if seen and day < seen:
-            n, first = want.get(day, (0, seen))
-            want[day] = n + 1, first
-        seen = max(day, seen or day)
-    late = web.late_events_replay(spark, data_dir)
-    assert {r.event_date: (r.late_rows, r.seen_through) for r in late.collect()} == want and len(want) > 5
-    assert "_idx ASC" not in (plan := late._jdf.queryExecution().optimizedPlan().toString().replace("#", " ")) and " ASC" not in plan
-
-
 def test_csv_files_stay_small(spark):
     df, path = spark.range(25).coalesce(1), new_table_path(spark, "csv")
     writers.write_csv(df, path, file_rows=10)
@@ -217,6 +201,22 @@ def test_an_unsorted_layout_keeps_the_order_of_rows(spark):
     assert [r.id for r in spark.read.parquet(f"{root}/plain").coalesce(1).collect()] == list(range(1000))
 
 
+def test_late_rows_are_found_without_sorting(spark):
+    rnd, data_dir = random.Random(5), new_table_path(spark, "late")
+    times = [dt.datetime(2023, 1, min(28, max(1, i // 20 + rnd.choice((0, 0, 0, 1, -1, -4)))), rnd.randrange(24)) if i % 9 else None for i in range(400)]
+    spark.createDataFrame([("u", None, 1, 1, "h", t) for t in times], HITS).coalesce(1).write.option("maxRecordsPerFile", 150).parquet(
+        f"{data_dir}/web_events.parquet")
+    seen, want = None, {}
+    for day in (t.date() for t in times if t):
+        if seen and day < seen:
+            n, first = want.get(day, (0, seen))
+            want[day] = n + 1, first
+        seen = max(day, seen or day)
+    late = web.late_events_replay(spark, data_dir)
+    assert {r.event_date: (r.late_rows, r.seen_through) for r in late.collect()} == want and len(want) > 5
+    assert "_idx ASC" not in (plan := late._jdf.queryExecution().optimizedPlan().toString().replace("#", " ")) and " ASC" not in plan
+
+
 def test_ratings_stay_off_the_driver(spark, data_root, monkeypatch):
     plans = []
 
