@@ -1,32 +1,35 @@
 """Link documents whose word n-grams overlap, with signature trees, and group them.
 
 Two sets that overlap enough share one of their rarest shingles, so only documents that share
-one are compared. In each such group, documents stand in a tree whose nodes hold the OR of
-their token bitmaps and the range of their set sizes. Two nodes are opened against each other
-only if their bitmaps and sizes leave room for the overlap asked for.
+one are compared. They stand in a tree whose nodes hold the bits that all or none of their
+sets' signatures have, and the range of their sizes. Two nodes are opened against each other
+only if signatures and sizes leave room for the overlap asked for. Signatures take a few per
+cent of the texts' room; only texts that they cannot tell apart are read again and compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm.components import connected
 from dimforge.llm.sketch import count_hashes, estimate
-from dimforge.llm.words import split_words, window_hashes
-from dimforge.session import discard, store
-
-#: Least and most bits of a token bitmap; between them it has at least eight for each member of the largest set.
-BITMAP, MOST_BITS = 1 << 11, 1 << 16
-#: Documents of one group that are compared in one task; larger groups are dealt out as pairs of blocks.
-BLOCK = 1000
-#: Sets of each group that all others are checked against before its trees are joined.
-HUBS = 2
+from dimforge.llm.words import mix, split_words, window_hashes
+from dimforge.session import ID_FILTER, discard, session_settings, store
+
+#: Bits of a signature, unless its set's size decides.
+BITMAP = 1 << 11
+#: Sets of one group whose signatures are compared in one task; larger groups are dealt out as pairs of blocks.
+BLOCK = 4000
+#: Shingles of one group whose texts are compared in one task; larger groups are dealt out likewise.
+BLOCK_SHINGLES = 1_000_000
+#: Pairs of nodes compared at once.
+STEP = 50_000
 #: Shingles looked through for partners in one task.
 BUCKET_SHINGLES = 1_000_000
 
@@ -43,106 +46,185 @@ def overlaps(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def _bitmap(found: np.ndarray, width: int = BITMAP) -> np.ndarray:
-    bits = np.zeros(width, np.uint8)
-    bits[found.astype(np.uint64) % np.uint64(width)] = 1
-    return np.packbits(bits)
+    """A signature: each bit tells whether an odd number of members fall on it.
 
-
-def _marks(found: np.ndarray) -> np.ndarray:
-    """The first 16 bits of each hash of a sorted set: enough to bound what two sets share closely."""
-    return (found >> np.uint64(48)).astype(np.uint16)
+    Two signatures differ in no more bits than their sets do in members. A wider one, folded
+    in half by XOR, is the narrower one of the same set.
+    """
+    return np.packbits((np.bincount((found % np.uint64(width)).astype(np.int64), minlength=width) & 1).astype(np.uint8))
 
 
-def _numbered(marks: np.ndarray) -> np.ndarray:
-    """Sorted marks, with equal ones told apart by their number, so that common elements count repeats."""
-    places = np.arange(len(marks))
-    first = np.maximum.accumulate(np.where(np.diff(marks.astype(np.int64), prepend=-1) > 0, places, 0))
-    return (marks.astype(np.int64) << 32) + places - first
+def _width(size: int, bits_each: int = 1) -> int:
+    return max(64, bits_each << (size - 1).bit_length())
 
 
 class SignatureTree:
     """Levels of nodes from single sets up to a root; each node joins two of the level below.
 
-    A node holds the OR of its sets' bitmaps, their least and greatest size, and the most
-    members that any of them lost to a bit that another member had set already. Similar sets
-    should stand together.
+    A node holds the AND and the OR of its sets' signatures, and the least and greatest of
+    their sizes, groups and parts. Only sets of one group and of different parts make pairs,
+    unless neither is given. Similar sets should stand together.
     """
 
-    def __init__(self, bitmaps: np.ndarray, sizes: np.ndarray) -> None:
-        lost = sizes - np.bitwise_count(bitmaps).sum(1, dtype=np.int64)
-        self.levels = [(bitmaps, sizes, sizes, lost)]
-        while len(bitmaps) > 1:
-            ends, (_, low, high, lost) = np.arange(0, len(bitmaps), 2), self.levels[-1]
-            bitmaps = np.bitwise_or.reduceat(bitmaps, ends)
-            self.levels.append((bitmaps, np.minimum.reduceat(low, ends), np.maximum.reduceat(high, ends), np.maximum.reduceat(lost, ends)))
+    _JOINS = (np.bitwise_and, np.bitwise_or, *[np.minimum, np.maximum] * 3)
+
+    def __init__(self, bitmaps: np.ndarray, sizes: np.ndarray, groups: np.ndarray | None = None, parts: np.ndarray | None = None) -> None:
+        groups = np.zeros(len(sizes), np.int64) if groups is None else groups
+        self.apart = parts is not None
+        parts = groups if parts is None else parts
+        self.levels = [(bitmaps, bitmaps, sizes, sizes, groups, groups, parts, parts)]
+        while len(self.levels[-1][0]) > 1:
+            ends = np.arange(0, len(self.levels[-1][0]), 2)
+            self.levels.append(tuple(join.reduceat(x, ends) for join, x in zip(self._JOINS, self.levels[-1])))
 
     def pairs(self, other: SignatureTree, percent: int) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of places in both trees, of equal height, whose sets may overlap by ``percent``."""
-        a = b = np.zeros(1, np.int64)
-        for depth in range(len(self.levels) - 1, -1, -1):
+        none = np.zeros(0, np.int64)
+        a, b = zip((none, none), *self.some_pairs(other, percent))
+        return np.concatenate(a), np.concatenate(b)
+
+    def some_pairs(self, other: SignatureTree, percent: int, once: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same pairs, a bounded number at a time; with ``once``, only those whose first place is less."""
+        todo = [(len(self.levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
+        while todo:
+            depth, a, b = todo.pop()
             mine, others = self.levels[depth], other.levels[depth]
             inside = (a < len(mine[0])) & (b < len(others[0]))
+            if once:
+                inside &= a <= b if depth else a < b
             a, b = a[inside], b[inside]
-            cuts = range(0, len(a), 100_000)
-            keep = np.concatenate([np.zeros(0, bool), *(self._possible([x[a[i:i + 100_000]] for x in mine], [x[b[i:i + 100_000]] for x in others],
-                                                                       percent) for i in cuts)])
+            keep = self.possible(mine, a, others, b, percent, self.apart)
             a, b = a[keep], b[keep]
             if depth:
                 a, b = np.repeat(2 * a, 4) + np.tile([0, 0, 1, 1], len(a)), np.repeat(2 * b, 4) + np.tile([0, 1, 0, 1], len(b))
-        return a, b
+                todo += [(depth - 1, a[i:i + STEP], b[i:i + STEP]) for i in range(0, len(a), STEP)]
+            elif len(a):
+                yield a, b
 
     @staticmethod
-    def _possible(a: list[np.ndarray], b: list[np.ndarray], percent: int) -> np.ndarray:
-        """Whether some set below each node of ``a`` may overlap enough with one below that of ``b``."""
-        (bits_a, low_a, high_a, lost_a), (bits_b, low_b, high_b, lost_b) = a, b
-        # common members set common bits, but for those that their own set lost
-        common = np.bitwise_count(bits_a & bits_b).sum(1, dtype=np.int64) + np.minimum(lost_a, lost_b)
-        most = np.minimum(common, np.minimum(high_a, high_b))
-        return 100 * most >= percent * np.maximum(np.maximum(low_a, low_b), low_a + low_b - most)
-
+    def possible(mine: tuple, a: np.ndarray, others: tuple, b: np.ndarray, percent: int, apart: bool) -> np.ndarray:
+        """Places of the pairs of nodes below which some two sets may overlap enough."""
+        low_a, high_a, from_a, to_a, part_a, last_a = (x[a] for x in mine[2:])
+        low_b, high_b, from_b, to_b, part_b, last_b = (x[b] for x in others[2:])
+        fit = (from_a <= to_b) & (from_b <= to_a) & (100 * np.minimum(high_a, high_b) >= percent * np.maximum(low_a, low_b))
+        if apart:
+            fit &= (part_a != last_b) | (part_b != last_a)
+        fit = np.flatnonzero(fit)
+        a, b = a[fit], b[fit]
+        differ = (np.bitwise_count(mine[0][a] & ~others[1][b]).sum(1, dtype=np.int64)
+                  + np.bitwise_count(others[0][b] & ~mine[1][a]).sum(1, dtype=np.int64))
+        return fit[(100 + percent) * differ <= (100 - percent) * (high_a + high_b)[fit]]
+
+
+def linked_parts(groups: np.ndarray, sizes: np.ndarray, signatures: list[bytes], percent: int,
+                 linked: Callable[[int, int], bool] = lambda a, b: True) -> np.ndarray:
+    """For each set, the place of one that stands for all that links within its group connect it with.
+
+    ``groups`` ascend. Sets are linked if their signatures leave room for it and ``linked``
+    agrees. All are checked against the first of their group, which joins most large groups of
+    similar sets with one check each; a tree finds the other pairs that may join two parts.
+    """
+    part = np.arange(len(groups))
+    starts, ends = np.searchsorted(groups, groups), np.searchsorted(groups, groups, "right")
+    widths = np.array(list(map(len, signatures)), np.int64)
+
+    def join(a: np.ndarray, b: np.ndarray) -> None:
+        order = np.argsort(a, kind="stable")
+        a, b = a[order], b[order]
+        cuts = np.flatnonzero(np.diff(a, prepend=-1)).tolist()
+        for low, high in zip(cuts, [*cuts[1:], len(a)]):
+            one, others = a[low], b[low:high]
+            group = part[starts[one]:ends[one]]
+            while len(others := others[part[others] != part[one]]):
+                if linked(one, others[0]):
+                    group[group == part[others[0]]] = part[one]
+                others = others[1:]
+
+    # signatures of sets that may be linked differ in width by this factor at most
+    reach = 1 << (-(-100 // percent) - 1).bit_length()
+    for width in np.unique(widths).tolist():
+        near = np.flatnonzero((widths >= width) & (widths <= width * reach))
+        bits = np.zeros((len(near), width // 8), np.uint64)
+        for wide in np.unique(widths[near]).tolist():
+            at = np.flatnonzero(widths[near] == wide)
+            data = np.frombuffer(b"".join([signatures[i] for i in near[at].tolist()]), np.uint64)
+            bits[at] = np.bitwise_xor.reduce(data.reshape(len(at), wide // width, width // 8), axis=1)
+        own = groups[near]
+        first, places = np.searchsorted(own, own), np.arange(len(near))
+        leaves = (bits, bits, *[sizes[near]] * 2, *[own] * 2, *[places] * 2)
+        at = SignatureTree.possible(leaves, first, leaves, places, percent, True)
+        at = at[np.minimum(widths[near[first[at]]], widths[near[at]]) == width]
+        join(near[first[at]], near[at])
+        # groups of two are settled, and so are those in one part
+        cuts = np.flatnonzero(first == places)
+        open_groups = (np.minimum.reduceat(part[near], cuts) < np.maximum.reduceat(part[near], cuts)) & (np.diff(cuts, append=len(near)) > 2)
+        rest = np.flatnonzero(np.repeat(open_groups, np.diff(cuts, append=len(near))))
+        if len(rest):
+            rest = rest[np.lexsort((sizes[near[rest]], part[near[rest]], own[rest]))]
+            tree = SignatureTree(bits[rest], sizes[near[rest]], own[rest], part[near[rest]])
+            for a, b in tree.some_pairs(tree, percent, once=True):
+                a, b = near[rest[a]], near[rest[b]]
+                new = np.minimum(widths[a], widths[b]) == width
+                join(a[new], b[new])
+    return part
+
+
+def _whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows that come sorted by ``key``, in frames that hold all rows of their keys."""
+    held = []
+    for batch in batches:
+        if len(batch):
+            keys = batch["key"].to_numpy()
+            cut = int(np.searchsorted(keys, keys[-1]))
+            if held and (cut or held[-1]["key"].iloc[-1] != keys[0]):
+                yield pd.concat([*held, batch[:cut]])
+                held = []
+            elif cut:
+                yield batch[:cut]
+            held.append(batch[cut:])
+    if held:
+        yield pd.concat(held)
+
+
+def _links(rows: pd.DataFrame, part: np.ndarray) -> pd.DataFrame:
+    ids, moved = rows["id"].to_numpy(), np.flatnonzero(part != np.arange(len(part)))
+    return pd.DataFrame({"a": ids[moved], "b": ids[part[moved]]})
+
+
+def _alike(percent: int):
+    """Links between sets of one ``key`` that their signatures cannot tell apart, one for each set at most."""
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _whole_groups(batches):
+            yield _links(rows, linked_parts(rows["key"].to_numpy(), rows["n"].to_numpy(), rows["signature"].tolist(), percent))
 
-def _padded(marks: list[np.ndarray], width: int, height: int) -> SignatureTree:
-    tree = SignatureTree(np.stack([_bitmap(x, width) for x in marks]), np.array(list(map(len, marks))))
-    while len(tree.levels) < height:
-        tree.levels.append(tree.levels[-1])
-    return tree
+    return join
 
 
-def _tree_join(percent: int):
-    """Candidate links between documents of different components in the groups of one task."""
+def _overlapping(size: int, percent: int):
+    """Links between texts of one ``key`` that do overlap, one for each text at most."""
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
-        for batch in batches:
-            rows = batch if held is None else pd.concat([held, batch])
-            groups = [g for _, g in rows.groupby(["token", "low", "high"], sort=False)]
-            held = groups.pop() if groups else None  # the last group may go on in the next batch
-            yield from map(links, groups)
-        if held is not None:
-            yield links(held)
-
-    def links(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["component", "n"], kind="stable")
-        own, low, high = group["block"].to_numpy(), group["low"].iloc[0], group["high"].iloc[0]
-        left, right = group[own == low], group[own == high]
-        if not len(left) or not len(right) or group["component"].nunique() == 1:
-            return pd.DataFrame({"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)})
-        height = max(len(left), len(right), 1).bit_length() + 1
-        width = min(MOST_BITS, max(BITMAP, 1 << (8 * int(group["n"].max())).bit_length()))
-        mine, others = ([np.frombuffer(x, np.uint16) for x in side["marks"]] for side in (left, right))
-        i, j = _padded(mine, width, height).pairs(_padded(others, width, height), percent)
-        new = left["component"].to_numpy()[i] != right["component"].to_numpy()[j]
-        i, j = i[new], j[new]
-        # the marks bound the overlap closely, so hardly any pair leaves the task that is no link
-        mine, others = ({k: _numbered(side[k]) for k in set(at.tolist())} for side, at in ((mine, i), (others, j)))
-        near = np.array([overlaps(mine[x], others[y], percent) for x, y in zip(i.tolist(), j.tolist())], bool)
-        a, b = left["id"].to_numpy()[i[near]], right["id"].to_numpy()[j[near]]
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+        for rows in _whole_groups(batches):
+            rows = rows.drop_duplicates(["key", "id"])
+            sets = [shingles(text, size) for text in rows["text"]]
+            signatures = [_bitmap(x, _width(len(x), 4)).tobytes() for x in sets]
+            yield _links(rows, linked_parts(rows["key"].to_numpy(), np.array(list(map(len, sets))), signatures, percent,
+                                            lambda a, b: overlaps(sets[a], sets[b], percent)))
 
     return join
 
 
+def _dealt(rows: DataFrame, group: str, blocks: Column) -> DataFrame:
+    """Rows by ``key``: one for each group, or for each pair of the blocks that a large group is cut into."""
+    rows = rows.withColumn("_blocks", F.greatest(F.lit(1), F.ceil(blocks)).cast("int")).withColumn("_own", F.pmod(F.xxhash64("id"), "_blocks"))
+    rows = rows.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    return rows.withColumn("key", F.xxhash64(group, F.least("_own", "_other"), F.greatest("_own", "_other"))).drop("_blocks", "_own", "_other")
+
+
 def _shared_shingles(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """All sets as ``row``, ``id``, ``n``; and the rare shingles that several sets share, as ``token``, ``id``."""
+    """All sets as ``row``, ``doc``, ``id``, ``n``, ``signature``; and those that share a rare shingle, as ``token``, ``size``, ``id``.
+
+    Shingles that the same sets share say the same, so ``token`` hashes these sets.
+    """
     spark = docs.sparkSession
     counts = spark.sparkContext.broadcast(count_hashes(docs.select("text"), lambda part: np.concatenate(
         [shingles(text, size) for text in part.column(0).to_pylist()])))
@@ -153,19 +235,20 @@ def _shared_shingles(docs: DataFrame, size: int, percent: int) -> tuple[DataFram
         for batch in batches:
             for low in range(0, batch.num_rows, 2000):
                 part = batch.slice(low, 2000)
-                ids, sizes, tokens = [], [], []
+                ids, sizes, signatures, tokens = [], [], [], []
                 for text in part.column(1).to_pylist():
                     found = shingles(text, size)
                     ids.append(int(np.bitwise_xor.reduce(found * (found | np.uint64(1)))) - (1 << 63) if len(found) else None)
                     sizes.append(len(found))
+                    signatures.append(_bitmap(found, _width(len(found))).tobytes() if len(found) else None)
                     # too few members are left after these to overlap enough without one of them
                     first = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
                     often = estimate(counts.value, found) if len(found) else found
                     order = np.lexsort((found, often))[:first]
                     tokens.append(found[order][often[order] > 1])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-                                                  pa.nulls(len(ids), pa.int32()), pa.nulls(len(ids), pa.binary()),
-                                                  pa.nulls(len(ids), pa.binary())], schema=arrow)
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
+                                                  pa.array(signatures, pa.binary()), pa.nulls(len(ids), pa.int32()),
+                                                  pa.nulls(len(ids), pa.binary()), pa.nulls(len(ids), pa.binary())], names=names)
                 known = {i: t for i, t in zip(ids, tokens) if i is not None}
                 if not known:
                     continue
@@ -177,13 +260,14 @@ def _shared_shingles(docs: DataFrame, size: int, percent: int) -> tuple[DataFram
                         for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
                 if rows:
                     b, t, o = zip(*rows)
-                    yield pa.RecordBatch.from_arrays([pa.nulls(len(b), pa.int64())] * 3 + [
-                        pa.array(b, pa.int32()), pa.array(t, pa.binary()), pa.array(o, pa.binary())], schema=arrow)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.nulls(len(b), pa.int64()), pa.nulls(len(b), part.column(2).type), *[pa.nulls(len(b), pa.int64())] * 2,
+                        pa.nulls(len(b), pa.binary()), pa.array(b, pa.int32()), pa.array(t, pa.binary()), pa.array(o, pa.binary())], names=names)
 
-    arrow = pa.schema([("row", pa.int64()), ("id", pa.int64()), ("n", pa.int64()), ("bucket", pa.int32()),
-                       ("tokens", pa.binary()), ("owners", pa.binary())])
-    found = store(docs.select("row", "text").mapInArrow(
-        scan, "row long, id long, n long, bucket int, tokens binary, owners binary"), "shingles")
+    schema = (f"row long, doc {docs.schema['doc'].dataType.simpleString()}, id long, n long, signature binary, "
+              "bucket int, tokens binary, owners binary")
+    names = ["row", "doc", "id", "n", "signature", "bucket", "tokens", "owners"]
+    found = store(docs.select("row", "text", "doc").mapInArrow(scan, schema), "shingles")
 
     def shared(rows: pd.DataFrame) -> pd.DataFrame:
         tokens = np.frombuffer(b"".join(rows["tokens"]), np.int64)
@@ -192,28 +276,21 @@ def _shared_shingles(docs: DataFrame, size: int, percent: int) -> tuple[DataFram
         tokens, owners = tokens[order], owners[order]
         new = np.r_[True, (tokens[1:] != tokens[:-1]) | (owners[1:] != owners[:-1])]
         tokens, owners = tokens[new], owners[new]
-        same = tokens[1:] == tokens[:-1]
-        several = np.r_[False, same] | np.r_[same, False]
-        return pd.DataFrame({"token": tokens[several], "id": owners[several]})
-
-    pairs = found.where("bucket is not null").groupBy("bucket").applyInPandas(shared, "token long, id long")
-    result = store(found.where("bucket is null").select("row", "id", "n"), "sets"), store(pairs, "shared")
+        starts = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]])
+        sizes = np.diff(starts, append=len(tokens))
+        who = np.add.reduceat(mix(owners.view(np.uint64)), starts).view(np.int64)
+        # of the shingles with the same owners, one is enough
+        chosen = np.zeros(len(starts), bool)
+        chosen[np.unique(who, return_index=True)[1]] = True
+        several = np.repeat(chosen & (sizes > 1), sizes)
+        return pd.DataFrame({"token": np.repeat(who, sizes)[several], "size": np.repeat(sizes, sizes)[several], "id": owners[several]})
+
+    pairs = found.where("bucket is not null").groupBy("bucket").applyInPandas(shared, "token long, size long, id long").distinct()
+    result = store(found.where("bucket is null").select("row", "doc", "id", "n", "signature"), "sets"), store(pairs, "shared")
     discard(found)
     return result
 
 
-def _verified(links: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The links ``a``, ``b`` whose texts do overlap; ``texts`` has one row for each ``id``."""
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = [overlaps(shingles(x, size), shingles(y, size), percent)
-                    for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    both = links.join(texts.selectExpr("id as a", "text as x"), "a").join(texts.selectExpr("id as b", "text as y"), "b")
-    return both.select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
-
-
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents that links connect: ``id``, ``row_hash``, ``n_shingles`` and ``component_id``.
 
@@ -222,54 +299,26 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75, id_col: st
     no words have no shingles and stand alone. ``row_hash`` hashes id and text, and there is
     one result row for each distinct pair of the two. A group of only NULL ids has NULL.
 
-    Documents with equal sets count as one from the start. In each group of sets that share a
-    rare shingle, all are first checked against one of them, and then against another from
-    outside their component. That joins most true groups, however large, with a few checks for
-    each set. Signature trees then find every other pair that may link two components.
+    Documents with equal sets count as one from the start. Signature trees first join the sets
+    that share a rare shingle and whose signatures leave room for a link. The texts of each
+    cluster that this gives then go to one task, which keeps the true links. Every task returns
+    one link for each set at most, so large groups of similar texts do not multiply.
     """
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row"))
-    sets, shared = _shared_shingles(docs.select("row", "text"), size, percent)
-    named = sets.distinct().join(docs.select("row", "doc").distinct(), "row")
-    # shingles with the same owners say the same: one of them is enough
-    owners = shared.groupBy("token").agg(F.bit_xor(F.xxhash64("id")).alias("who"), F.count("*").alias("size"))
-    groups = store(shared.join(owners.groupBy("who", "size").agg(F.min("token").alias("token")), "token").select(
-        "token", "id", "size"), "groups")
+    named, shared = _shared_shingles(docs, size, percent)
+    sets = store(named.where("id is not null").dropDuplicates(["id"]).select("id", "row", "n", "signature"), "sets")
+    by_key = lambda rows: rows.repartition("key").sortWithinPartitions("key")
+    signed = _dealt(shared, "token", F.col("size") / BLOCK).select("key", "id").join(sets.select("id", "n", "signature"), "id")
+    clusters = connected(store(by_key(signed).mapInPandas(_alike(percent), "a long, b long").distinct(), "candidates"))
     discard(shared)
-    # one text for each set that may have a partner
-    chosen = groups.select("id").distinct().join(sets.where("id is not null").groupBy("id").agg(F.min("row").alias("row")), "id")
-    texts = store(docs.select("row", "text").join(chosen, "row").dropDuplicates(["id"]).select("id", "text"), "texts")
-    links, tried, rest = None, None, groups.withColumn("component", F.col("id"))
-    for turn in range(HUBS):
-        hubs = rest.groupBy("token").agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("hub"))
-        pairs = rest.join(hubs, "token").where("component <> hub.component").select(
-            F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-        pairs = store(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "pairs")
-        if tried and pairs.isEmpty():
-            break
-        found = store(_verified(pairs, texts, size, percent), "links")
-        links, tried = (links.union(found), tried.union(pairs)) if links else (found, pairs)
-        parts = connected(links)
-        placed = groups.join(parts, groups.id == parts.node, "left").select(
-            "token", "size", "id", F.coalesce("component", "id").alias("component"))
-        split = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-        rest = store(placed.join(split.select("token"), "token"), "rest")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    rest = rest.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingles(text, size) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([_marks(x).tobytes() for x in found], pa.binary()),
-                                              pa.array(map(len, found), pa.int64())], names=["id", "marks", "n"])
-
-    signed = texts.join(rest.select("id").distinct(), "id", "left_semi").mapInArrow(sign, "id long, marks binary, n long")
-    dealt = rest.join(signed, "id").select("token", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                                           "block", "id", "component", "n", "marks")
-    candidates = dealt.repartition("token", "low", "high").sortWithinPartitions("token", "low", "high").mapInPandas(
-        _tree_join(percent), "a long, b long").distinct()
-    links = links.union(store(_verified(candidates.join(tried, ["a", "b"], "left_anti"), texts, size, percent), "links"))
-    discard(texts)
-    joined = named.join(connected(links), named.id == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
+    clusters = store(clusters.join(sets.drop("signature"), clusters.node == sets.id).select("component", "id", "row", "n"), "clusters")
+    weights = clusters.groupBy("component").agg(F.sum("n").alias("weight"))
+    placed = _dealt(clusters.join(weights, "component"), "component", F.col("weight") / BLOCK_SHINGLES).select("key", "id", "row")
+    with session_settings(docs.sparkSession, ID_FILTER):
+        texts = by_key(docs.select("row", "text").join(placed, "row").select("key", "id", "text"))
+        links = store(texts.mapInPandas(_overlapping(size, percent), "a long, b long"), "links")
+    joined = named.select("row", "doc", "id", "n").distinct()
+    joined = joined.join(connected(links), joined.id == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
     least = joined.where("id is not null").groupBy("component").agg(F.min("doc").alias("least"))
     return joined.join(least, "component", "left").select(
         F.col("doc").alias("id"), F.col("row").alias("row_hash"), F.col("n").alias("n_shingles"),

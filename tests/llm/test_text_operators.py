@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +70,29 @@ def test_tree_finds_every_overlapping_pair():
     assert true <= found and len(found) < len(sets) ** 2 / 2
 
 
+def test_parts_match_a_plain_search_with_one_link_for_each_set():
+    rnd = np.random.default_rng(5)
+    sets, groups = [], []
+    for group in range(12):
+        base = np.unique(rnd.integers(0, 1 << 62, rnd.integers(1, 400)).astype(np.uint64))
+        for _ in range(rnd.integers(1, 40)):  # near copies, of which some pairs link and others do not
+            sets.append(np.unique(np.r_[base[rnd.random(len(base)) < 0.87], rnd.integers(0, 1 << 62, 2).astype(np.uint64)]))
+            groups.append(group)
+    least = list(range(len(sets)))
+    linked = [(i, j) for i in least for j in range(i) if groups[i] == groups[j] and signature_tree.overlaps(sets[i], sets[j], 75)]
+    for _ in range(9):
+        for i, j in linked:
+            least[i] = least[j] = min(least[i], least[j])
+    signatures = [signature_tree._bitmap(s, signature_tree._width(len(s))).tobytes() for s in sets]
+    rows = pd.DataFrame({"key": groups, "id": range(len(sets)), "n": list(map(len, sets)), "signature": signatures})
+    part = signature_tree.linked_parts(rows["key"].to_numpy(), rows["n"].to_numpy(), signatures, 75,
+                                       lambda a, b: signature_tree.overlaps(sets[a], sets[b], 75))
+    assert len({*zip(part.tolist(), least)}) == len({*least}) == len({*part.tolist()})
+    # groups may be cut anywhere between batches
+    found = pd.concat(signature_tree._alike(75)(iter([rows[:50], rows[50:51], rows[51:]])))
+    assert len(linked) > len(sets) > len(found) and found["a"].is_unique
+
+
 def test_repeats_match_all_windows(docs):
     rows = docs.collect()
     order = lambda r: (r.doc_id is None, r.doc_id or 0)
