@@ -33,7 +33,7 @@ def user_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     if first is None:
         return active.withColumn("state", F.lit("")).groupBy("event_date").agg(*counts)
     load_daily_snapshots(spark, active, target, days(first, last), lambda prev, today, d: fa.growth_state_step(prev, today, "user_id"),
-                         period_col="event_date")
+                         period_col="event_date", key="user_id")
     return w.read_written(spark, target).groupBy("event_date").agg(*counts)
 
 

@@ -239,7 +239,7 @@ def browser_active_days(ev: DataFrame, dev: DataFrame) -> DataFrame:
 
 
 def _staged_days(spark: SparkSession, daily: DataFrame, day_col: str = "event_date"):
-    """Stage per-day rows partitioned by day; returns a reader of one day's rows."""
+    """Stage per-day rows partitioned by day; returns a reader of one day's rows, and their folder."""
     path = new_table_path(spark, "daily_staged")
     w.overwrite_table(daily, path, [day_col])
     present = w.written_periods(spark, path, day_col)
@@ -249,21 +249,26 @@ def _staged_days(spark: SparkSession, daily: DataFrame, day_col: str = "event_da
         if w.partition_value(day) in present:
             return w.read_partition(spark, path, day_col, day, template.schema).drop(day_col)
         return template
-    return read
+    return read, path
+
+
+#: Staged bytes for each bucket of the daily snapshots.
+BUCKET_BYTES = 32 << 20
 
 
 def load_daily_snapshots(spark: SparkSession, daily: DataFrame, target: str, periods, step,
                          period_col: str = "snapshot_date", chain=None, resume: bool = True,
-                         before=None) -> None:
+                         before=None, key: str | None = None) -> None:
     """Stage the per-day input and run one snapshot step per day into ``target``.
 
     By default days already
     written are skipped (resume). To replay days after late data, pass ``resume=False``
     with the days from the first invalidated one through D1 and ``before`` the day
-    preceding it.
+    preceding it. ``key`` is the column on which ``step`` joins the previous snapshot.
     """
-    read = _staged_days(spark, daily)
-    w.run_period_steps(spark, target, period_col, periods, lambda prev, d: step(prev, read(d), d), chain, resume, before)
+    read, path = _staged_days(spark, daily)
+    buckets = max(1, -(-w.stored_bytes(spark, path) // BUCKET_BYTES)) if key else 1
+    w.run_period_steps(spark, target, period_col, periods, lambda prev, d: step(prev, read(d), d), chain, resume, before, key, buckets)
 
 
 def users_cumulated_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,7 +277,7 @@ def users_cumulated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     d0, d1 = event_day_bounds(ev)
     target = new_table_path(spark, "users_cumulated")
     load_daily_snapshots(spark, active_days(ev, "user_id"), target, days(d0, d1),
-                         lambda prev, today, d: fa.datelist_step(prev, today, "user_id", d))
+                         lambda prev, today, d: fa.datelist_step(prev, today, "user_id", d), key="user_id")
     return w.read_written(spark, target, ["user_id", "snapshot_date", "dates_active"])
 
 
@@ -284,7 +289,7 @@ def user_devices_cumulated_load(spark: SparkSession, data_dir: str) -> DataFrame
     load_daily_snapshots(
         spark, browser_active_days(ev, devices(spark, data_dir)), target, days(d0, d1),
         lambda prev, today, d: fa.map_datelist_step(prev, today, "user_id", "browser_type", d,
-                                                    "device_activity_datelist"))
+                                                    "device_activity_datelist"), key="user_id")
     return w.read_partition(spark, target, "snapshot_date", d1).select(
         "user_id", "snapshot_date", "device_activity_datelist")
 
@@ -296,7 +301,7 @@ def hosts_cumulated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_table_path(spark, "hosts_cumulated")
     load_daily_snapshots(spark, active_days(ev, "host"), target, days(d0, d1),
                          lambda prev, today, d: fa.datelist_step(prev, today, "host", d,
-                                                                 dates_col="host_activity_datelist"))
+                                                                 dates_col="host_activity_datelist"), key="host")
     return w.read_partition(spark, target, "snapshot_date", d1).select(
         "host", "snapshot_date", "host_activity_datelist")
 
@@ -423,7 +428,7 @@ def load_monthly_user_site_hits(spark: SparkSession, ev: DataFrame, target: str,
     """Daily month-to-date snapshots, one partition per date_partition; a new month starts afresh."""
     load_daily_snapshots(spark, _user_day_hits(ev), target, periods,
                          lambda prev, today, d: fa.month_array_step(prev, today, "user_id", d),
-                         period_col="date_partition", chain=_same_month, resume=resume, before=before)
+                         period_col="date_partition", chain=_same_month, resume=resume, before=before, key="user_id")
 
 
 MONTHLY_HITS_COLUMNS = ["user_id", "month_start", "hit_array", "first_found_date", "date_partition"]
@@ -478,7 +483,7 @@ def load_array_metrics(spark: SparkSession, ev: DataFrame, target: str, periods,
     load_daily_snapshots(
         spark, _user_day_hits(ev), target, periods,
         lambda prev, today, d: fa.metric_array_upsert(prev, today, "user_id", d, METRIC, count_col="hits"),
-        period_col="load_date", chain=_same_month, resume=resume, before=before)
+        period_col="load_date", chain=_same_month, resume=resume, before=before, key="user_id")
 
 
 def array_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -528,7 +533,7 @@ def load_host_activity_reduced(spark: SparkSession, ev: DataFrame, target: str,
     daily = (ev.where(F.col("event_time").isNotNull())
              .groupBy("host", _day().alias("event_date"))
              .agg(F.count("*").alias("hits"), F.count_distinct("user_id").alias("visitors")))
-    read = _staged_days(spark, daily)
+    read, _ = _staged_days(spark, daily)
     staging = new_table_path(spark, "host_activity_staging")
     done_months = w.written_periods(spark, target, "month_start")
     for d in periods:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimforge.operators.facts import dedup_by_key
+from dimforge.session import session_settings
 
 
 def partition_value(value) -> str:
@@ -71,6 +73,23 @@ def overwrite_period(df: DataFrame, root: str, period_col: str, value) -> None:
     rows.write.mode("overwrite").parquet(partition_path(root, period_col, value))
 
 
+def overwrite_keyed_period(df: DataFrame, root: str, period_col: str, value, key: str, buckets: int) -> str | None:
+    """Replace one period's partition by files bucketed on ``key``, so that a join on it does not shuffle them.
+
+    Returns the name of a table over the partition, which alone knows of the buckets; other
+    readers see plain files. Dropping it leaves them. An empty period has no such table.
+    """
+    spark, table, path = df.sparkSession, f"period_{uuid4().hex}", partition_path(root, period_col, value)
+    rows = df.where(F.col(period_col) == F.lit(value)).drop(period_col)
+    rows.write.mode("overwrite").bucketBy(buckets, key).option("path", path).saveAsTable(table)
+    if spark.table(table).inputFiles():
+        return table
+    # bucketed writes leave no file for no rows, and so no schema
+    spark.sql(f"DROP TABLE {table}")
+    spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(path)
+    return None
+
+
 def read_written(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read back a written table, partition columns included."""
     df = spark.read.parquet(root)
@@ -114,7 +133,7 @@ def written_periods(spark: SparkSession, root: str, period_col: str) -> set[str]
 def run_period_steps(spark: SparkSession, root: str, period_col: str, periods: Sequence,
                      step: Callable[[DataFrame | None, object], DataFrame],
                      chain: Callable[[object, object], bool] | None = None,
-                     resume: bool = True, before=None) -> None:
+                     resume: bool = True, before=None, key: str | None = None, buckets: int = 1) -> None:
     """Build one snapshot per period from the previous snapshot and write each as a partition.
 
     ``step(prev, period)`` returns the snapshot of ``period``; ``prev`` is the stored
@@ -127,6 +146,9 @@ def run_period_steps(spark: SparkSession, root: str, period_col: str, periods: S
     every given period is rebuilt and replaced, which reruns one period or replays a
     range after late data; ``before`` names the stored period that precedes the first.
     A missing snapshot of a preceding period is an error, so history is never begun anew.
+
+    With ``key``, snapshots are stored in ``buckets`` by it, so that a step which joins the
+    previous one on ``key`` shuffles the period's new rows only.
     """
     periods = list(periods)
     done = written_periods(spark, root, period_col)
@@ -138,6 +160,7 @@ def run_period_steps(spark: SparkSession, root: str, period_col: str, periods: S
     schema = (spark.read.parquet(root).drop(period_col).schema
               if done and (start > 0 or before is not None) else None)
     available = set(done)
+    table = None
     for i in range(start, len(periods)):
         period = periods[i]
         prior = periods[i - 1] if i > 0 else before
@@ -146,11 +169,21 @@ def run_period_steps(spark: SparkSession, root: str, period_col: str, periods: S
         if linked:
             if partition_value(prior) not in available:
                 raise ValueError(f"{root} has no snapshot of {period_col}={prior}, which {period} builds on")
-            prev = read_partition(spark, root, period_col, prior, schema)
+            prev = (spark.table(table).withColumn(period_col, F.lit(prior)) if table else
+                    read_partition(spark, root, period_col, prior, schema))
         snapshot = step(prev, period).withColumn(period_col, F.lit(period))
-        overwrite_period(snapshot, root, period_col, period)
+        if key:
+            with session_settings(spark, {"spark.sql.shuffle.partitions": str(buckets)}):
+                new = overwrite_keyed_period(snapshot, root, period_col, period, key, buckets)
+            if table:
+                spark.sql(f"DROP TABLE {table}")
+            table = new
+        else:
+            overwrite_period(snapshot, root, period_col, period)
         available.add(partition_value(period))
         schema = snapshot.drop(period_col).schema
+    if table:
+        spark.sql(f"DROP TABLE {table}")
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:

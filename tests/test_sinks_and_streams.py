@@ -275,6 +275,33 @@ def test_replay_from_first_late_day_equals_a_full_load(spark, data_root):
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
 
 
+def test_daily_loads_do_not_shuffle_the_previous_snapshot(spark, capsys):
+    import datetime as dt
+
+    from dimforge.operators import facts as fa
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(5)]
+    active = {days[1]: [("a", "x"), ("b", "y")], days[2]: [("a", "y")], days[4]: [("c", "x"), ("a", "x")]}
+    daily = spark.createDataFrame([(u, b, d) for d, rows in active.items() for u, b in rows], "u string, b string, event_date date")
+    root, shuffled = os.path.join(_scratch(), "keyed"), []
+
+    def step(prev, today, day):
+        out = fa.map_datelist_step(prev, today, "u", "b", day, "m")
+        if prev is not None and day > days[2]:
+            with session.session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+                out.explain()
+            plan = capsys.readouterr().out
+            shuffled.append(plan.count("Exchange hashpartitioning"))
+        return out
+
+    web.load_daily_snapshots(spark, daily, root, days, step, key="u")
+    assert shuffled and max(shuffled) <= 1
+    web.load_daily_snapshots(spark, daily, root, [days[2]], lambda p, t, d: fa.map_datelist_step(p, t, "u", "b", d, "m"), resume=False, before=days[1], key="u")
+    got = {(r.snapshot_date, r.u): r.m for r in spark.read.parquet(root).collect()}
+    assert got == {(d, u): {b: ds for b in "xy" if (ds := [e for e in days if e <= d and (u, b) in active.get(e, [])])}
+                   for d in days for u in "abc" if any(u == v for e in days if e <= d for v, _ in active.get(e, []))}
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("period_")]
+
+
 def test_missing_previous_snapshot_is_an_error(spark):
     step = lambda prev, p: spark.range(1).withColumn("total", F.lit(p)) if prev is None else prev.drop("p")
     root = os.path.join(_scratch(), "gap")
