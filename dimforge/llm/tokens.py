@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 
@@ -13,11 +13,25 @@ import numpy as np
 _GAP = re.compile(r"(?<=\S) (?=\S)")
 _ODD_SPACE = re.compile(r"\s |^ | $| \s")
 #: Western European letters, then perhaps punctuation: two pieces to any word-splitting tokenizer.
-_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#*$%&]*)")
 #: Distinct chunks that one task remembers; rarer ones beyond it are encoded again.
 REMEMBERED = 800_000
 
 
+class Remembered(dict):
+    """Ids of strings: new ones are encoded when they are first looked up, and kept while there is room."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        super().__init__({"": b""})
+        self.encode = encode
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self.encode(text)
+        if len(self) < REMEMBERED:
+            self[text] = ids
+        return ids
+
+
 class ChunkEncoder:
     """Encodes texts with a ``tokenizers`` file, giving the ids of the whole-text call as uint16 or uint32.
 
@@ -38,8 +52,9 @@ class ChunkEncoder:
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         #: How the tokenizer spells a letter to its model.
         self.spelling = {c: split(chr(c))[0][0] for c in (32, *range(192, 256)) if _WORD.fullmatch(chr(c)) or self.keeps_space}
-        self.inner: dict[str, bytes] = {"": b""}
-        self.first: dict[str, bytes] = {"": b""}
+        self.marks = Remembered(lambda mark: self._ids([mark])[0])
+        self.inner = Remembered(lambda chunk: self._chunk(chunk, self.inner, " " if self.keeps_space else ""))
+        self.first = Remembered(lambda chunk: self._chunk(chunk, self.first, ""))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -51,49 +66,30 @@ class ChunkEncoder:
             spelled = spelled.translate(self.spelling)
         return array(self.dtype.char, [t.id for t in self.model.tokenize(spelled)]).tobytes()
 
-    def _encode(self, chunks: dict[str, None], known: dict[str, bytes], lead: str) -> dict[str, bytes]:
-        """Ids of new distinct chunks, each with ``lead`` before it."""
-        found: dict[str, bytes] = {}
-        marks: dict[str, bytes] = {"": b"", "\n": self._ids(["\n"])[0]}
-        odd = []
-        for chunk in chunks:
+    def _chunk(self, chunk: str, known: Remembered, lead: str) -> bytes:
+        """Ids of a chunk with ``lead`` before it."""
+        one, two = _WORD.fullmatch(chunk), None
+        if not one:
             # a line may end inside a chunk; the word after it has no space before it
             head, line, tail = chunk.partition("\n")
-            one, two = _WORD.fullmatch(head), _WORD.fullmatch(tail) if line else None
-            if not one or bool(line) != bool(two):
-                odd.append(chunk)
-                continue
-            word, end = one.groups()
-            ids = found.get(word) or known.get(word)
-            if ids is None:
-                ids = found[word] = self._word(word, lead)
-            if end or line:
-                after = two[2] if two else ""
-                for mark in (end, after):
-                    if mark not in marks:
-                        marks[mark] = self._ids([mark])[0]
-                found[chunk] = ids + marks[end] + (marks[line] + self._word(two[1], "") + marks[after] if two else b"")
-        found.update(zip(odd, self._ids([lead + c for c in odd])))
-        return found
-
-    def _joined(self, texts: list[list[str]], known: dict[str, bytes], lead: str) -> list[bytes]:
-        """The ids of each text's chunks, joined; new chunks are remembered while there is room."""
-        out = [list(map(known.get, chunks)) for chunks in texts]
-        missing = [i for i, parts in enumerate(out) if None in parts]
-        if missing:
-            new = self._encode(dict.fromkeys(c for i in missing for c in texts[i] if c not in known), known, lead)
-            for i in missing:
-                out[i] = [new.get(c, p) for c, p in zip(texts[i], out[i])]
-            known.update(islice(new.items(), max(0, REMEMBERED - len(known))))
-        return list(map(b"".join, out))
+            one, two = _WORD.fullmatch(head), _WORD.fullmatch(tail)
+            if not (line and one and two):
+                return self._ids([lead + chunk])[0]
+        word, end = one.groups()
+        if self.lowers:
+            word = word.lower()
+        ids = self._word(word, lead) if word == chunk else known[word]
+        if end:
+            ids += self.marks[end]
+        return ids + self.marks["\n"] + self._word(two[1], "") + self.marks[two[2]] if two else ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian bytes of ``dtype``; NULL counts as empty."""
         if self.keeps_space:
             split = [_GAP.split(t) if _ODD_SPACE.search(t) else t.split(" ") for t in (t or "" for t in texts)]
-            heads = self._joined([[chunks.pop(0)] for chunks in split], self.first, "")
-            return [a + b for a, b in zip(heads, self._joined(split, self.inner, " "))]
-        return self._joined([(t or "").split(" ") for t in texts], self.inner, "")
+            return [self.first[chunks.pop(0)] + b"".join(map(self.inner.__getitem__, chunks)) for chunks in split]
+        # to these files a line feed is a space like any other
+        return [b"".join(map(self.inner.__getitem__, (t or "").replace("\n", " ").split(" "))) for t in texts]
 
 
 @lru_cache(maxsize=1)

@@ -222,6 +222,13 @@ def test_chunks_encode_like_whole_texts(name):
     assert codec.encode(texts) == [np.array(plain.encode(t, add_special_tokens=False).ids, codec.dtype).tobytes() for t in texts]
 
 
+def test_words_are_remembered_whatever_line_they_end():
+    codec = ChunkEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    one = codec.encode(["harbour lantern, meadow"])
+    known = len(codec.inner)
+    assert codec.encode(["harbour\nlantern,\nmeadow"]) == one and len(codec.inner) == known
+
+
 def test_token_store_round_trip(spark, docs, tmp_path):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
