@@ -313,9 +313,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75, id_col: st
     discard(shared)
     clusters = store(clusters.join(sets.drop("signature"), clusters.node == sets.id).select("component", "id", "row", "n"), "clusters")
     weights = clusters.groupBy("component").agg(F.sum("n").alias("weight"))
-    placed = _dealt(clusters.join(weights, "component"), "component", F.col("weight") / BLOCK_SHINGLES).select("key", "id", "row")
+    # stored, so that Spark can filter the texts by its rows before it shuffles them; a set alone has nothing to be compared with
+    compared = store(clusters.join(weights, "component"), "compared").where("weight > n")
     with session_settings(docs.sparkSession, ID_FILTER):
-        texts = by_key(docs.select("row", "text").join(placed, "row").select("key", "id", "text"))
+        texts = _dealt(docs.select("row", "text").join(compared, "row"), "component", F.col("weight") / BLOCK_SHINGLES)
+        texts = by_key(texts.select("key", "id", "text"))
         links = store(texts.mapInPandas(_overlapping(size, percent), "a long, b long"), "links")
     joined = named.select("row", "doc", "id", "n").distinct()
     joined = joined.join(connected(links), joined.id == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))

@@ -17,7 +17,7 @@ from dimforge.llm import (chats, decontaminate, line_rules, packing, personal_da
                           token_store, url_lists)
 from dimforge.llm.components import connected
 from dimforge.llm.tokens import ChunkEncoder
-from dimforge.session import store
+from dimforge.session import NO_BROADCAST, session_settings, store
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 SPACE = r"[^\x20\x09-\x0D]+"
@@ -229,6 +229,22 @@ def test_words_are_remembered_whatever_line_they_end():
     assert codec.encode(["harbour\nlantern,\nmeadow"]) == one and len(codec.inner) == known
 
 
+def test_only_texts_with_a_possible_partner_are_shuffled(spark, monkeypatch, tmp_path):
+    rows = [(i, " ".join(f"w{i // 2 if i < 8 else i}x{k}" for k in range(40)) + f" end{i}") for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    plans = {}
+
+    def watched(frame, name):
+        plans[name] = frame._jdf.queryExecution().optimizedPlan().toString()
+        return store(frame, name)
+
+    monkeypatch.setattr(signature_tree, "store", watched)
+    with session_settings(spark, NO_BROADCAST):
+        groups = signature_tree.similar_groups(spark.read.parquet(str(tmp_path / "docs"))).collect()
+    assert {r.id: r.component_id for r in groups} == {i: i // 2 * 2 if i < 8 else i for i in range(40)}
+    assert "might_contain" in plans["links"]
+
+
 def test_token_store_round_trip(spark, docs, tmp_path):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
