@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimforge.llm.rows import small_batches
+
 #: Upper case to lower case, everything but letters, digits and non-ASCII bytes to a space.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
               for b in range(256))
@@ -112,7 +114,8 @@ class ItemAutomaton:
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, text_col: str = "text",
-                  item_id: str = "item_id", item_text: str = "text", block_bytes: int = 1 << 20) -> DataFrame:
+                  item_id: str = "item_id", item_text: str = "text", block_bytes: int = 1 << 20,
+                  finish: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda found: found) -> DataFrame:
     """Add to each document the word spans that test items cover.
 
     Adds ``_n_words`` (long), ``_spans`` (array of [start, end) word positions) and
@@ -124,6 +127,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, text_col:
     The items are a stated query set: they run against all documents in blocks of
     ``block_bytes`` of item text, which bounds the automaton that each task holds. One block
     is the usual case; each further block is one more narrow pass, without a shuffle.
+    ``finish`` may change rows once all their spans are known, in the tasks of the last pass.
     """
     spark = docs.sparkSession
     items = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("id"), F.col(item_text).alias("text"))
@@ -137,8 +141,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, text_col:
         automaton = spark.sparkContext.broadcast(
             ItemAutomaton([(r.id, w) for r in rows if (w := item_words(r.text))], window))
 
-        def scan(batches: Iterator[pa.RecordBatch], automaton=automaton) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+        def scan(batches: Iterator[pa.RecordBatch], automaton=automaton, last=block == blocks - 1) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches):
                 counts, spans, names = [], [], []
                 for text, old, had in zip(*(batch.column(c).to_pylist() for c in (text_col, "_spans", "_items"))):
                     words = item_words(text)
@@ -148,8 +152,9 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, text_col:
                     names.append(sorted({*(had or []), *found}))
                 added = {"_n_words": pa.array(counts, pa.int64()), "_spans": pa.array(spans, pa.list_(pa.list_(pa.int32()))),
                          "_items": pa.array(names, pa.list_(pa.string()))}
-                yield pa.RecordBatch.from_arrays([added.get(c, batch.column(i)) for i, c in enumerate(batch.schema.names)],
-                                                 names=batch.schema.names)
+                found = pa.RecordBatch.from_arrays([added.get(c, batch.column(i)) for i, c in enumerate(batch.schema.names)],
+                                                   names=batch.schema.names)
+                yield finish(found) if last else found
 
         out = out.mapInArrow(scan, schema)
     return out
@@ -188,20 +193,16 @@ def without_spans(text: str, spans: list[list[int]]) -> str:
     return b"".join([*parts, raw[done:]]).decode("utf-8", "surrogatepass")
 
 
-def cut_passages(found: DataFrame, least: int, text_col: str = "text") -> DataFrame:
+def cut_passages(found: pa.RecordBatch, least: int, text_col: str = "text") -> pa.RecordBatch:
     """Cut the ``_spans`` of at least ``least`` words out of the texts; ``n_chars`` follows, where there is one."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            new = {c: batch.column(c).to_pylist() for c in (text_col, "n_chars") if c in batch.schema.names}
-            for i, spans in enumerate(batch.column("_spans").to_pylist()):
-                if long := [s for s in spans or [] if s[1] - s[0] >= least]:
-                    new[text_col][i] = without_spans(new[text_col][i], long)
-                    if "n_chars" in new:
-                        new["n_chars"][i] = len(new[text_col][i])
-            yield pa.RecordBatch.from_arrays([pa.array(new[c], batch.schema.field(c).type) if c in new else batch.column(c)
-                                              for c in batch.schema.names], names=batch.schema.names)
-
-    return found.mapInArrow(cut, found.schema)
+    new = {c: found.column(c).to_pylist() for c in (text_col, "n_chars") if c in found.schema.names}
+    for i, spans in enumerate(found.column("_spans").to_pylist()):
+        if long := [s for s in spans or [] if s[1] - s[0] >= least]:
+            new[text_col][i] = without_spans(new[text_col][i], long)
+            if "n_chars" in new:
+                new["n_chars"][i] = len(new[text_col][i])
+    return pa.RecordBatch.from_arrays([pa.array(new[c], found.schema.field(c).type) if c in new else found.column(c)
+                                       for c in found.schema.names], names=found.schema.names)
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, window: int = 13, percent: int = 5, least: int = 13) -> DataFrame:
@@ -210,8 +211,8 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = 13, percent:
     Documents that items cover by ``percent`` per cent or more go whole. The others lose each
     covered span of ``least`` words or more; shorter ones, from short items, stay.
     """
-    found = find_passages(docs, items, window).where(~is_contaminated(percent))
-    return cut_passages(found, least).select(*docs.columns)
+    found = find_passages(docs, items, window, finish=lambda rows: cut_passages(rows, least))
+    return found.where(~is_contaminated(percent)).select(*docs.columns)
 
 
 def item_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -229,6 +229,13 @@ def test_words_are_remembered_whatever_line_they_end():
     assert codec.encode(["harbour\nlantern,\nmeadow"]) == one and len(codec.inner) == known
 
 
+def test_passages_are_found_and_cut_in_one_python_pass(spark):
+    docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
+    items = spark.createDataFrame([("i", "x y")], "item_id string, text string")
+    plan = decontaminate.decontaminate(docs, items)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_only_texts_with_a_possible_partner_are_shuffled(spark, monkeypatch, tmp_path):
     rows = [(i, " ".join(f"w{i // 2 if i < 8 else i}x{k}" for k in range(40)) + f" end{i}") for i in range(40)]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
