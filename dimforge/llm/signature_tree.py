@@ -32,6 +32,10 @@ BLOCK_SHINGLES = 1_000_000
 STEP = 50_000
 #: Shingles looked through for partners in one task.
 BUCKET_SHINGLES = 1_000_000
+#: Tasks for each core that count shingles.
+TASKS_EACH = 2
+#: Size classes for each doubling of a set's size.
+CLASSES = 8
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -45,6 +49,54 @@ def overlaps(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
+def _set_id(found: np.ndarray) -> int:
+    """Equal sets have equal ids (signed, 64 bits); the last byte is the class of the set's size."""
+    mixed = int(np.bitwise_xor.reduce(found * (found | np.uint64(1))))
+    return (mixed | 255) - 255 + int(CLASSES * np.log2(len(found))) - (1 << 63)
+
+
+def prefix_tokens(found: np.ndarray, often: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest members of a set, of which each set linked with it has one.
+
+    Of two linked sets, the smaller one has the rarest common member among its first ones.
+    Bit 32 of each hash is set to 0 for these, and to 1 for the others.
+    """
+    size = len(found)
+    # too few members are left after these to overlap enough without one of them
+    some, first = (size + 1 - -(-part * size // whole) for part, whole in ((percent, 100), (2 * percent, 100 + percent)))
+    order = np.lexsort((found, often))[:some]
+    return (found[order] & ~np.uint64(1 << 32) | (np.arange(some) >= first).astype(np.uint64) << np.uint64(32))[often[order] > 1]
+
+
+def sharing_sets(tokens: np.ndarray, owners: np.ndarray, percent: int) -> pd.DataFrame:
+    """Sets that have a token in common and may be linked by their sizes and its places, as ``token``, ``size``, ``id``.
+
+    ``tokens`` are upper halves of what ``prefix_tokens`` returns, and ``owners`` ids of their sets.
+    A half is enough to tell the tokens of a bucket apart; sets that it mixes up are compared in
+    vain. Tokens that the same sets share say the same, so one is kept, and ``token`` hashes these sets.
+    """
+    # sizes of linked sets are at most so many classes apart, and different tokens more
+    reach = int(1 + CLASSES * np.log2(100 / percent))
+    keys = tokens.astype(np.int64) >> 1 << 9 | owners & 255
+    order = np.lexsort((tokens & 1, owners, keys))
+    keys, owners, late = keys[order], owners[order], (tokens[order] & 1).astype(bool)
+    new = np.r_[True, (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])]
+    keys, owners, late = keys[new], owners[new], late[new]
+    cuts = np.r_[True, np.diff(keys) > reach]
+    group = np.cumsum(cuts) - 1
+    # the smaller of two linked sets has the token among its first ones
+    least = np.minimum.reduceat(np.where(late, 256, keys & 255), np.flatnonzero(cuts))
+    fit = ~late | (least[group] <= keys & 255)
+    owners, group = owners[fit], group[fit]
+    starts = np.flatnonzero(np.diff(group, prepend=-1))
+    sizes = np.diff(starts, append=len(group))
+    who = np.add.reduceat(mix(owners.view(np.uint64)), starts).view(np.int64)
+    chosen = np.zeros(len(starts), bool)
+    chosen[np.unique(who, return_index=True)[1]] = True
+    several = np.repeat(chosen & (sizes > 1), sizes)
+    return pd.DataFrame({"token": np.repeat(who, sizes)[several], "size": np.repeat(sizes, sizes)[several], "id": owners[several]})
+
+
 def _bitmap(found: np.ndarray, width: int = BITMAP) -> np.ndarray:
     """A signature: each bit tells whether an odd number of members fall on it.
 
@@ -221,12 +273,10 @@ def _dealt(rows: DataFrame, group: str, blocks: Column) -> DataFrame:
 
 
 def _shared_shingles(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """All sets as ``row``, ``doc``, ``id``, ``n``, ``signature``; and those that share a rare shingle, as ``token``, ``size``, ``id``.
-
-    Shingles that the same sets share say the same, so ``token`` hashes these sets.
-    """
-    spark = docs.sparkSession
-    counts = spark.sparkContext.broadcast(count_hashes(docs.select("text"), lambda part: np.concatenate(
+    """All sets as ``row``, ``doc``, ``id``, ``n``, ``signature``; and those that share a rare shingle, as ``token``, ``size``, ``id``."""
+    context = docs.sparkSession.sparkContext
+    # each task sends counters of a fixed size, so there are no more tasks than keep all cores busy
+    counts = context.broadcast(count_hashes(docs.select("text").coalesce(TASKS_EACH * context.defaultParallelism), lambda part: np.concatenate(
         [shingles(text, size) for text in part.column(0).to_pylist()])))
     words = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, words * (100 - percent) // 600 // BUCKET_SHINGLES + 1)
@@ -238,14 +288,10 @@ def _shared_shingles(docs: DataFrame, size: int, percent: int) -> tuple[DataFram
                 ids, sizes, signatures, tokens = [], [], [], []
                 for text in part.column(1).to_pylist():
                     found = shingles(text, size)
-                    ids.append(int(np.bitwise_xor.reduce(found * (found | np.uint64(1)))) - (1 << 63) if len(found) else None)
+                    ids.append(_set_id(found) if len(found) else None)
                     sizes.append(len(found))
                     signatures.append(_bitmap(found, _width(len(found))).tobytes() if len(found) else None)
-                    # too few members are left after these to overlap enough without one of them
-                    first = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
-                    often = estimate(counts.value, found) if len(found) else found
-                    order = np.lexsort((found, often))[:first]
-                    tokens.append(found[order][often[order] > 1])
+                    tokens.append(prefix_tokens(found, estimate(counts.value, found), percent) if len(found) else found)
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
                                                   pa.array(signatures, pa.binary()), pa.nulls(len(ids), pa.int32()),
                                                   pa.nulls(len(ids), pa.binary()), pa.nulls(len(ids), pa.binary())], names=names)
@@ -253,9 +299,10 @@ def _shared_shingles(docs: DataFrame, size: int, percent: int) -> tuple[DataFram
                 if not known:
                     continue
                 flat, owner = np.concatenate(list(known.values())), np.repeat(np.array(list(known), np.int64), list(map(len, known.values())))
-                place = (flat % np.uint64(buckets)).astype(np.int64)
+                place = ((flat & np.uint64((1 << 32) - 1)) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(place, kind="stable")
                 cuts = np.searchsorted(place[order], np.arange(buckets + 1))
+                flat = (flat >> np.uint64(32)).astype(np.uint32)
                 rows = [(b, flat[order[i:j]].tobytes(), owner[order[i:j]].tobytes())
                         for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
                 if rows:
@@ -270,20 +317,7 @@ def _shared_shingles(docs: DataFrame, size: int, percent: int) -> tuple[DataFram
     found = store(docs.select("row", "text", "doc").mapInArrow(scan, schema), "shingles")
 
     def shared(rows: pd.DataFrame) -> pd.DataFrame:
-        tokens = np.frombuffer(b"".join(rows["tokens"]), np.int64)
-        owners = np.frombuffer(b"".join(rows["owners"]), np.int64)
-        order = np.lexsort((owners, tokens))
-        tokens, owners = tokens[order], owners[order]
-        new = np.r_[True, (tokens[1:] != tokens[:-1]) | (owners[1:] != owners[:-1])]
-        tokens, owners = tokens[new], owners[new]
-        starts = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]])
-        sizes = np.diff(starts, append=len(tokens))
-        who = np.add.reduceat(mix(owners.view(np.uint64)), starts).view(np.int64)
-        # of the shingles with the same owners, one is enough
-        chosen = np.zeros(len(starts), bool)
-        chosen[np.unique(who, return_index=True)[1]] = True
-        several = np.repeat(chosen & (sizes > 1), sizes)
-        return pd.DataFrame({"token": np.repeat(who, sizes)[several], "size": np.repeat(sizes, sizes)[several], "id": owners[several]})
+        return sharing_sets(np.frombuffer(b"".join(rows["tokens"]), np.uint32), np.frombuffer(b"".join(rows["owners"]), np.int64), percent)
 
     pairs = found.where("bucket is not null").groupBy("bucket").applyInPandas(shared, "token long, size long, id long").distinct()
     result = store(found.where("bucket is null").select("row", "doc", "id", "n", "signature"), "sets"), store(pairs, "shared")
@@ -306,12 +340,12 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75, id_col: st
     """
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row"))
     named, shared = _shared_shingles(docs, size, percent)
-    sets = store(named.where("id is not null").dropDuplicates(["id"]).select("id", "row", "n", "signature"), "sets")
+    sets = named.where("id is not null").dropDuplicates(["id"])
     by_key = lambda rows: rows.repartition("key").sortWithinPartitions("key")
     signed = _dealt(shared, "token", F.col("size") / BLOCK).select("key", "id").join(sets.select("id", "n", "signature"), "id")
     clusters = connected(store(by_key(signed).mapInPandas(_alike(percent), "a long, b long").distinct(), "candidates"))
     discard(shared)
-    clusters = store(clusters.join(sets.drop("signature"), clusters.node == sets.id).select("component", "id", "row", "n"), "clusters")
+    clusters = store(clusters.join(sets.select("id", "row", "n"), F.col("node") == F.col("id")).select("component", "id", "row", "n"), "clusters")
     weights = clusters.groupBy("component").agg(F.sum("n").alias("weight"))
     # stored, so that Spark can filter the texts by its rows before it shuffles them; a set alone has nothing to be compared with
     compared = store(clusters.join(weights, "component"), "compared").where("weight > n")

@@ -34,6 +34,16 @@ def estimate(counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.min([row[_slots(hashes, i, len(row))] for i, row in enumerate(counts)], axis=0)
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counters for a shuffle: the bytes of equal weight stand together, since most of the higher ones are 0."""
+    return zlib.compress(np.ascontiguousarray(counts.reshape(-1, 1).view(np.uint8).T), 1)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(ROWS, -1)
+
+
 def count_hashes(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], kind: type = np.uint32) -> np.ndarray:
     """Counters of type ``kind`` over the hashes that ``hashes`` gives for the rows, a few hundred at a time."""
     counters = ROW_BYTES // np.dtype(kind).itemsize
@@ -46,12 +56,12 @@ def count_hashes(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray]
                 for row in range(ROWS):
                     slots, times = np.unique(_slots(found, row, counters), return_counts=True)
                     counts[row][slots] = _added(counts[row][slots], np.minimum(times, np.iinfo(kind).max).astype(kind))
-        yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(counts, 1)], pa.binary())], names=["counts"])
+        yield pa.RecordBatch.from_arrays([pa.array([_packed(counts)], pa.binary())], names=["counts"])
 
     def merge(a: bytes, b: bytes) -> bytes:
-        return zlib.compress(_added(np.frombuffer(zlib.decompress(a), kind), np.frombuffer(zlib.decompress(b), kind)), 1)
+        return _packed(_added(_unpacked(a, kind), _unpacked(b, kind)))
 
     parts = rows.mapInArrow(count, "counts binary").rdd.map(lambda row: bytes(row[0]))
     if not parts.getNumPartitions():
         return np.zeros((ROWS, counters), kind)
-    return np.frombuffer(zlib.decompress(parts.treeReduce(merge, depth=4)), kind).reshape(ROWS, -1)
+    return _unpacked(parts.treeReduce(merge, depth=4), kind)

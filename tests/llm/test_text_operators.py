@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dimforge.llm import (chats, decontaminate, line_rules, packing, personal_data, repeats, shard_tree, signature_tree,
-                          token_store, url_lists)
+                          sketch, token_store, url_lists)
 from dimforge.llm.components import connected
 from dimforge.llm.tokens import ChunkEncoder
 from dimforge.session import NO_BROADCAST, session_settings, store
@@ -93,6 +93,33 @@ def test_parts_match_a_plain_search_with_one_link_for_each_set():
     assert len(linked) > len(sets) > len(found) and found["a"].is_unique
 
 
+def test_sets_that_may_link_share_a_token_and_others_are_left_out():
+    rnd, sets = np.random.default_rng(7), []
+    base = np.zeros(0, np.uint64)
+    for size in rnd.integers(1, 400, 150):  # near copies in pairs; each pair also shares a passage with the next one
+        base = np.r_[rnd.integers(0, 1 << 62, size).astype(np.uint64), base[:size // 9]]
+        sets += [np.unique(base), np.unique(np.r_[base[rnd.random(len(base)) < 0.9], rnd.integers(0, 1 << 62, 2).astype(np.uint64)])]
+    ids = [signature_tree._set_id(s) for s in sets]
+    tokens = [signature_tree.prefix_tokens(s, np.full(len(s), 2), 75) for s in sets]  # counts that tell nothing apart
+    halves = (np.concatenate(tokens) >> np.uint64(32)).astype(np.uint32)
+    found = signature_tree.sharing_sets(halves, np.repeat(ids, list(map(len, tokens))), 75)
+    assert (found.groupby("token")["id"].nunique() == found.groupby("token")["size"].first()).all()
+    together = {(a, b) for _, group in found.groupby("token")["id"] for a in group for b in group if a != b}
+    linked = {(a, b) for a, s in zip(ids, sets) for b, t in zip(ids, sets) if a != b and signature_tree.overlaps(s, t, 75)}
+    sharing = {(a, b) for a, s in zip(ids, tokens) for b, t in zip(ids, tokens) if a != b and len(np.intersect1d(s >> np.uint64(33), t >> np.uint64(33)))}
+    assert len(linked) > 100 and linked <= together and len(together - linked) < len(sharing - linked) * 0.6
+    assert signature_tree.sharing_sets(np.array([3, 5], np.uint32), np.array(ids[:2]), 75).empty
+
+
+def test_counters_are_packed_by_the_weight_of_their_bytes():
+    for kind in (np.uint8, np.uint32):
+        counts = np.random.default_rng(1).poisson(1, (sketch.ROWS, 1 << 16)).astype(kind)
+        counts[0, :3] = np.iinfo(kind).max
+        packed = sketch._packed(counts)
+        assert np.array_equal(sketch._unpacked(packed, kind), counts)
+        assert len(packed) < counts.size / 2
+
+
 def test_repeats_match_all_windows(docs):
     rows = docs.collect()
     order = lambda r: (r.doc_id is None, r.doc_id or 0)
